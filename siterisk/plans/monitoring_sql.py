@@ -129,3 +129,13 @@ FROM quality q JOIN composite c USING (dataset) WHERE c.risk >= 0.6
 UNION ALL
 SELECT q.dataset, 'quality', q.quality_score, c.risk >= 0.6 AND q.quality_score < 0.7
 FROM quality q JOIN composite c USING (dataset) WHERE q.quality_score < 0.7"""
+
+RECORDS_FRESHNESS_STREAM_SQL = f"""SELECT dataset, count(*) AS records, max(received_at) AS last_received_at,
+  max(visit_date) FILTER (WHERE visit_date <= {_AS_OF}) AS last_visit_date,
+  date_diff('day', max(visit_date) FILTER (WHERE visit_date <= {_AS_OF}), {_AS_OF})::INTEGER AS age_days,
+  coalesce(date_diff('day', max(visit_date) FILTER (WHERE visit_date <= {_AS_OF}), {_AS_OF}) > 14, true) AS stale
+FROM monitoring_records GROUP BY dataset"""
+DATASET_DAILY_COUNTS_STREAM_SQL = """SELECT dataset, visit_date, count(*) AS records
+FROM monitoring_records WHERE visit_date IS NOT NULL GROUP BY ALL"""
+CURATED_ZONE_EXPORT_SQL = """SELECT dataset, subject_id, site_id, visit_date, visit_name, adverse_event,
+  serious_adverse_event, record_status, metric_name, metric_value, received_at FROM monitoring_records"""
