@@ -140,7 +140,10 @@ def site_measures(feeds: dict[str, DataFrame], smap: DataFrame) -> DataFrame:
         F.sum("n_visits").alias("n_visits"),
         F.try_divide(F.sum("s_out"), F.sum("c_out")).alias("avg_days_outstanding"),
     )
-    return agg.join(mapped_studies(smap), "study_folder", "left_semi")
+    # An inner join with the (small, distinct) study list rather than a semi
+    # join: Catalyst would push a semi join below the aggregate and the union,
+    # repeating the study scan once per feed.
+    return agg.join(mapped_studies(smap), "study_folder", "inner")
 
 
 # Which row count tells whether a site has rows in the feed behind each feature.
