@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "siterisk.output.dir"
+OUTPUT_DIR_CONF = "spark.siterisk.outputDir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -34,7 +34,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for exported artifacts: `siterisk.output.dir`, else `siterisk` under the warehouse folder."""
+    """Folder for exported artifacts: `spark.siterisk.outputDir`, else `siterisk` under the warehouse folder."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
