@@ -75,12 +75,16 @@ def run_path(root: str, run_id: str) -> str:
     return f"{root}/runs/{run_id}"
 
 
+# Keep text exact: Spark's CSV writer and reader would otherwise trim outer spaces.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def with_alerts_as_json(df: DataFrame) -> DataFrame:
@@ -137,7 +141,7 @@ def _read_or_empty(spark: SparkSession, folder: str | None, name: str, schema: T
     path = f"{folder}/{name}"
     try:
         reader = spark.read.schema(schema)
-        df = reader.option("header", True).csv(path) if fmt == "csv" else reader.json(path)
+        df = reader.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else reader.json(path)
         df.limit(0).collect()
         return df
     except Exception as exc:

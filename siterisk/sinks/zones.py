@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siterisk.sinks.artifacts import CSV_OPTIONS
+
 CURATED = "curated/monitoring_records"
 CURATED_CSV = "curated_csv/monitoring_records"
 QUALITY_REPORT = "reports/quality_score"
@@ -35,7 +37,7 @@ def _dynamic(df: DataFrame, partition: str):
 def publish_curated(records: DataFrame, quality: DataFrame, root: str) -> None:
     """Curated Parquet by dataset (each written dataset replaced whole), a CSV copy, and the quality report."""
     _dynamic(records, "dataset").parquet(f"{root}/{CURATED}")
-    _dynamic(records, "dataset").option("header", True).csv(f"{root}/{CURATED_CSV}")
+    _dynamic(records, "dataset").options(**CSV_OPTIONS).csv(f"{root}/{CURATED_CSV}")
     _dynamic(quality, "dataset").parquet(f"{root}/{QUALITY_REPORT}")
 
 
