@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from siterisk.operators.broadcast import broadcast_if_small
+
 # The nine harmonised monitoring columns whose cells are checked for missing values.
 MONITORED_COLUMNS = (
     "subject_id",
@@ -117,9 +119,9 @@ def duplicate_rate(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
 def value_outliers(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Per dataset: non-null metric values and those beyond `outlier_z` sample deviations of their measure.
 
-    The per-measure statistics are one row per (dataset, measure); the join
-    back lets adaptive execution broadcast them when they are small and fall
-    back to a skew-aware sort-merge join when they are not.
+    The per-measure statistics are one row per (dataset, measure); they are
+    broadcast after a size check, so the records are scanned twice but never
+    shuffled. Past the limit the join falls back to a skew-aware shuffle join.
     """
     values = records.select("dataset", "metric_name", "metric_value")
     stats = (
@@ -127,7 +129,7 @@ def value_outliers(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
         .groupBy("dataset", "metric_name")
         .agg(F.avg("metric_value").alias("_mean"), F.stddev_samp("metric_value").alias("_sd"))
     )
-    joined = values.join(stats, ["dataset", "metric_name"], "left")
+    joined = values.join(broadcast_if_small(stats), ["dataset", "metric_name"], "left")
     z = F.abs(F.col("metric_value") - F.col("_mean")) / F.col("_sd")
     is_outlier = F.col("metric_value").isNotNull() & (F.col("_sd") > 0) & (z > F.lit(t.outlier_z))
     out = joined.groupBy("dataset").agg(

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siterisk.operators.broadcast import broadcast_if_small
 from siterisk.operators.feeds import EVENT_FEEDS, FEEDS, FEEDS_BY_TABLE, quarantine_reason, row_is_usable
 from siterisk.operators.sites import mapped_studies
 
@@ -70,7 +71,7 @@ def unmapped_subject_totals(feeds: dict[str, DataFrame], smap: DataFrame) -> Dat
     parts = [df.select(F.lit(t).alias("feed"), "study_folder", "subject_id") for t, df in feeds.items()]
     rows = reduce(DataFrame.unionByName, parts)
     per_subject = rows.groupBy("study_folder", "feed", "subject_id").agg(F.count(F.lit(1)).alias("n"))
-    per_subject = per_subject.join(mapped_studies(smap), "study_folder", "inner")
+    per_subject = per_subject.join(broadcast_if_small(mapped_studies(smap)), "study_folder", "inner")
     unmapped = per_subject.join(
         smap.select("study_folder", "subject_id").distinct(), ["study_folder", "subject_id"], "left_anti"
     )

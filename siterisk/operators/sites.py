@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siterisk.operators.broadcast import broadcast_if_small
 from siterisk.operators.feeds import (
     CODING,
     INACTIVATED_FORMS,
@@ -143,7 +144,7 @@ def site_measures(feeds: dict[str, DataFrame], smap: DataFrame) -> DataFrame:
     # An inner join with the (small, distinct) study list rather than a semi
     # join: Catalyst would push a semi join below the aggregate and the union,
     # repeating the study scan once per feed.
-    return agg.join(mapped_studies(smap), "study_folder", "inner")
+    return agg.join(broadcast_if_small(mapped_studies(smap)), "study_folder", "inner")
 
 
 # Which row count tells whether a site has rows in the feed behind each feature.

@@ -256,7 +256,17 @@ def feed_from_cells(decoded: DataFrame, chosen: DataFrame, spec: FeedSpec) -> Da
 
 
 def workbook_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All eight conformed feeds from the workbooks below `root` (an absent feed is empty and typed)."""
-    decoded = read_workbooks(spark, root)
-    chosen = chosen_feed_files(list_workbooks(spark, root))
+    """All eight conformed feeds from the workbooks below `root` (an absent feed is empty and typed).
+
+    Files are chosen from the listing, whose bytes are never read; only the
+    chosen workbooks (at most eight per study, a metadata-sized path list,
+    as Spark's own file index holds) are then loaded and decoded.
+    """
+    chosen = chosen_feed_files(list_workbooks(spark, root)).persist()
+    paths = sorted({r["path"] for r in chosen.select("path").distinct().collect()})
+    if not paths:
+        empty = spark.createDataFrame([], DECODED_SCHEMA)
+        return {spec.table: feed_from_cells(empty, chosen, spec) for spec in FEEDS}
+    files = with_study_and_name(spark.read.format("binaryFile").load(paths))
+    decoded = decode_workbook_bytes(files)
     return {spec.table: feed_from_cells(decoded, chosen, spec) for spec in FEEDS}
