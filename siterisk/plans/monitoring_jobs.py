@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siterisk.operators import quality as qa
 from siterisk.plans.monitoring import records
-from siterisk.session import output_root
+from siterisk.session import materialize, output_root
 from siterisk.sinks import zones
 from siterisk.sources import listing
 from siterisk.sources.tables import read_table
@@ -90,15 +90,17 @@ def monitoring_results(spark: SparkSession, base_dir: str, as_of=None, n: int =
     """Intake checks on the workbook listing, then quality, operations, anomalies, risk, explanations and alerts."""
     files = read_table(spark, base_dir, "study_files")
     recs = records(spark, base_dir)
-    quality = qa.quality_score(recs, as_of)
-    fresh = qa.freshness(recs, as_of)
-    anomalies = qa.row_count_anomalies(recs)
-    shifts = qa.sudden_shifts(recs, as_of)
-    risk = qa.composite_from(quality, fresh, anomalies)
-    explanations = qa.explanations_from(
-        qa.missingness(recs), qa.duplicate_rate(recs), fresh, anomalies, shifts, quality, risk
+    # Per-dataset tables hold one row per dataset (shifts: a few per dataset), so
+    # they are computed once and shared by every report instead of rescanning.
+    quality = materialize(qa.quality_score(recs, as_of))
+    fresh = materialize(qa.freshness(recs, as_of))
+    anomalies = materialize(qa.row_count_anomalies(recs))
+    shifts = materialize(qa.sudden_shifts(recs, as_of))
+    risk = materialize(qa.composite_from(quality, fresh, anomalies))
+    explanations = materialize(
+        qa.explanations_from(qa.missingness(recs), qa.duplicate_rate(recs), fresh, anomalies, shifts, quality, risk)
     )
-    alerts = qa.alerts_and_tasks_from(quality, risk)
+    alerts = materialize(qa.alerts_and_tasks_from(quality, risk))
     alert_counts = alerts.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("alerts"), F.max(F.col("escalate").cast("int")).cast("boolean").alias("escalate")
     )
