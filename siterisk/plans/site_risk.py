@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from siterisk.operators import feeds as fd
 from siterisk.operators import reports, rules, sites
+from siterisk.session import output_root
 from siterisk.sources.tables import read_feed_tables, read_table
 
 
@@ -176,8 +177,21 @@ def study_feed_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw feed rows rejected or blanked by validation, by feed, study and reason."""
-    return reports.feed_quarantine(read_feed_tables(spark, base_dir))
+    """Raw feed rows rejected or blanked by validation, by feed, study and reason.
+
+    The rejected rows themselves are kept for review under
+    `<output root>/quarantine/rows`, partitioned by feed; a rerun replaces the
+    feeds it writes.
+    """
+    raw = read_feed_tables(spark, base_dir)
+    (
+        reports.quarantined_rows(raw)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("feed")
+        .parquet(f"{output_root(spark)}/quarantine/rows")
+    )
+    return reports.feed_quarantine(raw)
 
 
 def unmapped_subject_totals(spark: SparkSession, base_dir: str) -> DataFrame:

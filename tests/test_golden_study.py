@@ -110,3 +110,12 @@ def test_top_sites_by_rules_ranks_and_breaks_ties(spark, golden):
     top = q.top_risk_sites_by_rules(spark, golden).collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     assert [r["site_id"] for r in top][:2] == ["S1", "S3"]
+
+
+def test_quarantine_keeps_rejected_rows(spark, golden):
+    from siterisk.session import output_root
+
+    counts = {(r["feed"], r["reason"]): r["rows"] for r in q.feed_quarantine(spark, golden).collect()}
+    assert counts == {("subject_metrics", "missing_site"): 1, ("open_issues", "missing_subject"): 1, ("open_issues", "bad_number"): 1, ("missing_pages", "bad_number"): 1}
+    kept = spark.read.parquet(f"{output_root(spark)}/quarantine/rows").where("study_folder = 'Study 1'")
+    assert kept.count() == 4
