@@ -119,3 +119,13 @@ def test_quarantine_keeps_rejected_rows(spark, golden):
     assert counts == {("subject_metrics", "missing_site"): 1, ("open_issues", "missing_subject"): 1, ("open_issues", "bad_number"): 1, ("missing_pages", "bad_number"): 1}
     kept = spark.read.parquet(f"{output_root(spark)}/quarantine/rows").where("study_folder = 'Study 1'")
     assert kept.count() == 4
+
+
+def test_hot_subject_holding_most_rows(spark, tmp_path):
+    rows = golden_rows()
+    rows["open_issues"] = rows["open_issues"] + [(S, "U1", "1", None)] * 600
+    rows["sae_discrepancies"] = rows["sae_discrepancies"] + [(S, "U1", None, None, f"X{i % 7}") for i in range(600)]
+    base = write_tables(spark, str(tmp_path / "hot"), rows)
+    s1 = [r for r in q.site_features(spark, base).collect() if r["site_id"] == "S1"][0]
+    assert s1["open_issues"] == 605
+    assert s1["sae_events"] == 7, "X0..X6; the X1 and X2 already there count once"
