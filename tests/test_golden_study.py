@@ -13,6 +13,7 @@ P = "P1"
 
 
 def golden_rows():
+    # Subjects, sites and values are made up for the test.
     sm = [
         (S, "U1", "S1", None, P, "EMEA", "DEU", None, None, None),
         (S, "U2", "S1", None, P, "EMEA", "DEU", None, None, None),

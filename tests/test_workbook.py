@@ -61,6 +61,7 @@ def test_header_names_drop_unnamed_and_suffix_repeats():
 
 
 def test_corrupt_bytes_raise_bad_zip():
+    # Deliberately corrupt bytes, made up for the test.
     try:
         iter_sheet_rows(b"not a zip")
     except zipfile.BadZipFile:
