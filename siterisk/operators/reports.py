@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siterisk.operators.broadcast import broadcast_if_small
 from siterisk.operators.feeds import EVENT_FEEDS, FEEDS, FEEDS_BY_TABLE, quarantine_reason, row_is_usable
 from siterisk.operators.sites import mapped_studies
 
@@ -67,17 +66,18 @@ def unmapped_subject_totals(feeds: dict[str, DataFrame], smap: DataFrame) -> Dat
 
     Rows are first counted per (study, feed, subject) with map-side partial
     aggregation, so the anti join sees one row per subject, however hot.
+    Studies without a subject map are dropped last, on the tiny per-study table.
     """
     parts = [df.select(F.lit(t).alias("feed"), "study_folder", "subject_id") for t, df in feeds.items()]
     rows = reduce(DataFrame.unionByName, parts)
     per_subject = rows.groupBy("study_folder", "feed", "subject_id").agg(F.count(F.lit(1)).alias("n"))
-    per_subject = per_subject.join(broadcast_if_small(mapped_studies(smap)), "study_folder", "inner")
     unmapped = per_subject.join(
         smap.select("study_folder", "subject_id").distinct(), ["study_folder", "subject_id"], "left_anti"
     )
-    return unmapped.groupBy("study_folder", "feed").agg(
+    totals = unmapped.groupBy("study_folder", "feed").agg(
         F.sum("n").alias("unmapped_rows"), F.count(F.lit(1)).alias("unmapped_subjects")
     )
+    return totals.join(mapped_studies(smap), "study_folder", "inner")
 
 
 def subject_site_conflicts(smap: DataFrame) -> DataFrame:

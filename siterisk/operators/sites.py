@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siterisk.operators.broadcast import broadcast_if_small
 from siterisk.operators.feeds import (
     CODING,
     INACTIVATED_FORMS,
@@ -52,9 +51,13 @@ _FEED_VALUE = {
 def subject_map(subjects: DataFrame) -> DataFrame:
     """Distinct (study, subject, site key) rows from the conformed subject list.
 
-    A subject at two sites of a study gives two rows; repeats give one.
+    A subject at two sites of a study gives two rows; repeats give one. The
+    rows are hash-partitioned by (study, subject) before the distinct: that
+    partitioning also satisfies the distinct, so the join to the feeds on
+    (study, subject) reuses it instead of shuffling the map a second time.
     """
-    return subjects.select("study_folder", "subject_id", *SITE_KEY).distinct()
+    rows = subjects.select("study_folder", "subject_id", *SITE_KEY)
+    return rows.repartition("study_folder", "subject_id").distinct()
 
 
 def mapped_studies(smap: DataFrame) -> DataFrame:
@@ -143,8 +146,9 @@ def site_measures(feeds: dict[str, DataFrame], smap: DataFrame) -> DataFrame:
     )
     # An inner join with the (small, distinct) study list rather than a semi
     # join: Catalyst would push a semi join below the aggregate and the union,
-    # repeating the study scan once per feed.
-    return agg.join(broadcast_if_small(mapped_studies(smap)), "study_folder", "inner")
+    # repeating the study scan once per feed. Both sides are small here (one
+    # row per site, one per study), so adaptive execution picks the strategy.
+    return agg.join(mapped_studies(smap), "study_folder", "inner")
 
 
 # Which row count tells whether a site has rows in the feed behind each feature.
