@@ -92,9 +92,8 @@ def column_missingness(records: DataFrame) -> DataFrame:
     return long.select("dataset", "column_name", "rows", "missing", (F.col("missing") / F.col("rows")).alias("missing_rate"))
 
 
-def missingness(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Per dataset: cells, missing cells, their rate and whether it breaches the threshold."""
-    prof = dataset_profile(records)
+def missingness_from(prof: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Missing-cell measures from a `dataset_profile` table."""
     missing = sum(F.col(f"missing_{c}") for c in MONITORED_COLUMNS)
     out = prof.select(
         "dataset",
@@ -104,6 +103,11 @@ def missingness(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return out.withColumn("breach", F.col("missing_rate") > F.lit(t.missing_rate))
 
 
+def missingness(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Per dataset: cells, missing cells, their rate and whether it breaches the threshold."""
+    return missingness_from(dataset_profile(records), t)
+
+
 def duplicate_rate(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Per dataset: rows, distinct rows (all columns, nulls equal) and the duplicate share.
 
@@ -139,24 +143,27 @@ def value_outliers(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return out.withColumn("outlier_rate", rate)
 
 
+def protocol_deviations_from(prof: DataFrame) -> DataFrame:
+    return prof.select("dataset", "rows", "deviating_rows", (F.col("deviating_rows") / F.col("rows")).alias("deviation_rate"))
+
+
 def protocol_deviations(records: DataFrame, as_of=None) -> DataFrame:
     """Per dataset: rows missing a required value or dated after `as_of`, and their share."""
-    prof = dataset_profile(records, as_of).select("dataset", "rows", "deviating_rows")
-    return prof.withColumn("deviation_rate", F.col("deviating_rows") / F.col("rows"))
+    return protocol_deviations_from(dataset_profile(records, as_of))
 
 
-def quality_score(records: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Product of (1 - rate) over missingness, duplicates, outliers and deviations; undefined rates count 0."""
-    prof = dataset_profile(records, as_of)
+def quality_from(prof: DataFrame, dup: DataFrame, outliers: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Quality score from a profile, duplicate rates and outlier rates (undefined rates count 0)."""
     missing = sum(F.col(f"missing_{c}") for c in MONITORED_COLUMNS)
     base = prof.select(
         "dataset",
         (missing / (F.col("rows") * len(MONITORED_COLUMNS))).alias("missing_rate"),
         (F.col("deviating_rows") / F.col("rows")).alias("deviation_rate"),
     )
-    dup = duplicate_rate(records, t).select("dataset", "duplicate_rate")
-    out = value_outliers(records, t).select("dataset", "outlier_rate")
-    joined = base.join(dup, "dataset", "left").join(out, "dataset", "left")
+    joined = (
+        base.join(dup.select("dataset", "duplicate_rate"), "dataset", "left")
+        .join(outliers.select("dataset", "outlier_rate"), "dataset", "left")
+    )
     rates = ["missing_rate", "duplicate_rate", "outlier_rate", "deviation_rate"]
     joined = joined.withColumns({r: F.coalesce(F.col(r), F.lit(0.0)) for r in rates})
     score = (
@@ -169,12 +176,21 @@ def quality_score(records: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> D
     return joined.withColumn("quality_breach", F.col("quality_score") < F.lit(t.quality_alert))
 
 
+def quality_score(records: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Product of (1 - rate) over missingness, duplicates, outliers and deviations; undefined rates count 0."""
+    return quality_from(dataset_profile(records, as_of), duplicate_rate(records, t), value_outliers(records, t), t)
+
+
+def freshness_from(prof: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Freshness from a profile computed with the same `as_of`."""
+    age = F.datediff(_as_of(as_of), F.col("last_visit_date")).cast("int")
+    out = prof.select("dataset", "last_visit_date", age.alias("age_days"))
+    return out.withColumn("stale", F.coalesce(F.col("age_days") > F.lit(t.freshness_days), F.lit(True)))
+
+
 def freshness(records: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> DataFrame:
     """Per dataset: latest visit not after `as_of`, its age in days, and whether it is stale."""
-    prof = dataset_profile(records, as_of).select("dataset", "last_visit_date")
-    age = F.datediff(_as_of(as_of), F.col("last_visit_date")).cast("int")
-    prof = prof.withColumn("age_days", age)
-    return prof.withColumn("stale", F.coalesce(F.col("age_days") > F.lit(t.freshness_days), F.lit(True)))
+    return freshness_from(dataset_profile(records, as_of), as_of, t)
 
 
 def file_row_counts(records: DataFrame) -> DataFrame:
@@ -213,12 +229,12 @@ def _one_row_stats(per_dataset: DataFrame, value: str) -> DataFrame:
     ).withColumn("_k", F.lit(1))
 
 
-def row_count_anomalies(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Per dataset: row count, its z-score against all datasets and whether it is anomalous.
+def row_count_anomalies_from(counts: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Row-count z-scores from a (dataset, rows) table.
 
     The statistics are a single row, so broadcasting them is size-bounded.
     """
-    counts = records.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows"))
+    counts = counts.select("dataset", "rows")
     stats = _one_row_stats(counts, "rows")
     joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k")
     z = F.when(
@@ -228,6 +244,11 @@ def row_count_anomalies(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFra
     return out.withColumn("anomaly", F.coalesce(F.abs(F.col("z")) > F.lit(t.row_count_z), F.lit(False)))
 
 
+def row_count_anomalies(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Per dataset: row count, its z-score against all datasets and whether it is anomalous."""
+    return row_count_anomalies_from(records.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows")), t)
+
+
 def daily_counts(records: DataFrame, as_of=None) -> DataFrame:
     """Rows per dataset and visit day, for non-null visit dates not after `as_of`."""
     date = F.col("visit_date")
@@ -281,8 +302,50 @@ def composite_from(quality: DataFrame, fresh: DataFrame, anomalies: DataFrame, t
     return out.withColumn("risk", risk)
 
 
+@dataclass
+class DatasetMeasures:
+    """The per-dataset tables every monitoring check is derived from.
+
+    Three passes over the records (profile, exact duplicates, outliers) give
+    all per-dataset measures; `materialize` them to share one computation.
+    """
+
+    profile: DataFrame
+    duplicates: DataFrame
+    outliers: DataFrame
+    as_of: object = None
+    t: Thresholds = DEFAULTS
+
+    @classmethod
+    def of(cls, records: DataFrame, as_of=None, t: Thresholds = DEFAULTS, keep=None) -> "DatasetMeasures":
+        keep = keep or (lambda df: df)
+        return cls(
+            keep(dataset_profile(records, as_of)),
+            keep(duplicate_rate(records, t)),
+            keep(value_outliers(records, t)),
+            as_of,
+            t,
+        )
+
+    def missingness(self) -> DataFrame:
+        return missingness_from(self.profile, self.t)
+
+    def quality(self) -> DataFrame:
+        return quality_from(self.profile, self.duplicates, self.outliers, self.t)
+
+    def freshness(self) -> DataFrame:
+        return freshness_from(self.profile, self.as_of, self.t)
+
+    def anomalies(self) -> DataFrame:
+        return row_count_anomalies_from(self.profile, self.t)
+
+    def risk(self) -> DataFrame:
+        return composite_from(self.quality(), self.freshness(), self.anomalies(), self.t)
+
+
 def composite_risk(records: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> DataFrame:
-    return composite_from(quality_score(records, as_of, t), freshness(records, as_of, t), row_count_anomalies(records, t), t)
+    """Composite risk per dataset from one profile pass, one duplicate pass and one outlier pass."""
+    return DatasetMeasures.of(records, as_of, t).risk()
 
 
 def risk_priority_from(risk: DataFrame, n: int = 10) -> DataFrame:

@@ -81,12 +81,11 @@ def risk_priority(spark: SparkSession, base_dir: str, as_of=None, n: int = 10) -
 
 
 def _explanations(recs: DataFrame, as_of=None) -> DataFrame:
-    quality = qa.quality_score(recs, as_of)
-    fresh = qa.freshness(recs, as_of)
-    anomalies = qa.row_count_anomalies(recs)
+    m = qa.DatasetMeasures.of(recs, as_of)
+    fresh, anomalies, quality = m.freshness(), m.anomalies(), m.quality()
     return qa.explanations_from(
-        qa.missingness(recs),
-        qa.duplicate_rate(recs),
+        m.missingness(),
+        m.duplicates,
         fresh,
         anomalies,
         qa.sudden_shifts(recs, as_of),
@@ -102,10 +101,8 @@ def risk_explanations(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
 
 def alerts_and_tasks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Risk and quality alerts with suggested tasks, escalated when both apply."""
-    recs = records(spark, base_dir)
-    quality = qa.quality_score(recs, as_of)
-    risk = qa.composite_from(quality, qa.freshness(recs, as_of), qa.row_count_anomalies(recs))
-    return qa.alerts_and_tasks_from(quality, risk)
+    m = qa.DatasetMeasures.of(records(spark, base_dir), as_of)
+    return qa.alerts_and_tasks_from(m.quality(), m.risk())
 
 
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:

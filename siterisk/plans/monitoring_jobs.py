@@ -61,10 +61,8 @@ def default_run_id(as_of=None) -> str:
 def alert_log_write(spark: SparkSession, base_dir: str, as_of=None, run_id: str | None = None) -> DataFrame:
     """Write this run's alerts and tasks to the JSON-lines alert log (replacing only this run) and read the log."""
     root = output_root(spark)
-    recs = records(spark, base_dir)
-    quality = qa.quality_score(recs, as_of)
-    risk = qa.composite_from(quality, qa.freshness(recs, as_of), qa.row_count_anomalies(recs))
-    zones.append_alert_log(qa.alerts_and_tasks_from(quality, risk), run_id or default_run_id(as_of), root)
+    m = qa.DatasetMeasures.of(records(spark, base_dir), as_of)
+    zones.append_alert_log(qa.alerts_and_tasks_from(m.quality(), m.risk()), run_id or default_run_id(as_of), root)
     return zones.read_alert_log(spark, root)
 
 
@@ -90,16 +88,17 @@ def monitoring_results(spark: SparkSession, base_dir: str, as_of=None, n: int =
     """Intake checks on the workbook listing, then quality, operations, anomalies, risk, explanations and alerts."""
     files = read_table(spark, base_dir, "study_files")
     recs = records(spark, base_dir)
-    # Per-dataset tables hold one row per dataset (shifts: a few per dataset), so
-    # they are computed once and shared by every report instead of rescanning.
-    quality = materialize(qa.quality_score(recs, as_of))
-    fresh = materialize(qa.freshness(recs, as_of))
-    anomalies = materialize(qa.row_count_anomalies(recs))
+    # The records are scanned a fixed number of times: one profile pass, one
+    # duplicate pass, two outlier passes (statistics, then the check) and one
+    # daily-count pass. Everything else derives from these per-dataset tables,
+    # which hold one row per dataset and are computed once for every report.
+    m = qa.DatasetMeasures.of(recs, as_of, keep=materialize)
+    quality = materialize(m.quality())
+    fresh = materialize(m.freshness())
+    anomalies = materialize(m.anomalies())
     shifts = materialize(qa.sudden_shifts(recs, as_of))
     risk = materialize(qa.composite_from(quality, fresh, anomalies))
-    explanations = materialize(
-        qa.explanations_from(qa.missingness(recs), qa.duplicate_rate(recs), fresh, anomalies, shifts, quality, risk)
-    )
+    explanations = materialize(qa.explanations_from(m.missingness(), m.duplicates, fresh, anomalies, shifts, quality, risk))
     alerts = materialize(qa.alerts_and_tasks_from(quality, risk))
     alert_counts = alerts.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("alerts"), F.max(F.col("escalate").cast("int")).cast("boolean").alias("escalate")
