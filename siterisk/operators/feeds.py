@@ -136,6 +136,19 @@ VISIT_PROJECTION = FeedSpec(
     (SUBJECT, Field("days_outstanding", "number", ("days_outstanding",))),
 )
 
+# The SAE feed with its review workflow columns, for the review-backlog report.
+SAE_REVIEW = FeedSpec(
+    "sae_discrepancies",
+    "sae",
+    "sae",
+    (
+        SUBJECT,
+        Field("discrepancy_id", "trimmed", ("discrepancy_id",)),
+        Field("review_status", "text", ("review_status",)),
+        Field("action_status", "text", ("action_status",)),
+    ),
+)
+
 FEEDS = (
     SUBJECT_METRICS,
     OPEN_ISSUES,

@@ -108,3 +108,59 @@ def country_risk_rollup(labelled_sites: DataFrame) -> DataFrame:
         F.sum("sae_events").alias("sae_events"),
         F.avg("risk_score_rule").alias("mean_score"),
     )
+
+
+# Subject status groups of the enrolment report, matched on the trimmed lower-case status.
+ENROLMENT_STATUSES = (
+    ("screening", "screening"),
+    ("enrolled", "enrolled"),
+    ("on_treatment", "on treatment"),
+    ("follow_up", "follow-up"),
+    ("completed", "completed"),
+    ("discontinued", "discontinued"),
+    ("screen_failure", "screen failure"),
+)
+PENDING_REVIEW = "pending for review"
+OPEN_ACTION = "open"
+
+
+def sae_review_backlog(sae_rows: DataFrame, smap: DataFrame) -> DataFrame:
+    """Per study site: SAE review rows, those still pending review or with an open action, and pending IDs.
+
+    Statuses are compared trimmed and lower-cased, so case and trailing-space
+    variants count together. Site attribution follows the subject map, as for
+    the site features; studies without a subject map are skipped.
+    """
+    review = F.lower(F.trim(F.col("review_status")))
+    action = F.lower(F.trim(F.col("action_status")))
+    per_subject = (
+        sae_rows.withColumn("_pending", F.coalesce(review == PENDING_REVIEW, F.lit(False)))
+        .withColumn("_open", F.coalesce(action == OPEN_ACTION, F.lit(False)))
+        .groupBy("study_folder", "subject_id", "discrepancy_id", "_pending")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("_open").alias("n_open"))
+    )
+    joined = per_subject.join(smap, ["study_folder", "subject_id"], "left")
+    out = joined.groupBy("study_folder", "site_id", "country", "region", "project_name").agg(
+        F.sum("n").alias("sae_rows"),
+        F.sum(F.when(F.col("_pending"), F.col("n")).otherwise(F.lit(0))).alias("pending_review_rows"),
+        F.sum("n_open").alias("open_action_rows"),
+        F.count_distinct(F.when(F.col("_pending"), F.col("discrepancy_id"))).alias("pending_discrepancies"),
+    )
+    return out.join(mapped_studies(smap), "study_folder", "inner")
+
+
+def site_enrolment_status(subjects: DataFrame) -> DataFrame:
+    """Per study site: distinct subjects in total and per status group; other or missing statuses count as `other`."""
+    status = F.lower(F.trim(F.col("subject_status")))
+    known = F.lit(False)
+    counts = []
+    for name, value in ENROLMENT_STATUSES:
+        hit = status == value
+        known = known | F.coalesce(hit, F.lit(False))
+        counts.append(F.count_distinct(F.when(hit, F.col("subject_id"))).alias(name))
+    rows = subjects.withColumn("_known", known)
+    return rows.groupBy("study_folder", "site_id", "country", "region", "project_name").agg(
+        F.count_distinct("subject_id").alias("subjects"),
+        *counts,
+        F.count_distinct(F.when(~F.col("_known"), F.col("subject_id"))).alias("other"),
+    )

@@ -212,3 +212,13 @@ def study_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def country_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule-based site risk rolled up to countries."""
     return reports.country_risk_rollup(rule_risk_labels(spark, base_dir))
+
+
+def sae_review_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SAE discrepancies per site still pending review or with an open action."""
+    return reports.sae_review_backlog(_conformed(spark, base_dir, fd.SAE_REVIEW), subject_map(spark, base_dir))
+
+
+def site_enrolment_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct subjects per study site by enrolment status."""
+    return reports.site_enrolment_status(feed_subject_metrics(spark, base_dir))

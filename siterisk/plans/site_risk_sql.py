@@ -280,3 +280,30 @@ COUNTRY_RISK_ROLLUP_SQL = f"""WITH {MEASURE_CTES}
 SELECT country, count(*) AS sites, count(*) FILTER (WHERE risk_label = 1) AS high_risk_sites,
   sum(sae_events) AS sae_events, avg(risk_score_rule) AS mean_score
 FROM scored WHERE site_id IS NOT NULL GROUP BY country"""
+
+SAE_REVIEW_BACKLOG_SQL = f"""WITH {FEED_CTES},
+rows AS (
+  SELECT study_folder, subject_id,
+         CASE WHEN trim(discrepancy_id) <> '' THEN trim(discrepancy_id) END AS discrepancy_id,
+         coalesce(lower(trim(CASE WHEN trim(review_status) <> '' THEN review_status END)) = 'pending for review', false) AS pending,
+         coalesce(lower(trim(CASE WHEN trim(action_status) <> '' THEN action_status END)) = 'open', false) AS open_action
+  FROM (SELECT study_folder, {_subject('patient_id')} AS subject_id, discrepancy_id, review_status, action_status
+        FROM sae_discrepancies) t
+  WHERE subject_id IS NOT NULL)
+SELECT r.study_folder, m.site_id, m.country, m.region, m.project_name, count(*) AS sae_rows,
+  count(*) FILTER (WHERE pending) AS pending_review_rows, count(*) FILTER (WHERE open_action) AS open_action_rows,
+  count(DISTINCT CASE WHEN pending THEN r.discrepancy_id END) AS pending_discrepancies
+FROM rows r LEFT JOIN smap m ON r.study_folder = m.study_folder AND r.subject_id = m.subject_id
+WHERE r.study_folder IN (SELECT study_folder FROM mstudies)
+GROUP BY ALL"""
+
+_STATUSES = (("screening", "screening"), ("enrolled", "enrolled"), ("on_treatment", "on treatment"),
+             ("follow_up", "follow-up"), ("completed", "completed"), ("discontinued", "discontinued"),
+             ("screen_failure", "screen failure"))
+
+SITE_ENROLMENT_STATUS_SQL = f"""WITH {FEED_CTES}
+SELECT study_folder, site_id, country, region, project_name, count(DISTINCT subject_id) AS subjects,
+  {", ".join(f"count(DISTINCT CASE WHEN lower(trim(subject_status)) = '{v}' THEN subject_id END) AS {n}" for n, v in _STATUSES)},
+  count(DISTINCT CASE WHEN coalesce(lower(trim(subject_status)) NOT IN ({", ".join(f"'{v}'" for _, v in _STATUSES)}), true)
+                      THEN subject_id END) AS other
+FROM f_subject_metrics GROUP BY ALL"""

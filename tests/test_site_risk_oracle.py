@@ -38,6 +38,8 @@ CASES = [
     (q.subject_site_conflicts, sql.SUBJECT_SITE_CONFLICTS_SQL),
     (q.study_risk_summary, sql.STUDY_RISK_SUMMARY_SQL),
     (q.country_risk_rollup, sql.COUNTRY_RISK_ROLLUP_SQL),
+    (q.sae_review_backlog, sql.SAE_REVIEW_BACKLOG_SQL),
+    (q.site_enrolment_status, sql.SITE_ENROLMENT_STATUS_SQL),
 ]
 
 
