@@ -51,9 +51,14 @@ def labelled_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.add_split(rule_risk_labels(spark, base_dir))
 
 
-def score_sites(labelled: DataFrame) -> ScoredSites:
-    """Fit on the training rows and score every site, training rows included."""
-    labelled = materialize(labelled)
+def score_sites(labelled: DataFrame, computed: bool = False) -> ScoredSites:
+    """Fit on the training rows and score every site, training rows included.
+
+    The labelled sites feed the fit, the scores and the metrics, so they are
+    computed once first, unless the caller has already done so (`computed`).
+    """
+    if not computed:
+        labelled = materialize(labelled)
     model = mdl.fit_logistic(labelled.where(F.col("in_train")))
     return ScoredSites(labelled, model, mdl.score(labelled, model))
 
@@ -191,7 +196,7 @@ def run_site_risk(spark: SparkSession, base_dir: str, root: str | None = None) -
     labelled = materialize(labelled_split(spark, base_dir))
     if labelled.isEmpty():
         raise ValueError("no study produced site features: check that the subject feed has rows with subject and site")
-    run = score_sites(labelled)
+    run = score_sites(labelled, computed=True)
     predictions = materialize(with_insights(run.scored).select(*RUN_COLUMNS))
     metrics = metrics_row(spark, run)
     run_id = art.new_run_id()

@@ -39,3 +39,12 @@ def test_feature_csv_round_trip(spark, sf0001):
     for g, w in zip(got, want):
         assert g[:5] == w[:5]
         assert g[5:] == pytest.approx(w[5:])
+
+
+def test_run_fails_clearly_without_features(spark, tmp_path):
+    from tests.tables import write_tables
+
+    # Only subjects with missing sites: made up for the test.
+    base = write_tables(spark, str(tmp_path / "empty"), {"subject_metrics": [("S", "U1", None, None, "P", None, None, None, None, None)]})
+    with pytest.raises(ValueError, match="no study produced site features"):
+        m.run_site_risk(spark, base, str(tmp_path / "out"))
