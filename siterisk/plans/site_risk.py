@@ -186,6 +186,7 @@ def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_feed_tables(spark, base_dir)
     (
         reports.quarantined_rows(raw)
+        .hint("rebalance", "feed")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed")

@@ -31,7 +31,14 @@ ALERT_LOG_SCHEMA = T.StructType(
 
 
 def _dynamic(df: DataFrame, partition: str):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+    """Dynamic-overwrite writer partitioned by `partition`.
+
+    The rebalance hint clusters rows by the partition value so each task writes
+    few files; adaptive execution splits an oversized value (a dataset holding a
+    third of all rows) across tasks and merges small ones.
+    """
+    balanced = df.hint("rebalance", partition)
+    return balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
 
 
 def publish_curated(records: DataFrame, quality: DataFrame, root: str) -> None:

@@ -58,7 +58,7 @@ def extract_archives(spark: SparkSession, archives_root: str) -> DataFrame:
 
 def write_raw_zone(members: DataFrame, raw_root: str) -> None:
     """Keep raw workbook copies, replacing only the studies present in this upload."""
-    ok = members.where(F.col("status") == "ok")
+    ok = members.where(F.col("status") == "ok").hint("rebalance", "study_folder")
     (
         ok.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
