@@ -30,7 +30,6 @@ MONITORED_COLUMNS = (
     "metric_name",
     "metric_value",
 )
-REQUIRED_FIELDS = ("subject_id", "site_id", "visit_date")
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 
 

@@ -215,5 +215,12 @@ def site_risk_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def artifact_read(spark: SparkSession, root: str) -> DataFrame:
-    """The published predictions, alerts parsed back to arrays; empty when nothing was published."""
-    return art.read_predictions(spark, root)
+    """The published predictions, alerts parsed back to arrays; empty when nothing was published.
+
+    The metrics of the same run are read back too and must be one record.
+    """
+    published = art.read_published(spark, root)
+    records = published.metrics.count()
+    if records > 1:
+        raise ValueError(f"model metrics of the published run hold {records} records, expected one")
+    return published.predictions

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,3 +160,19 @@ def read_predictions(spark: SparkSession, root: str) -> DataFrame:
 def read_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Published model metrics as one record; empty, typed, when absent."""
     return _read_or_empty(spark, current_run(spark, root), METRICS_JSON, METRICS_SCHEMA, "json")
+
+
+@dataclass
+class PublishedArtifacts:
+    """What dashboards read: the published predictions and the model's evaluation record."""
+
+    predictions: DataFrame
+    metrics: DataFrame
+
+
+def read_published(spark: SparkSession, root: str) -> PublishedArtifacts:
+    """Both artifacts of the last published run, read through one pointer so they come from the same run."""
+    folder = current_run(spark, root)
+    predictions = with_alerts_parsed(_read_or_empty(spark, folder, PREDICTIONS_CSV, PREDICTIONS_SCHEMA, "csv"))
+    metrics = _read_or_empty(spark, folder, METRICS_JSON, METRICS_SCHEMA, "json")
+    return PublishedArtifacts(predictions, metrics)

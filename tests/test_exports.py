@@ -22,6 +22,9 @@ def test_site_risk_run_publishes_one_complete_set(spark, sf0001, scratch_dir):
     assert run1 != run2
     back = m.artifact_read(spark, root)
     assert back.count() == rows
+    published = art.read_published(spark, root)
+    metrics = published.metrics.collect()
+    assert len(metrics) == 1 and metrics[0]["train_rows"] + metrics[0]["test_rows"] == rows
     assert back.schema["alerts"].dataType.simpleString() == "array<string>"
     files = [f for f in os.listdir(f"{run2.removeprefix('file:')}/{art.METRICS_JSON}") if f.endswith(".json")]
     lines = [ln for f in files for ln in open(f"{run2.removeprefix('file:')}/{art.METRICS_JSON}/{f}") if ln.strip()]

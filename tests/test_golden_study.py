@@ -1,6 +1,5 @@
 """A hand-made study whose site features, scores, labels and alerts are worked out by hand."""
 
-import os
 
 import pytest
 
