@@ -61,6 +61,7 @@ class FeedSpec:
     keyword: str
     fields: tuple[Field, ...]
     required: tuple[str, ...] = ("subject_id",)
+    blank_study_is_null: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -92,6 +93,7 @@ SUBJECT_METRICS = FeedSpec(
         Field("subject_status", "text", ("subject_status", "subject_status_source_primary_form")),
     ),
     required=("subject_id", "site_id"),
+    blank_study_is_null=True,
 )
 OPEN_ISSUES = FeedSpec(
     "open_issues",
@@ -198,7 +200,8 @@ def field_value(df: DataFrame, field: Field) -> Column:
 
 def conform_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Typed, cleaned feed rows; rows missing a required key are dropped, repeats stay."""
-    out = df.select(F.col("study_folder"), *[field_value(df, f).alias(f.name) for f in spec.fields])
+    study = blank_to_null("study_folder") if spec.blank_study_is_null else F.col("study_folder")
+    out = df.select(study.alias("study_folder"), *[field_value(df, f).alias(f.name) for f in spec.fields])
     keep = None
     for name in spec.required:
         cond = F.col(name).isNotNull()

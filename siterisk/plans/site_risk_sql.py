@@ -28,7 +28,7 @@ def _number(c: str) -> str:
 FEED_CTES = f"""
 f_subject_metrics AS (
   SELECT * FROM (
-    SELECT study_folder, {_subject('subject_id')} AS subject_id,
+    SELECT {_text('study_folder')} AS study_folder, {_subject('subject_id')} AS subject_id,
            coalesce({_site('site_id')}, {_site('site_number')}) AS site_id,
            {_text('project_name')} AS project_name, {_text('region')} AS region,
            {_text('country')} AS country, {_text('site_name')} AS site_name,
