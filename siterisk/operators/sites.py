@@ -52,12 +52,10 @@ def subject_map(subjects: DataFrame) -> DataFrame:
     """Distinct (study, subject, site key) rows from the conformed subject list.
 
     A subject at two sites of a study gives two rows; repeats give one. The
-    rows are hash-partitioned by (study, subject) before the distinct: that
-    partitioning also satisfies the distinct, so the join to the feeds on
-    (study, subject) reuses it instead of shuffling the map a second time.
+    distinct runs map-side first, so many copies of one row collapse before
+    any shuffle; the join then re-partitions the already distinct rows.
     """
-    rows = subjects.select("study_folder", "subject_id", *SITE_KEY)
-    return rows.repartition("study_folder", "subject_id").distinct()
+    return subjects.select("study_folder", "subject_id", *SITE_KEY).distinct()
 
 
 def mapped_studies(smap: DataFrame) -> DataFrame:
