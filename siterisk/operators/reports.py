@@ -150,17 +150,21 @@ def sae_review_backlog(sae_rows: DataFrame, smap: DataFrame) -> DataFrame:
 
 
 def site_enrolment_status(subjects: DataFrame) -> DataFrame:
-    """Per study site: distinct subjects in total and per status group; other or missing statuses count as `other`."""
+    """Per study site: distinct subjects in total and per status group; other or missing statuses count as `other`.
+
+    Rows are first reduced to distinct (site, subject, status group), map-side,
+    so the per-group counts are plain counts and only the total needs one
+    distinct aggregate (several distinct aggregates would copy every row once
+    per aggregate).
+    """
     status = F.lower(F.trim(F.col("subject_status")))
-    known = F.lit(False)
-    counts = []
-    for name, value in ENROLMENT_STATUSES:
-        hit = status == value
-        known = known | F.coalesce(hit, F.lit(False))
-        counts.append(F.count_distinct(F.when(hit, F.col("subject_id"))).alias(name))
-    rows = subjects.withColumn("_known", known)
-    return rows.groupBy("study_folder", "site_id", "country", "region", "project_name").agg(
+    group = F.lit("other")
+    for name, value in reversed(ENROLMENT_STATUSES):
+        group = F.when(status == value, F.lit(name)).otherwise(group)
+    key = ["study_folder", "site_id", "country", "region", "project_name"]
+    distinct = subjects.select(*key, "subject_id", group.alias("_group")).distinct()
+    names = [name for name, _ in ENROLMENT_STATUSES] + ["other"]
+    return distinct.groupBy(*key).agg(
         F.count_distinct("subject_id").alias("subjects"),
-        *counts,
-        F.count_distinct(F.when(~F.col("_known"), F.col("subject_id"))).alias("other"),
+        *[F.count_if(F.col("_group") == n).alias(n) for n in names],
     )
