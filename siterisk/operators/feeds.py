@@ -151,6 +151,20 @@ SAE_REVIEW = FeedSpec(
     ),
 )
 
+# Feeds with the extra columns some reports break down by.
+CODING_STATUS = FeedSpec(
+    "coding_report",
+    "coding",
+    "codingreport",
+    (SUBJECT, Field("coding_status", "text", ("coding_status",))),
+)
+MISSING_PAGE_FORMS = FeedSpec(
+    "missing_pages",
+    "missing_pages",
+    "missing_pages",
+    (SUBJECT, Field("form_name", "text", ("form_name",)), Field("days_missing", "number", ("days_missing", "of_days_missing"))),
+)
+
 FEEDS = (
     SUBJECT_METRICS,
     OPEN_ISSUES,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siterisk.operators.feeds import EVENT_FEEDS, FEEDS, FEEDS_BY_TABLE, quarantine_reason, row_is_usable
@@ -168,3 +168,71 @@ def site_enrolment_status(subjects: DataFrame) -> DataFrame:
         F.count_distinct("subject_id").alias("subjects"),
         *[F.count_if(F.col("_group") == n).alias(n) for n in names],
     )
+
+
+SITE_KEY_COLUMNS = ["study_folder", "site_id", "country", "region", "project_name"]
+OVERDUE_LONG_DAYS = 30
+# Coding statuses of the coding report, matched on the trimmed lower-case status.
+CODING_STATUSES = (("coded", "coded term"), ("uncoded", "uncoded term"), ("pending", "pending"))
+
+
+def _to_sites(per_subject: DataFrame, smap: DataFrame, sums: list[str], extra: list[str] | None = None) -> DataFrame:
+    """Sum per-subject partials up to study sites through the subject map (unmapped into the null key).
+
+    The per-subject table is already combined map-side, so the join sees one
+    row per subject however many feed rows it had.
+    """
+    extra = extra or []
+    joined = per_subject.join(smap, ["study_folder", "subject_id"], "left")
+    out = joined.groupBy(*SITE_KEY_COLUMNS, *extra).agg(*[F.sum(c).alias(c) for c in sums])
+    return out.join(mapped_studies(smap), "study_folder", "inner")
+
+
+def visit_overdue_by_site(visits: DataFrame, smap: DataFrame, long_days: int = OVERDUE_LONG_DAYS) -> DataFrame:
+    """Per study site: projected visits, those overdue (days outstanding > 0), those overdue beyond `long_days`, and the most days outstanding."""
+    days = F.col("days_outstanding")
+    per_subject = visits.groupBy("study_folder", "subject_id").agg(
+        F.count(F.lit(1)).alias("projected_visits"),
+        F.count_if(days > 0).alias("overdue_visits"),
+        F.count_if(days > F.lit(long_days)).alias("overdue_long"),
+        F.max(days).alias("_max"),
+    )
+    joined = per_subject.join(smap, ["study_folder", "subject_id"], "left")
+    out = joined.groupBy(*SITE_KEY_COLUMNS).agg(
+        F.sum("projected_visits").alias("projected_visits"),
+        F.sum("overdue_visits").alias("overdue_visits"),
+        F.sum("overdue_long").alias(f"overdue_over_{long_days}_days"),
+        F.max("_max").alias("max_days_outstanding"),
+    )
+    return out.join(mapped_studies(smap), "study_folder", "inner")
+
+
+def coding_status_by_site(coding: DataFrame, smap: DataFrame) -> DataFrame:
+    """Per study site: coding rows by status (coded, uncoded, pending, other), statuses compared trimmed and lower-cased."""
+    status = F.lower(F.trim(F.col("coding_status")))
+    known = F.lit(False)
+    partials = [F.count(F.lit(1)).alias("coding_rows")]
+    for name, value in CODING_STATUSES:
+        hit = F.coalesce(status == value, F.lit(False))
+        known = known | hit
+        partials.append(F.count_if(hit).alias(name))
+    partials.append(F.count_if(~known).alias("other"))
+    per_subject = coding.groupBy("study_folder", "subject_id").agg(*partials)
+    return _to_sites(per_subject, smap, ["coding_rows", *[n for n, _ in CODING_STATUSES], "other"])
+
+
+def missing_page_forms(pages: DataFrame, smap: DataFrame, n: int = 5) -> DataFrame:
+    """Per study with a subject map: the n forms with the most missing pages, ties by form name.
+
+    Counting is one aggregation by (study, form); the window then ranks one row
+    per form within a study, so its partitions are bounded by the number of
+    forms, not by the number of pages.
+    """
+    per_form = (
+        pages.join(mapped_studies(smap), "study_folder", "inner")
+        .groupBy("study_folder", "form_name")
+        .agg(F.count(F.lit(1)).alias("missing_pages"), F.avg("days_missing").alias("avg_days_missing"))
+    )
+    order = Window.partitionBy("study_folder").orderBy(F.col("missing_pages").desc(), F.col("form_name").asc_nulls_last())
+    ranked = per_form.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= n).select("study_folder", "rank", "form_name", "missing_pages", "avg_days_missing")

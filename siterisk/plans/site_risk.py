@@ -223,3 +223,18 @@ def sae_review_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_enrolment_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct subjects per study site by enrolment status."""
     return reports.site_enrolment_status(feed_subject_metrics(spark, base_dir))
+
+
+def visit_overdue_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projected visits per study site that are overdue, and how far."""
+    return reports.visit_overdue_by_site(feed_visit_projection(spark, base_dir), subject_map(spark, base_dir))
+
+
+def coding_status_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coding workload per study site by coding status."""
+    return reports.coding_status_by_site(_conformed(spark, base_dir, fd.CODING_STATUS), subject_map(spark, base_dir))
+
+
+def missing_page_forms(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The forms with the most missing pages in each study."""
+    return reports.missing_page_forms(_conformed(spark, base_dir, fd.MISSING_PAGE_FORMS), subject_map(spark, base_dir), n)

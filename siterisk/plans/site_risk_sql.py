@@ -307,3 +307,36 @@ SELECT study_folder, site_id, country, region, project_name, count(DISTINCT subj
   count(DISTINCT CASE WHEN coalesce(lower(trim(subject_status)) NOT IN ({", ".join(f"'{v}'" for _, v in _STATUSES)}), true)
                       THEN subject_id END) AS other
 FROM f_subject_metrics GROUP BY ALL"""
+
+VISIT_OVERDUE_BY_SITE_SQL = f"""WITH {FEED_CTES}
+SELECT f.study_folder, m.site_id, m.country, m.region, m.project_name, count(*) AS projected_visits,
+  count(*) FILTER (WHERE f.days_outstanding > 0) AS overdue_visits,
+  count(*) FILTER (WHERE f.days_outstanding > 30) AS overdue_over_30_days,
+  max(f.days_outstanding) AS max_days_outstanding
+FROM f_visit_projection f LEFT JOIN smap m ON f.study_folder = m.study_folder AND f.subject_id = m.subject_id
+WHERE f.study_folder IN (SELECT study_folder FROM mstudies)
+GROUP BY ALL"""
+
+CODING_STATUS_BY_SITE_SQL = f"""WITH {FEED_CTES},
+c AS (
+  SELECT study_folder, subject_id, lower(trim(CASE WHEN trim(coding_status) <> '' THEN coding_status END)) AS s
+  FROM (SELECT study_folder, {_subject('subject')} AS subject_id, coding_status FROM coding_report) t
+  WHERE subject_id IS NOT NULL)
+SELECT c.study_folder, m.site_id, m.country, m.region, m.project_name, count(*) AS coding_rows,
+  count(*) FILTER (WHERE s = 'coded term') AS coded, count(*) FILTER (WHERE s = 'uncoded term') AS uncoded,
+  count(*) FILTER (WHERE s = 'pending') AS pending,
+  count(*) FILTER (WHERE s IS NULL OR s NOT IN ('coded term', 'uncoded term', 'pending')) AS other
+FROM c LEFT JOIN smap m ON c.study_folder = m.study_folder AND c.subject_id = m.subject_id
+WHERE c.study_folder IN (SELECT study_folder FROM mstudies)
+GROUP BY ALL"""
+
+MISSING_PAGE_FORMS_SQL = f"""WITH {FEED_CTES},
+p AS (
+  SELECT study_folder, CASE WHEN trim(form_name) <> '' THEN form_name END AS form_name,
+         {_number('of_days_missing')} AS days_missing
+  FROM (SELECT *, {_subject('subject_name')} AS subject_id FROM missing_pages) t
+  WHERE subject_id IS NOT NULL AND study_folder IN (SELECT study_folder FROM mstudies)),
+f AS (SELECT study_folder, form_name, count(*) AS missing_pages, avg(days_missing) AS avg_days_missing FROM p GROUP BY ALL)
+SELECT study_folder, rank, form_name, missing_pages, avg_days_missing FROM (
+  SELECT *, (row_number() OVER (PARTITION BY study_folder ORDER BY missing_pages DESC, form_name NULLS LAST))::INTEGER AS rank
+  FROM f) t WHERE rank <= 5"""

@@ -40,6 +40,9 @@ CASES = [
     (q.country_risk_rollup, sql.COUNTRY_RISK_ROLLUP_SQL),
     (q.sae_review_backlog, sql.SAE_REVIEW_BACKLOG_SQL),
     (q.site_enrolment_status, sql.SITE_ENROLMENT_STATUS_SQL),
+    (q.visit_overdue_by_site, sql.VISIT_OVERDUE_BY_SITE_SQL),
+    (q.coding_status_by_site, sql.CODING_STATUS_BY_SITE_SQL),
+    (q.missing_page_forms, sql.MISSING_PAGE_FORMS_SQL),
 ]
 
 
