@@ -139,14 +139,16 @@ def sae_review_backlog(sae_rows: DataFrame, smap: DataFrame) -> DataFrame:
         .groupBy("study_folder", "subject_id", "discrepancy_id", "_pending")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("_open").alias("n_open"))
     )
-    joined = per_subject.join(smap, ["study_folder", "subject_id"], "left")
-    out = joined.groupBy("study_folder", "site_id", "country", "region", "project_name").agg(
-        F.sum("n").alias("sae_rows"),
-        F.sum(F.when(F.col("_pending"), F.col("n")).otherwise(F.lit(0))).alias("pending_review_rows"),
-        F.sum("n_open").alias("open_action_rows"),
-        F.count_distinct(F.when(F.col("_pending"), F.col("discrepancy_id"))).alias("pending_discrepancies"),
+    return _to_sites(
+        per_subject,
+        smap,
+        [
+            F.sum("n").alias("sae_rows"),
+            F.sum(F.when(F.col("_pending"), F.col("n")).otherwise(F.lit(0))).alias("pending_review_rows"),
+            F.sum("n_open").alias("open_action_rows"),
+            F.count_distinct(F.when(F.col("_pending"), F.col("discrepancy_id"))).alias("pending_discrepancies"),
+        ],
     )
-    return out.join(mapped_studies(smap), "study_folder", "inner")
 
 
 def site_enrolment_status(subjects: DataFrame) -> DataFrame:
@@ -176,15 +178,15 @@ OVERDUE_LONG_DAYS = 30
 CODING_STATUSES = (("coded", "coded term"), ("uncoded", "uncoded term"), ("pending", "pending"))
 
 
-def _to_sites(per_subject: DataFrame, smap: DataFrame, sums: list[str], extra: list[str] | None = None) -> DataFrame:
-    """Sum per-subject partials up to study sites through the subject map (unmapped into the null key).
+def _to_sites(per_subject: DataFrame, smap: DataFrame, aggs: list) -> DataFrame:
+    """Roll per-subject partials up to study sites through the subject map (unmapped into the null key).
 
     The per-subject table is already combined map-side, so the join sees one
-    row per subject however many feed rows it had.
+    row per subject however many feed rows it had. Studies without a subject
+    map are dropped last, on the small per-site table.
     """
-    extra = extra or []
     joined = per_subject.join(smap, ["study_folder", "subject_id"], "left")
-    out = joined.groupBy(*SITE_KEY_COLUMNS, *extra).agg(*[F.sum(c).alias(c) for c in sums])
+    out = joined.groupBy(*SITE_KEY_COLUMNS).agg(*aggs)
     return out.join(mapped_studies(smap), "study_folder", "inner")
 
 
@@ -192,19 +194,21 @@ def visit_overdue_by_site(visits: DataFrame, smap: DataFrame, long_days: int = O
     """Per study site: projected visits, those overdue (days outstanding > 0), those overdue beyond `long_days`, and the most days outstanding."""
     days = F.col("days_outstanding")
     per_subject = visits.groupBy("study_folder", "subject_id").agg(
-        F.count(F.lit(1)).alias("projected_visits"),
-        F.count_if(days > 0).alias("overdue_visits"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(days > 0).alias("overdue"),
         F.count_if(days > F.lit(long_days)).alias("overdue_long"),
-        F.max(days).alias("_max"),
+        F.max(days).alias("longest"),
     )
-    joined = per_subject.join(smap, ["study_folder", "subject_id"], "left")
-    out = joined.groupBy(*SITE_KEY_COLUMNS).agg(
-        F.sum("projected_visits").alias("projected_visits"),
-        F.sum("overdue_visits").alias("overdue_visits"),
-        F.sum("overdue_long").alias(f"overdue_over_{long_days}_days"),
-        F.max("_max").alias("max_days_outstanding"),
+    return _to_sites(
+        per_subject,
+        smap,
+        [
+            F.sum("n").alias("projected_visits"),
+            F.sum("overdue").alias("overdue_visits"),
+            F.sum("overdue_long").alias(f"overdue_over_{long_days}_days"),
+            F.max("longest").alias("max_days_outstanding"),
+        ],
     )
-    return out.join(mapped_studies(smap), "study_folder", "inner")
 
 
 def coding_status_by_site(coding: DataFrame, smap: DataFrame) -> DataFrame:
@@ -218,7 +222,8 @@ def coding_status_by_site(coding: DataFrame, smap: DataFrame) -> DataFrame:
         partials.append(F.count_if(hit).alias(name))
     partials.append(F.count_if(~known).alias("other"))
     per_subject = coding.groupBy("study_folder", "subject_id").agg(*partials)
-    return _to_sites(per_subject, smap, ["coding_rows", *[n for n, _ in CODING_STATUSES], "other"])
+    names = ["coding_rows", *[n for n, _ in CODING_STATUSES], "other"]
+    return _to_sites(per_subject, smap, [F.sum(c).alias(c) for c in names])
 
 
 def missing_page_forms(pages: DataFrame, smap: DataFrame, n: int = 5) -> DataFrame:
