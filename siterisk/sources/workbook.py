@@ -246,10 +246,9 @@ def chosen_feed_files(files: DataFrame) -> DataFrame:
     return best.select("study_folder", "feed", F.col("_b.path").alias("path"))
 
 
-def feed_from_cells(decoded: DataFrame, chosen: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One feed's conformed rows from the decoded cells of its chosen workbook per study."""
-    paths = chosen.where(F.col("feed") == spec.table).select("study_folder", "path")
-    rows = decoded.where(F.col("error").isNull()).join(paths, ["study_folder", "path"], "inner")
+def feed_from_cells(decoded: DataFrame, spec: FeedSpec) -> DataFrame:
+    """One feed's conformed rows from decoded workbook cells."""
+    rows = decoded.where(F.col("error").isNull())
     aliases = sorted({a for f in spec.fields for a in f.aliases})
     wide = rows.select("study_folder", *[F.col("cells").getItem(a).alias(a) for a in aliases])
     return conform_feed(wide, spec)
@@ -258,15 +257,20 @@ def feed_from_cells(decoded: DataFrame, chosen: DataFrame, spec: FeedSpec) -> Da
 def workbook_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All eight conformed feeds from the workbooks below `root` (an absent feed is empty and typed).
 
-    Files are chosen from the listing, whose bytes are never read; only the
-    chosen workbooks (at most eight per study, a metadata-sized path list,
-    as Spark's own file index holds) are then loaded and decoded.
+    Files are chosen from the listing, whose bytes are never read. The chosen
+    (feed, path) pairs are file metadata, at most eight per study, the kind of
+    list Spark's own file index holds on the driver; each feed then loads and
+    decodes only its own workbooks, so every file is decoded once per feed it
+    serves and no decoded row is joined or shuffled.
     """
-    chosen = chosen_feed_files(list_workbooks(spark, root)).persist()
-    paths = sorted({r["path"] for r in chosen.select("path").distinct().collect()})
-    if not paths:
-        empty = spark.createDataFrame([], DECODED_SCHEMA)
-        return {spec.table: feed_from_cells(empty, chosen, spec) for spec in FEEDS}
-    files = with_study_and_name(spark.read.format("binaryFile").load(paths))
-    decoded = decode_workbook_bytes(files)
-    return {spec.table: feed_from_cells(decoded, chosen, spec) for spec in FEEDS}
+    chosen = chosen_feed_files(list_workbooks(spark, root)).select("feed", "path").collect()
+    feeds = {}
+    for spec in FEEDS:
+        paths = sorted(r["path"] for r in chosen if r["feed"] == spec.table)
+        if paths:
+            files = with_study_and_name(spark.read.format("binaryFile").load(paths))
+            decoded = decode_workbook_bytes(files)
+        else:
+            decoded = spark.createDataFrame([], DECODED_SCHEMA)
+        feeds[spec.table] = feed_from_cells(decoded, spec)
+    return feeds
