@@ -78,6 +78,8 @@ def run_path(root: str, run_id: str) -> str:
 
 # Keep text exact: Spark's CSV writer and reader would otherwise trim outer spaces.
 CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quoted values may hold line breaks; the reader keeps such a record whole.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": True}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -85,7 +87,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def with_alerts_as_json(df: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def _read_or_empty(spark: SparkSession, folder: str | None, name: str, schema: T
     path = f"{folder}/{name}"
     try:
         reader = spark.read.schema(schema)
-        df = reader.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else reader.json(path)
+        df = reader.options(**CSV_READ_OPTIONS).csv(path) if fmt == "csv" else reader.json(path)
         df.limit(0).collect()
         return df
     except Exception as exc:

@@ -51,3 +51,13 @@ def test_run_fails_clearly_without_features(spark, tmp_path):
     base = write_tables(spark, str(tmp_path / "empty"), {"subject_metrics": [("S", "U1", None, None, "P", None, None, None, None, None)]})
     with pytest.raises(ValueError, match="no study produced site features"):
         m.run_site_risk(spark, base, str(tmp_path / "out"))
+
+
+def test_csv_keeps_spaces_commas_quotes_and_line_breaks(spark, tmp_path):
+    # Awkward text made up for the test.
+    values = [(" padded ", 'a, "quoted" value', "two\nlines", None)]
+    schema = "a string, b string, c string, d string"
+    path = str(tmp_path / "csv")
+    art.write_csv(spark.createDataFrame(values, schema), path)
+    back = art.read_csv(spark, path, spark.createDataFrame([], schema).schema).collect()
+    assert [tuple(r) for r in back] == values
