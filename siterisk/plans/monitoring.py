@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siterisk.operators import quality as qa
+from siterisk.session import share
 from siterisk.sources.tables import read_table
 
 
@@ -70,9 +71,19 @@ def sudden_shifts(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return qa.sudden_shifts(records(spark, base_dir), as_of)
 
 
+def measures(spark: SparkSession, base_dir: str, as_of=None) -> qa.DatasetMeasures:
+    """The three per-dataset passes over the records, each computed once.
+
+    They hold one row per dataset; without sharing them, every report built on
+    them would re-run its own scans, since differently pruned aggregates cannot
+    share an exchange.
+    """
+    return qa.DatasetMeasures.of(records(spark, base_dir), as_of, keep=share)
+
+
 def composite_risk(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Quality, staleness and volume anomaly combined into one risk per dataset."""
-    return qa.composite_risk(records(spark, base_dir), as_of)
+    return measures(spark, base_dir, as_of).risk()
 
 
 def risk_priority(spark: SparkSession, base_dir: str, as_of=None, n: int = 10) -> DataFrame:
@@ -81,7 +92,7 @@ def risk_priority(spark: SparkSession, base_dir: str, as_of=None, n: int = 10) -
 
 
 def _explanations(recs: DataFrame, as_of=None) -> DataFrame:
-    m = qa.DatasetMeasures.of(recs, as_of)
+    m = qa.DatasetMeasures.of(recs, as_of, keep=share)
     fresh, anomalies, quality = m.freshness(), m.anomalies(), m.quality()
     return qa.explanations_from(
         m.missingness(),
@@ -101,7 +112,7 @@ def risk_explanations(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
 
 def alerts_and_tasks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Risk and quality alerts with suggested tasks, escalated when both apply."""
-    m = qa.DatasetMeasures.of(records(spark, base_dir), as_of)
+    m = measures(spark, base_dir, as_of)
     return qa.alerts_and_tasks_from(m.quality(), m.risk())
 
 

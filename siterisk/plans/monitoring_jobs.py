@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siterisk.operators import quality as qa
 from siterisk.plans.monitoring import records
-from siterisk.session import materialize, output_root
+from siterisk.session import materialize, output_root, share
 from siterisk.sinks import zones
 from siterisk.sources import listing
 from siterisk.sources.tables import read_table
@@ -61,7 +61,7 @@ def default_run_id(as_of=None) -> str:
 def alert_log_write(spark: SparkSession, base_dir: str, as_of=None, run_id: str | None = None) -> DataFrame:
     """Write this run's alerts and tasks to the JSON-lines alert log (replacing only this run) and read the log."""
     root = output_root(spark)
-    m = qa.DatasetMeasures.of(records(spark, base_dir), as_of)
+    m = qa.DatasetMeasures.of(records(spark, base_dir), as_of, keep=share)
     zones.append_alert_log(qa.alerts_and_tasks_from(m.quality(), m.risk()), run_id or default_run_id(as_of), root)
     return zones.read_alert_log(spark, root)
 

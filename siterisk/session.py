@@ -33,6 +33,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def share(df: DataFrame) -> DataFrame:
+    """Persist a small derived table that several branches or actions read.
+
+    Lazy: nothing runs until the first action, which computes each partition
+    once for every consumer; a lost block is recomputed from its lineage. Use
+    `materialize` instead where a job must cut the lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for exported artifacts: `spark.siterisk.outputDir`, else `siterisk` under the warehouse folder."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
