@@ -15,7 +15,7 @@ from siterisk.operators import model as mdl
 from siterisk.operators import rules
 from siterisk.operators.sites import FEATURES, SITE_KEY, STUDY_SITE_KEY
 from siterisk.plans.site_risk import rule_risk_labels
-from siterisk.session import materialize, output_root
+from siterisk.session import materialize, output_root, share
 from siterisk.sinks import artifacts as art
 
 INSIGHT_COLUMNS = (
@@ -55,10 +55,11 @@ def score_sites(labelled: DataFrame, computed: bool = False) -> ScoredSites:
     """Fit on the training rows and score every site, training rows included.
 
     The labelled sites feed the fit, the scores and the metrics, so they are
-    computed once first, unless the caller has already done so (`computed`).
+    persisted and computed once, unless the caller has already done so
+    (`computed`); the end-to-end run checkpoints them instead.
     """
     if not computed:
-        labelled = materialize(labelled)
+        labelled = share(labelled)
     model = mdl.fit_logistic(labelled.where(F.col("in_train")))
     return ScoredSites(labelled, model, mdl.score(labelled, model))
 
