@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterisk.operators import sites
+from siterisk.operators import reports, sites
 from siterisk.operators.feeds import EVENT_FEEDS, SUBJECT_METRICS
 from siterisk.sources import archives, workbook
 
@@ -35,3 +35,8 @@ def zip_ingest(spark: SparkSession, archives_root: str, raw_root: str) -> DataFr
     )
     listing = raw.select("archive", "member", "study_folder", "file_name", "size_bytes", "sha256", "status")
     return listing.join(rows, ["study_folder", "member"], "left")
+
+
+def workbook_feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per study folder: usable rows in each feed's chosen workbook and how many event feeds arrived."""
+    return reports.study_feed_coverage(workbook.raw_workbook_feeds(spark, root))

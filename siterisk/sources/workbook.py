@@ -246,12 +246,30 @@ def chosen_feed_files(files: DataFrame) -> DataFrame:
     return best.select("study_folder", "feed", F.col("_b.path").alias("path"))
 
 
-def feed_from_cells(decoded: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One feed's conformed rows from decoded workbook cells."""
+def raw_from_cells(decoded: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Decoded workbook rows as a raw feed table: one text column per accepted header name."""
     rows = decoded.where(F.col("error").isNull())
     aliases = sorted({a for f in spec.fields for a in f.aliases})
-    wide = rows.select("study_folder", *[F.col("cells").getItem(a).alias(a) for a in aliases])
-    return conform_feed(wide, spec)
+    return rows.select("study_folder", *[F.col("cells").getItem(a).alias(a) for a in aliases])
+
+
+def feed_from_cells(decoded: DataFrame, spec: FeedSpec) -> DataFrame:
+    """One feed's conformed rows from decoded workbook cells."""
+    return conform_feed(raw_from_cells(decoded, spec), spec)
+
+
+def raw_workbook_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The chosen workbook of each feed per study, decoded into raw feed tables (see `workbook_feeds`)."""
+    chosen = chosen_feed_files(list_workbooks(spark, root)).select("feed", "path").collect()
+    raw = {}
+    for spec in FEEDS:
+        paths = sorted(r["path"] for r in chosen if r["feed"] == spec.table)
+        if paths:
+            decoded = decode_workbook_bytes(with_study_and_name(spark.read.format("binaryFile").load(paths)))
+        else:
+            decoded = spark.createDataFrame([], DECODED_SCHEMA)
+        raw[spec.table] = raw_from_cells(decoded, spec)
+    return raw
 
 
 def workbook_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -263,14 +281,5 @@ def workbook_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     decodes only its own workbooks, so every file is decoded once per feed it
     serves and no decoded row is joined or shuffled.
     """
-    chosen = chosen_feed_files(list_workbooks(spark, root)).select("feed", "path").collect()
-    feeds = {}
-    for spec in FEEDS:
-        paths = sorted(r["path"] for r in chosen if r["feed"] == spec.table)
-        if paths:
-            files = with_study_and_name(spark.read.format("binaryFile").load(paths))
-            decoded = decode_workbook_bytes(files)
-        else:
-            decoded = spark.createDataFrame([], DECODED_SCHEMA)
-        feeds[spec.table] = feed_from_cells(decoded, spec)
-    return feeds
+    raw = raw_workbook_feeds(spark, root)
+    return {spec.table: conform_feed(raw[spec.table], spec) for spec in FEEDS}
