@@ -82,17 +82,24 @@ def quarantined_rows(raw: dict[str, DataFrame]) -> DataFrame:
 def unmapped_subject_totals(feeds: dict[str, DataFrame], smap: DataFrame) -> DataFrame:
     """Per study with a subject map and event feed: rows and distinct subjects that no map row covers.
 
-    Rows are first counted per (study, feed, subject) with map-side partial
-    aggregation, so the anti join sees one row per subject, however hot.
-    Studies without a subject map are dropped last, on the tiny per-study table.
+    Rows are first counted per (study, subject), one column per feed, with
+    map-side partial aggregation: a hot subject collapses to one row, and the
+    table is already partitioned the way the anti join needs. The counts are
+    unpivoted to (study, feed) only after the join; studies without a subject
+    map are dropped last, on the tiny per-study table.
     """
     parts = [df.select(F.lit(t).alias("feed"), "study_folder", "subject_id") for t, df in feeds.items()]
     rows = reduce(DataFrame.unionByName, parts)
-    per_subject = rows.groupBy("study_folder", "feed", "subject_id").agg(F.count(F.lit(1)).alias("n"))
+    tables = list(feeds)
+    per_subject = rows.groupBy("study_folder", "subject_id").agg(
+        *[F.count_if(F.col("feed") == t).alias(f"_n{i}") for i, t in enumerate(tables)]
+    )
     unmapped = per_subject.join(
         smap.select("study_folder", "subject_id").distinct(), ["study_folder", "subject_id"], "left_anti"
     )
-    totals = unmapped.groupBy("study_folder", "feed").agg(
+    pairs = F.array(*[F.struct(F.lit(t).alias("feed"), F.col(f"_n{i}").alias("n")) for i, t in enumerate(tables)])
+    long = unmapped.select("study_folder", F.inline(pairs)).where(F.col("n") > 0)
+    totals = long.groupBy("study_folder", "feed").agg(
         F.sum("n").alias("unmapped_rows"), F.count(F.lit(1)).alias("unmapped_subjects")
     )
     return totals.join(mapped_studies(smap), "study_folder", "inner")
