@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siterisk.operators import quality as qa
 from siterisk.plans.monitoring import records
-from siterisk.session import materialize, output_root, share
+from siterisk.session import materialize, output_root, share, source_tag
 from siterisk.sinks import zones
 from siterisk.sources import listing
 from siterisk.sources.tables import read_table
@@ -46,8 +46,12 @@ def dataset_daily_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def curated_zone_export(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Publish the records to the curated zone with a CSV copy and per-dataset quality reports; read them back."""
-    root = output_root(spark)
+    """Publish the records to the curated zone with a CSV copy and per-dataset quality reports; read them back.
+
+    Each input folder has its own zone, so rewriting the same input replaces
+    its datasets and never mixes in another input's partitions.
+    """
+    root = f"{output_root(spark)}/zones/{source_tag(base_dir)}"
     recs = records(spark, base_dir).select(*RECORD_COLUMNS)
     zones.publish_curated(recs, qa.quality_score(recs, as_of), root)
     return zones.read_curated(spark, root, RECORD_COLUMNS)

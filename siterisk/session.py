@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,11 @@ def share(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def source_tag(path: str) -> str:
+    """Short stable name for an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for exported artifacts: `spark.siterisk.outputDir`, else `siterisk` under the warehouse folder."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
