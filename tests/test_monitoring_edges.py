@@ -110,3 +110,20 @@ def test_alert_rows_escalate_only_when_both_fire(spark, sf0001):
         assert r["task"]
     for r in rows:
         assert r["escalate"] == (types[r["dataset"]] == {"risk", "quality"})
+
+
+def test_monitoring_run_summary_agrees_with_single_queries(spark, sf0001):
+    from siterisk.plans import monitoring_jobs as jobs
+
+    results = jobs.run_monitoring(spark, sf0001, run_id="summary-check")
+    summary = {r["dataset"]: r for r in results.summary.collect()}
+    quality = {r["dataset"]: r["quality_score"] for r in mon.quality_score(spark, sf0001).collect()}
+    risk = {r["dataset"]: r["risk"] for r in mon.composite_risk(spark, sf0001).collect()}
+    reasons = {r["dataset"]: r["reasons"] for r in mon.risk_explanations(spark, sf0001).collect()}
+    alerts = mon.alerts_and_tasks(spark, sf0001).collect()
+    assert set(summary) == set(quality)
+    for ds, row in summary.items():
+        assert row["quality_score"] == pytest.approx(quality[ds])
+        assert row["risk"] == pytest.approx(risk[ds])
+        assert row["reasons"] == reasons.get(ds, [])
+        assert row["alerts"] == sum(1 for a in alerts if a["dataset"] == ds)
