@@ -55,3 +55,8 @@ def schema_harmonize(spark: SparkSession, base_dir: str) -> DataFrame:
 def required_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Workbooks lacking a required subject, site or visit-date column."""
     return listing.required_fields(study_files(spark, base_dir))
+
+
+def feed_delivery_gaps(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Per study and feed: the newest workbook delivery, its age, and whether the feed is overdue."""
+    return listing.feed_delivery_gaps(study_files(spark, base_dir), as_of)

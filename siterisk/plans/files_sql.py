@@ -79,3 +79,12 @@ have AS (
 req AS (SELECT * FROM (VALUES ('subject_id'), ('site_id'), ('visit_date')) AS r(missing_field))
 SELECT u.file_id, u.study_folder, r.missing_field FROM usable u CROSS JOIN req r
 WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.file_id = u.file_id AND h.harmonized = r.missing_field)"""
+
+FEED_DELIVERY_GAPS_SQL = f"""WITH {_CANDIDATES},
+latest AS (
+  SELECT c.study_folder, c.feed, max(f.modified_at) FILTER (WHERE f.modified_at::DATE <= DATE '2024-06-30') AS last_delivery
+  FROM cands c JOIN study_files f ON c.file_id = f.file_id GROUP BY ALL)
+SELECT study_folder, feed, last_delivery,
+  date_diff('day', last_delivery::DATE, DATE '2024-06-30')::INTEGER AS age_days,
+  coalesce(date_diff('day', last_delivery::DATE, DATE '2024-06-30') > 14, true) AS overdue
+FROM latest"""

@@ -6,6 +6,7 @@ so these jobs never shuffle except to choose one file per study and feed.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from itertools import chain
 
@@ -194,3 +195,29 @@ def required_fields(files: DataFrame) -> DataFrame:
     required = F.array(*[F.lit(r) for r in REQUIRED_FIELDS])
     missing = F.filter(required, lambda r: ~F.coalesce(F.array_contains(harmonized, r), F.lit(False)))
     return readable.select("file_id", "study_folder", F.explode(missing).alias("missing_field"))
+
+
+# A feed whose newest workbook is older than this many days at the reporting date is overdue.
+DELIVERY_MAX_AGE_DAYS = 14
+DEFAULT_AS_OF = dt.date(2024, 6, 30)
+
+
+def feed_delivery_gaps(files: DataFrame, as_of: dt.date | None = None, max_age_days: int = DELIVERY_MAX_AGE_DAYS) -> DataFrame:
+    """Per study and feed with a candidate workbook: the newest delivery, its age in days at `as_of`, and whether it is overdue.
+
+    Deliveries after `as_of` do not count; a feed with none before it has a
+    null age and is overdue.
+    """
+    day = F.lit(as_of or DEFAULT_AS_OF)
+    cands = files.select("study_folder", "modified_at", F.explode(_candidate_feeds(F.col("file_name"))).alias("feed"))
+    latest = cands.groupBy("study_folder", "feed").agg(
+        F.max(F.when(F.to_date("modified_at") <= day, F.col("modified_at"))).alias("last_delivery")
+    )
+    age = F.datediff(day, F.to_date("last_delivery")).cast("int")
+    return latest.select(
+        "study_folder",
+        "feed",
+        "last_delivery",
+        age.alias("age_days"),
+        F.coalesce(age > F.lit(max_age_days), F.lit(True)).alias("overdue"),
+    )

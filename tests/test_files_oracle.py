@@ -16,6 +16,7 @@ CASES = [
     (q.feed_header_mapping, sql.FEED_HEADER_MAPPING_SQL),
     (q.schema_harmonize, sql.SCHEMA_HARMONIZE_SQL),
     (q.required_fields, sql.REQUIRED_FIELDS_SQL),
+    (q.feed_delivery_gaps, sql.FEED_DELIVERY_GAPS_SQL),
 ]
 
 
