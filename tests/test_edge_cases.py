@@ -57,3 +57,20 @@ def test_file_choice_skips_lock_files_and_takes_lowest_name(spark):
     )
     chosen = listing.feed_file_match(files).collect()
     assert [(r["feed"], r["file_id"], r["candidates"]) for r in chosen] == [("sae_discrepancies", 2, 2)]
+
+
+def test_delivery_gaps_ignore_future_files(spark):
+    # File listing made up for the test.
+    files = spark.createDataFrame(
+        [
+            (1, "Study A", "p", "x_SAE.xlsx", 1, dt.datetime(2024, 6, 20, 9), ["Sheet1"], ["Patient ID"]),
+            (2, "Study A", "p", "y_SAE.xlsx", 1, dt.datetime(2024, 7, 20, 9), ["Sheet1"], ["Patient ID"]),
+            (3, "Study A", "p", "Compiled_EDRR.xlsx", 1, dt.datetime(2024, 8, 1, 9), ["Sheet1"], ["Subject"]),
+            (4, "Study A", "p", "CPID_EDC_Metrics.xlsx", 1, dt.datetime(2024, 5, 1, 9), ["Sheet1"], ["Subject"]),
+        ],
+        "file_id long, study_folder string, path string, file_name string, size_bytes long, modified_at timestamp, sheet_names array<string>, headers array<string>",
+    )
+    rows = {r["feed"]: r for r in listing.feed_delivery_gaps(files).collect()}
+    assert rows["sae_discrepancies"]["age_days"] == 10 and not rows["sae_discrepancies"]["overdue"]
+    assert rows["open_issues"]["last_delivery"] is None and rows["open_issues"]["overdue"]
+    assert rows["subject_metrics"]["age_days"] == 60 and rows["subject_metrics"]["overdue"]
