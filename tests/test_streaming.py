@@ -38,3 +38,18 @@ def test_freshness_stream_equals_batch(spark, odd, scratch_dir):
     assert _rows(got, cols) == _rows(fresh, cols)
     counts = {r["dataset"]: r["rows"] for r in batch.file_row_counts(spark, odd).collect()}
     assert {r["dataset"]: r["records"] for r in got.collect()} == counts
+
+
+def test_freshness_stream_resumes_with_new_files(spark, sf0001, scratch_dir):
+    records = spark.read.parquet(os.path.join(sf0001, "monitoring_records.parquet"))
+    landing = os.path.join(scratch_dir, "landing")
+    early, late = records.randomSplit([0.5, 0.5], seed=3)
+    early.repartition(2).write.parquet(landing)
+    source = ms.StreamSource(landing, max_files_per_trigger=1)
+    root = os.path.join(scratch_dir, "out")
+    ms.records_freshness_stream(spark, source, root)
+    late.repartition(2).write.mode("append").parquet(landing)
+    got = ms.records_freshness_stream(spark, source, root)
+    expected = ms.freshness_aggregate(records)
+    cols = list(ms.FRESHNESS_COLUMNS)
+    assert _rows(got, cols) == _rows(expected, cols)
