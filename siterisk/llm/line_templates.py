@@ -5,8 +5,8 @@ words, then the leading words, then the rest, with every word that holds a digit
 variable field. The path of a line is its template.
 
 Copies of a document share all their lines, but those are no boilerplate; near-duplicate removal
-deals with them. So a line is dropped only if its template occurs in at least `factor` times as many
-documents as the document's typical line does.
+deals with them. So a line is dropped only if its template occurs in at least `least_docs` documents
+and in `factor` times as many as the document's typical line does.
 """
 
 from __future__ import annotations
@@ -30,17 +30,17 @@ def template(line: Column) -> tuple[Column, Column]:
     return n, F.xxhash64(n, *leading, F.array_join(F.slice(words, DEPTH + 1, F.greatest(n, F.lit(1))), " "))
 
 
-def boilerplate(docs: DataFrame, least_words: int = 5, factor: float = 2.0) -> DataFrame:
+def boilerplate(docs: DataFrame, least_words: int = 5, least_docs: int = 4, factor: float = 2.0) -> DataFrame:
     """For each `row` (hash of a whole row of docs) with boilerplate: the positions `drop` of those lines."""
     n, path = template(F.col("line"))
     lines = docs.select("row", "n_lines", F.posexplode(F.split("text", LINE_ENDS)).alias("at", "line"))
     lines = stored(lines.select("row", "n_lines", "at", n.alias("n"), path.alias("template")).filter(F.col("n") >= least_words).drop("n"))
     # One row for each template and document, then one for each template: both shrink before their shuffle.
-    spread = lines.select("template", "row").distinct().groupBy("template").agg(F.count("*").alias("docs")).filter("docs > 1")
+    spread = lines.select("template", "row").distinct().groupBy("template").agg(F.count("*").alias("docs")).filter(F.col("docs") >= least_docs)
     shared = lines.join(spread, "template").groupBy("row").agg(
         F.first("n_lines").alias("n_lines"), F.sort_array(F.collect_set(F.struct("docs", "at")), False).alias("hits")
     )
-    # Lines without a hit occur in this document only, so the middle line of all is found from the top.
+    # Lines without a hit are rare and count as 1, so the middle line of all is found from the top.
     typical = F.coalesce(F.get("hits", F.floor(F.col("n_lines") / 2).cast("int"))["docs"], F.lit(1))
     drop = F.transform(F.filter("hits", lambda x: x["docs"] >= factor * F.col("typical")), lambda x: x["at"])
     return shared.withColumn("typical", typical).select("row", drop.alias("drop")).filter(F.size("drop") > 0)
