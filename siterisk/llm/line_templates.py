@@ -24,16 +24,17 @@ DEPTH = 3
 
 def template(line: Column) -> tuple[Column, Column]:
     """Number of words of a line, and the hash of its path through the tree."""
-    words = F.split(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), VARIABLE, "<*>"), r"\s+", " ")), " ")
-    n = F.size(words)
+    plain = F.btrim(F.lower(line), F.lit(" \t\r\n"))
+    plain = F.when(F.rlike(plain, F.lit("[0-9]")), F.regexp_replace(plain, VARIABLE, "<*>")).otherwise(plain)
+    words = F.split(plain, " ")
     leading = [F.get(words, F.lit(i)) for i in range(DEPTH)]
-    return n, F.xxhash64(n, *leading, F.array_join(F.slice(words, DEPTH + 1, F.greatest(n, F.lit(1))), " "))
+    return F.size(words), F.xxhash64(F.size(words), *leading, plain)
 
 
 def boilerplate(docs: DataFrame, least_words: int = 5, least_docs: int = 4, factor: float = 2.0) -> DataFrame:
-    """For each `row` (hash of a whole row of docs) with boilerplate: the positions `drop` of those lines."""
+    """For each `row` of docs (row, lines) with boilerplate: the positions `drop` of those lines."""
     n, path = template(F.col("line"))
-    lines = docs.select("row", "n_lines", F.posexplode(F.split("text", LINE_ENDS)).alias("at", "line"))
+    lines = docs.select("row", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("at", "line"))
     lines = stored(lines.select("row", "n_lines", "at", n.alias("n"), path.alias("template")).filter(F.col("n") >= least_words).drop("n"))
     # One row for each template and document, then one for each template: both shrink before their shuffle.
     spread = lines.select("template", "row").distinct().groupBy("template").agg(F.count("*").alias("docs")).filter(F.col("docs") >= least_docs)
@@ -53,12 +54,16 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", **options) -> DataFra
     is. Texts without boilerplate, null and empty ones are unchanged. A row repeated with the same key
     and text counts as one document.
     """
-    marked = docs.withColumn("_row", F.xxhash64(key, "text")).withColumn("n_lines", F.size(F.split(F.coalesce("text", F.lit("")), LINE_ENDS)))
-    found = boilerplate(marked.select(F.col("_row").alias("row"), "n_lines", "text"), **options)
-    kept = F.array_join(F.filter(F.split("text", LINE_ENDS), lambda x, i: ~F.array_contains("_drop", i)), "")
+    marked = docs.withColumn("_row", F.xxhash64(key, "text")).withColumn("_lines", F.split(F.coalesce("text", F.lit("")), LINE_ENDS))
+    found = boilerplate(marked.select(F.col("_row").alias("row"), F.col("_lines").alias("lines")), **options)
+    found = found.select(F.col("row").alias("_row"), F.col("drop").alias("_drop"))
+    kept = F.array_join(F.filter("_lines", lambda x, i: ~F.array_contains("_drop", i)), "")
     return (
-        marked.join(found.select(F.col("row").alias("_row"), F.col("drop").alias("_drop")), "_row", "left")
+        marked.drop("_lines")
+        .join(found, "_row", "left")
+        .withColumn("_lines", F.split(F.coalesce("text", F.lit("")), LINE_ENDS))
         .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(kept))
+        .withColumn("n_lines", F.size("_lines"))
         .withColumn("n_dropped", F.coalesce(F.size("_drop"), F.lit(0)))
         .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
     )
