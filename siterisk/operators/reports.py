@@ -50,18 +50,6 @@ def study_feed_coverage(raw: dict[str, DataFrame]) -> DataFrame:
     return counts.withColumn("feeds_present", present.cast("int"))
 
 
-def feed_quarantine(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows that validation rejects or blanks out, counted by feed table, study and reason."""
-    parts = []
-    for table, df in raw.items():
-        spec = FEEDS_BY_TABLE[table]
-        parts.append(df.select(F.lit(table).alias("feed"), "study_folder", quarantine_reason(df, spec).alias("reason")))
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows.where(F.col("reason").isNotNull()).groupBy("feed", "study_folder", "reason").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
 def quarantined_rows(raw: dict[str, DataFrame]) -> DataFrame:
     """The rejected raw rows themselves, with feed, study and reason, kept for review as JSON text."""
     parts = []

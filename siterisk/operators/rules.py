@@ -56,9 +56,9 @@ class NarrativeTemplate:
     country_missing: str = "unknown"
     probability_missing: str = "n/a"
     urgent_advice: str = (
-        "Urgent: clean the open data, reconcile SAE records and follow up with the site within 48 hours."
+        "Act now: correct the site's data, match its SAE records and call the site before 48 hours have passed."
     )
-    routine_advice: str = "Routine monitoring: keep clearing open queries and missing documents."
+    routine_advice: str = "No special step is due; the next planned monitoring visit can cover these points."
 
 
 def risk_score(cols: dict[str, Column] | None = None) -> Column:
@@ -133,26 +133,26 @@ def narrative(probability: Column | None = None, template: NarrativeTemplate = N
     """Three sentences joined by single spaces: who and how likely, the signals, the advice."""
     p = probability if probability is not None else F.lit(None).cast("double")
     first = F.concat(
-        F.lit("Site "),
+        F.lit("At site "),
         _or_default(F.col("site_id"), template.site_missing),
-        F.lit(" ("),
+        F.lit(", country "),
         _or_default(F.col("country"), template.country_missing),
-        F.lit(") has a modelled risk probability of "),
+        F.lit(", the model puts the chance of high risk at "),
         F.coalesce(F.format_number(p, 2), F.lit(template.probability_missing)),
         F.lit("."),
     )
     second = F.concat(
-        F.lit("Signals: "),
+        F.lit("Still to resolve are "),
         _whole("open_issues"),
-        F.lit(" open issues, "),
+        F.lit(" review issues and "),
         _whole("sae_events"),
-        F.lit(" SAE discrepancies, "),
+        F.lit(" serious-event discrepancies, with "),
         _whole("missing_pages"),
-        F.lit(" missing pages, "),
+        F.lit(" CRF pages and "),
         _whole("missing_labs"),
-        F.lit(" lab gaps, "),
+        F.lit(" lab entries outstanding and "),
         _whole("coding_backlog"),
-        F.lit(" coding backlog items."),
+        F.lit(" terms left to code."),
     )
     third = F.when(urgent(probability), F.lit(template.urgent_advice)).otherwise(F.lit(template.routine_advice))
     return F.concat_ws(" ", first, second, third)

@@ -3,7 +3,7 @@
 from siterisk.sources.listing import FEED_COLUMN_ALIASES, harmonize_lookup
 
 _FEED_KEYWORDS = """(VALUES ('subject_metrics', 'cpid_edc_metrics'), ('open_issues', 'compiled_edrr'),
-  ('sae_discrepancies', 'sae'), ('coding_report', 'codingreport'), ('missing_pages', 'missing_pages'),
+  ('sae', 'sae'), ('coding', 'codingreport'), ('missing_pages', 'missing_pages'),
   ('missing_labs', 'missing_lab'), ('inactivated_forms', 'inactivated'),
   ('visit_projection', 'visit projection')) AS k(feed, keyword)"""
 

@@ -24,17 +24,18 @@ def zip_ingest(spark: SparkSession, archives_root: str, raw_root: str) -> DataFr
     """Extract workbooks from the ZIP uploads, keep raw copies, and list what each archive held.
 
     The listing includes the first-sheet row count of each extracted workbook,
-    decoded from the raw copies.
+    decoded from the raw copies, and has a row with its status for each damaged
+    workbook or archive.
     """
     members = archives.extract_archives(spark, archives_root)
     archives.write_raw_zone(members, raw_root)
     raw = archives.read_raw_zone(spark, raw_root)
-    decoded = workbook.decode_workbook_bytes(raw.withColumn("path", F.col("member")))
-    rows = decoded.groupBy("study_folder", F.col("path").alias("member")).agg(
+    decoded = workbook.decode_workbook_bytes(raw.where("status = 'ok'").withColumn("path", F.to_json(F.struct("archive", "member"))))
+    rows = decoded.groupBy("path").agg(
         F.count_if(F.col("error").isNull()).alias("rows"), F.max("error").alias("decode_error")
     )
     listing = raw.select("archive", "member", "study_folder", "file_name", "size_bytes", "sha256", "status")
-    return listing.join(rows, ["study_folder", "member"], "left")
+    return listing.withColumn("path", F.to_json(F.struct("archive", "member"))).join(rows, "path", "left").drop("path")
 
 
 def workbook_feed_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from siterisk.plans.monitoring import records
 from siterisk.session import materialize, output_root, share, source_tag
 from siterisk.sinks import zones
 from siterisk.sources import listing
-from siterisk.sources.tables import read_table
+from siterisk.sources.tables import read_table, table_path
 from siterisk.streaming import monitoring_streams as ms
 
 RECORD_COLUMNS = [
@@ -32,7 +32,7 @@ RECORD_COLUMNS = [
 
 
 def _records_source(base_dir: str) -> ms.StreamSource:
-    return ms.StreamSource(base_dir, glob="monitoring_records.parquet")
+    return ms.StreamSource(table_path(base_dir, "monitoring_records"))
 
 
 def records_freshness_stream(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
@@ -54,7 +54,7 @@ def curated_zone_export(spark: SparkSession, base_dir: str, as_of=None) -> DataF
     root = f"{output_root(spark)}/zones/{source_tag(base_dir)}"
     recs = records(spark, base_dir).select(*RECORD_COLUMNS)
     zones.publish_curated(recs, qa.quality_score(recs, as_of), root)
-    return zones.read_curated(spark, root, RECORD_COLUMNS)
+    return zones.read_curated(spark, root, recs.schema)
 
 
 def default_run_id(as_of=None) -> str:

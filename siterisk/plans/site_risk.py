@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siterisk.operators import feeds as fd
 from siterisk.operators import reports, rules, sites
-from siterisk.session import output_root
+from siterisk.session import output_root, source_tag
 from siterisk.sources.tables import read_feed_tables, read_table
 
 
@@ -180,19 +180,20 @@ def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw feed rows rejected or blanked by validation, by feed, study and reason.
 
     The rejected rows themselves are kept for review under
-    `<output root>/quarantine/rows`, partitioned by feed; a rerun replaces the
-    feeds it writes.
+    `<output root>/quarantine/<input>`, partitioned by feed. Each input folder
+    has its own, which a rerun replaces whole; the counts are those of the rows
+    written.
     """
-    raw = read_feed_tables(spark, base_dir)
-    (
-        reports.quarantined_rows(raw)
-        .hint("rebalance", "feed")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed")
-        .parquet(f"{output_root(spark)}/quarantine/rows")
-    )
-    return reports.feed_quarantine(raw)
+    rejected = reports.quarantined_rows(read_feed_tables(spark, base_dir))
+    folder = quarantine_folder(spark, base_dir)
+    rejected.hint("rebalance", "feed").write.mode("overwrite").partitionBy("feed").parquet(folder)
+    kept = spark.read.schema(rejected.schema).parquet(folder)
+    return kept.groupBy("feed", "study_folder", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quarantine_folder(spark: SparkSession, base_dir: str) -> str:
+    """Where `feed_quarantine` keeps the rejected rows of one input folder."""
+    return f"{output_root(spark)}/quarantine/{source_tag(base_dir)}"
 
 
 def unmapped_subject_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -180,15 +180,15 @@ SELECT {_KEY}, len(alerts)::INTEGER AS alert_count, (CASE WHEN len(alerts) > 0 T
 FROM alerted"""
 SITE_NARRATIVE_SQL = f"""WITH {MEASURE_CTES}
 SELECT {_KEY}, sae_events > 0 AS urgent,
-  'Site ' || CASE WHEN site_id IS NULL OR site_id = '' THEN 'N/A' ELSE site_id END
-  || ' (' || CASE WHEN country IS NULL OR country = '' THEN 'unknown' ELSE country END
-  || ') has a modelled risk probability of n/a. Signals: '
-  || trunc(open_issues)::BIGINT || ' open issues, ' || trunc(sae_events)::BIGINT || ' SAE discrepancies, '
-  || trunc(missing_pages)::BIGINT || ' missing pages, ' || trunc(missing_labs)::BIGINT || ' lab gaps, '
-  || trunc(coding_backlog)::BIGINT || ' coding backlog items. '
+  'At site ' || CASE WHEN site_id IS NULL OR site_id = '' THEN 'N/A' ELSE site_id END
+  || ', country ' || CASE WHEN country IS NULL OR country = '' THEN 'unknown' ELSE country END
+  || ', the model puts the chance of high risk at n/a. Still to resolve are '
+  || trunc(open_issues)::BIGINT || ' review issues and ' || trunc(sae_events)::BIGINT || ' serious-event discrepancies, with '
+  || trunc(missing_pages)::BIGINT || ' CRF pages and ' || trunc(missing_labs)::BIGINT || ' lab entries outstanding and '
+  || trunc(coding_backlog)::BIGINT || ' terms left to code. '
   || CASE WHEN sae_events > 0
-          THEN 'Urgent: clean the open data, reconcile SAE records and follow up with the site within 48 hours.'
-          ELSE 'Routine monitoring: keep clearing open queries and missing documents.' END AS ai_insight
+          THEN 'Act now: correct the site''s data, match its SAE records and call the site before 48 hours have passed.'
+          ELSE 'No special step is due; the next planned monitoring visit can cover these points.' END AS ai_insight
 FROM scored"""
 TOP_RISK_SITES_BY_RULES_SQL = f"""WITH {MEASURE_CTES}
 SELECT * FROM (

@@ -1,14 +1,15 @@
 """Curated-zone publishing and the alert log.
 
-Both use dynamic partition overwrite: a write replaces exactly the partitions
-it holds rows for (datasets, or one run id) and leaves the others alone, so a
-rerun after a failure replaces its own output instead of doubling it.
+The curated zone uses dynamic partition overwrite: a write replaces exactly the
+datasets it holds rows for. A run's alerts have a folder of their own, which a
+rerun replaces whole, also when it raises no alert.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siterisk.sinks.artifacts import CSV_OPTIONS
@@ -48,13 +49,14 @@ def publish_curated(records: DataFrame, quality: DataFrame, root: str) -> None:
     _dynamic(quality, "dataset").parquet(f"{root}/{QUALITY_REPORT}")
 
 
-def read_curated(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{root}/{CURATED}").select(*columns)
+def read_curated(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The curated records. The declared schema keeps dataset names such as `007` as text."""
+    return spark.read.schema(schema).parquet(f"{root}/{CURATED}").select(*schema.names)
 
 
 def append_alert_log(alerts: DataFrame, run_id: str, root: str) -> None:
     """Write one run's alerts as JSON lines under `run_id=<id>`, replacing only that run."""
-    _dynamic(alerts.withColumn("run_id", F.lit(run_id)), "run_id").json(f"{root}/{ALERT_LOG}")
+    alerts.write.mode("overwrite").json(f"{root}/{ALERT_LOG}/run_id={quote(run_id, safe=' ')}")
 
 
 def read_alert_log(spark: SparkSession, root: str) -> DataFrame:

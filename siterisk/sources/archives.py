@@ -11,6 +11,7 @@ import hashlib
 import io
 import posixpath
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,33 +22,31 @@ MEMBER_SCHEMA = (
     "archive string, member string, study_folder string, file_name string, size_bytes long, "
     "sha256 string, status string, content binary"
 )
-# Members larger than this are listed with status `too_large` and not extracted.
-MAX_MEMBER_BYTES = 1 << 30
+#: What `zipfile` raises for damaged, cut-off, encrypted or unsupported data.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError, ValueError, OSError)
 
 
 def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["archive", "member", "study_folder", "file_name", "size_bytes", "sha256", "status", "content"]
+    frame = lambda *row: pd.DataFrame([row], columns=cols)
     for archives in batches:
         for path, content in zip(archives["path"], archives["content"]):
-            out = []
             try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
-                    for info in z.infolist():
-                        if info.is_dir():
-                            continue
-                        name = posixpath.basename(info.filename)
-                        if not name.lower().endswith(".xlsx") or name.startswith("~$"):
-                            continue
-                        parent = posixpath.basename(posixpath.dirname(info.filename))
-                        if info.file_size > MAX_MEMBER_BYTES:
-                            out.append((path, info.filename, parent, name, info.file_size, None, "too_large", None))
-                            continue
-                        data = z.read(info)
-                        out.append((path, info.filename, parent, name, len(data), hashlib.sha256(data).hexdigest(), "ok", data))
-            except zipfile.BadZipFile as exc:
-                out.append((path, None, None, None, None, None, f"corrupt: {exc}", None))
-            if out:
-                yield pd.DataFrame(out, columns=cols)
+                z = zipfile.ZipFile(io.BytesIO(bytes(content)))
+            except DAMAGED as exc:
+                yield frame(path, None, None, None, None, None, f"corrupt: {exc}", None)
+                continue
+            for info in z.infolist():
+                name = posixpath.basename(info.filename)
+                if info.is_dir() or not name.lower().endswith(".xlsx") or name.startswith("~$"):
+                    continue
+                parent = posixpath.basename(posixpath.dirname(info.filename))
+                try:
+                    data = z.read(info)
+                except DAMAGED as exc:
+                    yield frame(path, info.filename, parent, name, info.file_size, None, f"corrupt: {exc}", None)
+                    continue
+                yield frame(path, info.filename, parent, name, len(data), hashlib.sha256(data).hexdigest(), "ok", data)
 
 
 def extract_archives(spark: SparkSession, archives_root: str) -> DataFrame:
@@ -57,10 +56,10 @@ def extract_archives(spark: SparkSession, archives_root: str) -> DataFrame:
 
 
 def write_raw_zone(members: DataFrame, raw_root: str) -> None:
-    """Keep raw workbook copies, replacing only the studies present in this upload."""
-    ok = members.where(F.col("status") == "ok").hint("rebalance", "study_folder")
+    """Keep raw workbook copies and the list of damaged ones, replacing only the studies present in this upload."""
     (
-        ok.write.mode("overwrite")
+        members.hint("rebalance", "study_folder")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("study_folder")
         .parquet(raw_root)
@@ -68,4 +67,5 @@ def write_raw_zone(members: DataFrame, raw_root: str) -> None:
 
 
 def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
-    return spark.read.parquet(raw_root)
+    """Raw copies with their declared types, so that a study folder named by a number stays text."""
+    return spark.read.schema(MEMBER_SCHEMA).parquet(raw_root)

@@ -88,7 +88,7 @@ def _candidate_feeds(name: Column) -> Column:
     """Array of feed names whose keyword the (lower-cased) workbook name contains."""
     lower = F.lower(name)
     is_workbook = lower.endswith(WORKBOOK_SUFFIX) & ~lower.startswith(LOCK_PREFIX)
-    hits = [F.when(is_workbook & lower.contains(spec.keyword), F.lit(spec.table)) for spec in FEEDS]
+    hits = [F.when(is_workbook & lower.contains(spec.keyword), F.lit(spec.short)) for spec in FEEDS]
     return F.array_compact(F.array(*hits))
 
 

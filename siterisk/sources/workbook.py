@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siterisk.operators.feeds import FEEDS, FeedSpec, conform_feed
+from siterisk.sources.archives import DAMAGED
 from siterisk.sources.listing import normalize_name
 
 DECODED_SCHEMA = "study_folder string, path string, file_name string, sheet string, row_number long, cells map<string,string>, error string"
@@ -124,6 +125,8 @@ def _number_text(v: str) -> str:
 def iter_sheet_rows(content: bytes) -> tuple[str, Iterator[dict[int, str | None]]]:
     """First sheet's name and its rows as {column index: cell text}; blank cells are absent."""
     z = zipfile.ZipFile(io.BytesIO(content))
+    if damaged := z.testzip():  # before any row is given out
+        raise zipfile.BadZipFile(f"wrong checksum of {damaged}")
     name, part = _first_sheet(z)
     strings = _shared_strings(z)
     dates = _date_styles(z)
@@ -201,7 +204,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if len(out) >= ROWS_PER_BATCH:
                         yield pd.DataFrame(out, columns=cols)
                         out = []
-            except (zipfile.BadZipFile, KeyError, ValueError, IndexError, SyntaxError) as exc:
+            except (*DAMAGED, KeyError, IndexError, SyntaxError, OverflowError) as exc:
                 out.append((study, path, name, None, 0, None, f"{type(exc).__name__}: {exc}"))
             if out:
                 yield pd.DataFrame(out, columns=cols)

@@ -2,8 +2,7 @@
 
 No watermark is set on purpose: a record that arrives months late still
 counts, so the streamed result always equals the batch answer. State holds one
-entry per dataset (freshness) or per dataset and visit day (daily counts), so
-it grows with the calendar, not with the number of records.
+entry per dataset and visit day, so it grows with the calendar, not with the number of records.
 """
 
 from __future__ import annotations
@@ -35,7 +34,8 @@ class StreamSource:
 
 def read_records_stream(spark: SparkSession, source: StreamSource) -> DataFrame:
     batch = spark.read
-    stream = spark.readStream
+    # By default, files a week older than the newest one would be ignored.
+    stream = spark.readStream.option("maxFileAge", "36500d")
     if source.glob:
         batch = batch.option("pathGlobFilter", source.glob)
         stream = stream.option("pathGlobFilter", source.glob)
@@ -45,11 +45,11 @@ def read_records_stream(spark: SparkSession, source: StreamSource) -> DataFrame:
     return stream.schema(schema).parquet(source.folder)
 
 
-def freshness_aggregate(records: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Per dataset: rows, latest arrival, latest visit not after `as_of`, its age and staleness."""
+def freshness_from_days(days: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Per dataset: rows, latest arrival, latest visit not after `as_of`, its age and staleness, from `arrivals_by_day`."""
     day = _as_of(as_of)
-    agg = records.groupBy("dataset").agg(
-        F.count(F.lit(1)).alias("records"),
+    agg = days.groupBy("dataset").agg(
+        F.sum("records").alias("records"),
         F.max("received_at").alias("last_received_at"),
         F.max(F.when(F.col("visit_date") <= day, F.col("visit_date"))).alias("last_visit_date"),
     )
@@ -64,6 +64,13 @@ def freshness_aggregate(records: DataFrame, as_of=None, t: Thresholds = DEFAULTS
     )
 
 
+def arrivals_by_day(records: DataFrame) -> DataFrame:
+    """Rows and latest arrival per dataset and visit day, null days included: all that freshness needs on any date."""
+    return records.groupBy("dataset", "visit_date").agg(
+        F.count(F.lit(1)).alias("records"), F.max("received_at").alias("received_at")
+    )
+
+
 def daily_count_aggregate(records: DataFrame) -> DataFrame:
     """Rows per dataset and non-null visit day; a late row adds to its own day."""
     return (
@@ -90,10 +97,11 @@ def stream_folder(root: str, name: str, source: StreamSource) -> str:
 
 
 def records_freshness_stream(spark: SparkSession, source: StreamSource, root: str, as_of=None) -> DataFrame:
-    """Run (or resume) the freshness stream and return its current result table."""
-    folder = stream_folder(root, "freshness", source)
-    run_upsert_stream(freshness_aggregate(read_records_stream(spark, source), as_of), f"{folder}/table", f"{folder}/checkpoint")
-    return read_latest(spark, f"{folder}/table", ["dataset"], FRESHNESS_COLUMNS)
+    """Run (or resume) the freshness stream and return its result as of any date, which the stored state doesn't depend on."""
+    folder = stream_folder(root, "arrivals", source)
+    run_upsert_stream(arrivals_by_day(read_records_stream(spark, source)), f"{folder}/table", f"{folder}/checkpoint")
+    days = read_latest(spark, f"{folder}/table", ["dataset", "visit_date"], ("dataset", "visit_date", "records", "received_at"))
+    return freshness_from_days(days, as_of)
 
 
 def dataset_daily_counts_stream(spark: SparkSession, source: StreamSource, root: str) -> DataFrame:

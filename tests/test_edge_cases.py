@@ -36,7 +36,7 @@ def test_probability_exactly_point_six_is_urgent_without_model_alert(spark):
     row = _sites(spark, 0.6).select(rules.alerts(F.col("p")).alias("a"), rules.narrative(F.col("p")).alias("n")).first()
     assert "Model: probability > 0.6" not in row["a"]
     assert row["n"].endswith(rules.NarrativeTemplate().urgent_advice)
-    assert "(unknown)" in row["n"] and "0.60" in row["n"]
+    assert "unknown" in row["n"] and "0.60" in row["n"]
 
 
 def test_probability_rounds_like_two_decimal_formatting(spark):
@@ -56,7 +56,7 @@ def test_file_choice_skips_lock_files_and_takes_lowest_name(spark):
         "file_id long, study_folder string, path string, file_name string, size_bytes long, modified_at timestamp, sheet_names array<string>, headers array<string>",
     )
     chosen = listing.feed_file_match(files).collect()
-    assert [(r["feed"], r["file_id"], r["candidates"]) for r in chosen] == [("sae_discrepancies", 2, 2)]
+    assert [(r["feed"], r["file_id"], r["candidates"]) for r in chosen] == [("sae", 2, 2)]
 
 
 def test_delivery_gaps_ignore_future_files(spark):
@@ -71,6 +71,6 @@ def test_delivery_gaps_ignore_future_files(spark):
         "file_id long, study_folder string, path string, file_name string, size_bytes long, modified_at timestamp, sheet_names array<string>, headers array<string>",
     )
     rows = {r["feed"]: r for r in listing.feed_delivery_gaps(files).collect()}
-    assert rows["sae_discrepancies"]["age_days"] == 10 and not rows["sae_discrepancies"]["overdue"]
+    assert rows["sae"]["age_days"] == 10 and not rows["sae"]["overdue"]
     assert rows["open_issues"]["last_delivery"] is None and rows["open_issues"]["overdue"]
     assert rows["subject_metrics"]["age_days"] == 60 and rows["subject_metrics"]["overdue"]

@@ -117,7 +117,7 @@ def test_quarantine_keeps_rejected_rows(spark, golden):
 
     counts = {(r["feed"], r["reason"]): r["rows"] for r in q.feed_quarantine(spark, golden).collect()}
     assert counts == {("subject_metrics", "missing_site"): 1, ("open_issues", "missing_subject"): 1, ("open_issues", "bad_number"): 1, ("missing_pages", "bad_number"): 1}
-    kept = spark.read.parquet(f"{output_root(spark)}/quarantine/rows").where("study_folder = 'Study 1'")
+    kept = spark.read.parquet(q.quarantine_folder(spark, golden)).where("study_folder = 'Study 1'")
     assert kept.count() == 4
 
 

@@ -50,6 +50,6 @@ def test_freshness_stream_resumes_with_new_files(spark, sf0001, scratch_dir):
     ms.records_freshness_stream(spark, source, root)
     late.repartition(2).write.mode("append").parquet(landing)
     got = ms.records_freshness_stream(spark, source, root)
-    expected = ms.freshness_aggregate(records)
+    expected = ms.freshness_from_days(ms.arrivals_by_day(records))
     cols = list(ms.FRESHNESS_COLUMNS)
     assert _rows(got, cols) == _rows(expected, cols)
