@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siterisk.llm.storage import stored
 from siterisk.operators.broadcast import broadcast_if_small
 
 WINDOW = 8
@@ -56,7 +57,8 @@ def questions(benchmark: DataFrame, key: str) -> DataFrame:
     rows = rows.filter(F.size("template") >= WINDOW).groupBy("template").agg(F.min_by("words", "item").alias("words"), F.min("item").alias("item"))
     places = F.filter(F.transform("template", lambda w, i: F.struct(i.alias("at"), w.alias("kind"))), lambda x: x["kind"].startswith("<"))
     slots = F.transform(places, lambda x: F.struct(x["at"].alias("at"), F.lower(F.get("words", x["at"])).alias("value")))
-    return rows.select("item", slots.alias("slots"), windows("template").alias("hashes"))
+    # Stored, because Spark would move later filters on the hashes below this step and build the template anew for each window.
+    return stored(rows.select("item", slots.alias("slots"), windows("template").alias("hashes")))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, key: str = "doc_id", item: str = "item_id") -> DataFrame:
