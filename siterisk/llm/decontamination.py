@@ -31,23 +31,21 @@ def plain_words(text: Column) -> Column:
 
 def template_words(text: Column) -> Column:
     """The words of `plain_words`, in lower case or as a placeholder: <number>, <unit> after a number, <name>."""
-    words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}%°]+", " "))
-    # A capital within a sentence marks a name. Sentence ends are gone by now, so their first words are
-    # marked beforehand: they keep a plain lower-case form.
-    sentence_start = F.regexp_replace(text, r"(^|[.!?:;\n\"*$#&|%]\s*)(\p{Lu})(?=\p{Ll}*)", "$1\u0001$2")
-    words = F.trim(F.regexp_replace(sentence_start, r"[^\p{L}\p{N}%°\u0001]+", " "))
-    words = F.regexp_replace(words, r"(?<=^| )\p{Lu}\p{Ll}+(?= |$)", "<name>")
-    words = F.lower(F.replace(words, F.lit("\u0001"), F.lit("")))
-    words = F.regexp_replace(words, r"(?<=^| )\p{N}+(?= |$)", "<number>")
-    words = F.regexp_replace(words, f"(?<=<number> )({UNITS})(?= |$)", "<unit>")
+    # A capital within a sentence marks a name. The first letter of a sentence is marked, while its end is
+    # still there to see, and so keeps a plain lower-case form.
+    words = F.regexp_replace(F.concat(F.lit("\n"), text), r"([.!?:;\n\"*$#&|%]\s*)(\p{Lu})", "$1\u0001$2")
+    # A blank before and after every word lets each pattern begin with one, which is quick to search for.
+    words = F.concat(F.regexp_replace(words, r"[^\p{L}\p{N}%°\u0001]+", " "), F.lit(" "))
+    words = F.regexp_replace(words, r" \p{Lu}\p{Ll}+(?= )", " <name>")
+    words = F.lower(F.translate(words, "\u0001", ""))
+    words = F.regexp_replace(words, r" \p{N}+(?= )", " <number>")
+    words = F.trim(F.regexp_replace(words, f" <number> ({UNITS})(?= )", " <number> <unit>"))
     return F.when(words == "", F.array().cast("array<string>")).otherwise(F.split(words, " "))
 
 
 def windows(words: str) -> Column:
     """Hashes of all windows of WINDOW template words, none for a shorter text."""
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
-    )
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
     return F.when(F.size(words) >= WINDOW, hashes)
 
 
