@@ -24,9 +24,8 @@ UNITS = (
 
 
 def plain_words(text: Column) -> Column:
-    """Words of a text, separated by single blanks, without signs around them; none for a text without any."""
-    words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}%°]+", " "))
-    return F.when(words == "", F.array().cast("array<string>")).otherwise(F.split(words, " "))
+    """Words of a text without the signs around them; none for a text without any."""
+    return F.array_remove(F.split(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}%°]+", " ")), " "), "")
 
 
 def template_words(text: Column) -> Column:
@@ -40,7 +39,7 @@ def template_words(text: Column) -> Column:
     words = F.lower(F.translate(words, "\u0001", ""))
     words = F.regexp_replace(words, r" \p{N}+(?= )", " <number>")
     words = F.trim(F.regexp_replace(words, f" <number> ({UNITS})(?= )", " <number> <unit>"))
-    return F.when(words == "", F.array().cast("array<string>")).otherwise(F.split(words, " "))
+    return F.array_remove(F.split(words, " "), "")
 
 
 def windows(words: str) -> Column:
