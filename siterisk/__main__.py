@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from siterisk.plans import intake, monitoring_jobs, site_model
-from siterisk.session import OUTPUT_DIR_CONF
+from siterisk.session import OUTPUT_DIR_CONF, output_root
+from siterisk.sources import archives, workbook
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -31,6 +32,10 @@ def _parser() -> argparse.ArgumentParser:
     zp = sub.add_parser("zip-ingest", help="extract uploaded ZIP archives into the raw zone")
     zp.add_argument("--archives", required=True)
     zp.add_argument("--raw", required=True)
+    wm = sub.add_parser("workbook-monitoring", help="the monitoring job on a folder of workbooks with monitoring data")
+    wm.add_argument("--root", required=True)
+    wm.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
+    wm.add_argument("--out", help="output root (default: the session's output folder)")
     return parser
 
 
@@ -46,9 +51,11 @@ def main(argv: list[str] | None = None) -> None:
         results = monitoring_jobs.run_monitoring(spark, args.tables, args.as_of, args.run_id)
         results.summary.show(50, truncate=False)
     elif args.job == "workbooks":
-        intake.workbook_feed_ingest(spark, args.root).show(50, truncate=False)
+        intake.features_from_workbooks(workbook.workbook_files(spark, args.root)).show(50, truncate=False)
     elif args.job == "zip-ingest":
-        intake.zip_ingest(spark, args.archives, args.raw).show(50, truncate=False)
+        intake.ingest_archives(archives.archive_files(spark, args.archives), args.raw).show(50, truncate=False)
+    elif args.job == "workbook-monitoring":
+        monitoring_jobs.folder_monitoring_run(spark, args.root, output_root(spark), args.as_of).show(50, truncate=False)
 
 
 if __name__ == "__main__":

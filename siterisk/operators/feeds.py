@@ -212,10 +212,10 @@ def field_value(df: DataFrame, field: Field) -> Column:
     return value.cast(field.spark_type)
 
 
-def conform_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed, cleaned feed rows; rows missing a required key are dropped, repeats stay."""
+def conform_feed(df: DataFrame, spec: FeedSpec, keep_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, cleaned feed rows; rows missing a required key are dropped, repeats stay. `keep_columns` stay as they are."""
     study = blank_to_null("study_folder") if spec.blank_study_is_null else F.col("study_folder")
-    out = df.select(study.alias("study_folder"), *[field_value(df, f).alias(f.name) for f in spec.fields])
+    out = df.select(study.alias("study_folder"), *keep_columns, *[field_value(df, f).alias(f.name) for f in spec.fields])
     keep = None
     for name in spec.required:
         cond = F.col(name).isNotNull()

@@ -151,6 +151,33 @@ def protocol_deviations(records: DataFrame, as_of=None) -> DataFrame:
     return protocol_deviations_from(dataset_profile(records, as_of))
 
 
+def default_checks(as_of=None) -> dict[str, Column]:
+    """The protocol checks that `protocol_deviations` makes, each by itself."""
+    return {
+        "missing_subject": F.col("subject_id").isNull(),
+        "missing_site": F.col("site_id").isNull(),
+        "missing_visit_date": F.col("visit_date").isNull(),
+        "future_visit": F.col("visit_date") > _as_of(as_of),
+    }
+
+
+def protocol_check_report(records: DataFrame, checks: dict[str, Column] | None = None, as_of=None) -> DataFrame:
+    """Per dataset and check: records, those that break it, and their share.
+
+    `checks` names conditions on one record that are true when it breaks the protocol. One pass counts them
+    all; a condition that a null leaves open is no failure.
+    """
+    checks = default_checks(as_of) if checks is None else checks
+    counts = [F.struct(F.lit(n).alias("check_name"), F.count_if(c).alias("failing_rows")) for n, c in checks.items()]
+    if not counts:
+        counts = F.array().cast("array<struct<check_name:string,failing_rows:bigint>>")
+    else:
+        counts = F.array(*counts)
+    found = records.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows"), counts.alias("_counts"))
+    found = found.select("dataset", "rows", F.inline("_counts"))
+    return found.select("dataset", "check_name", "rows", "failing_rows", (F.col("failing_rows") / F.col("rows")).alias("failing_rate"))
+
+
 def quality_from(prof: DataFrame, dup: DataFrame, outliers: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Quality score from a profile, duplicate rates and outlier rates (undefined rates count 0)."""
     missing = sum(F.col(f"missing_{c}") for c in MONITORED_COLUMNS)

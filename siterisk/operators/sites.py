@@ -99,11 +99,10 @@ def _is(table: str) -> Column:
     return F.col("feed") == F.lit(table)
 
 
-def _per_subject(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Partial sums and counts per (study, subject, discrepancy id)."""
-    long = _long_feed_rows(feeds)
+def subject_measures(long: DataFrame, *by: str) -> DataFrame:
+    """Partial sums and counts per (study, subject, discrepancy id) and the columns `by`, from rows of all feeds in one shape."""
     v = F.col("value")
-    return long.groupBy("study_folder", "subject_id", "discrepancy_id").agg(
+    return long.groupBy("study_folder", *by, "subject_id", "discrepancy_id").agg(
         F.count_if(_is(OPEN_ISSUES.table)).alias("n_open"),
         F.sum(F.when(_is(OPEN_ISSUES.table), v)).alias("s_open"),
         F.count_if(_is(SAE.table)).alias("n_sae"),
@@ -120,15 +119,9 @@ def _per_subject(feeds: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def site_measures(feeds: dict[str, DataFrame], smap: DataFrame) -> DataFrame:
-    """Per (study, site key): row counts per feed and the raw measures.
-
-    Unmapped subjects fall into their study's all-null site key. Studies with
-    no subject-map rows are dropped after aggregation, where the table is small.
-    """
-    per_subject = _per_subject(feeds)
-    joined = per_subject.join(smap, ["study_folder", "subject_id"], "left")
-    agg = joined.groupBy(*STUDY_SITE_KEY).agg(
+def site_totals(subjects: DataFrame, *by: str) -> DataFrame:
+    """Row counts per feed and raw measures per site and the columns `by`, from subjects' measures joined to their sites."""
+    return subjects.groupBy(*STUDY_SITE_KEY, *by).agg(
         F.sum("n_open").alias("n_open"),
         F.sum("s_open").alias("open_issues"),
         F.sum("n_sae").alias("n_sae"),
@@ -142,6 +135,16 @@ def site_measures(feeds: dict[str, DataFrame], smap: DataFrame) -> DataFrame:
         F.sum("n_visits").alias("n_visits"),
         F.try_divide(F.sum("s_out"), F.sum("c_out")).alias("avg_days_outstanding"),
     )
+
+
+def site_measures(feeds: dict[str, DataFrame], smap: DataFrame) -> DataFrame:
+    """Per (study, site key): row counts per feed and the raw measures.
+
+    Unmapped subjects fall into their study's all-null site key. Studies with
+    no subject-map rows are dropped after aggregation, where the table is small.
+    """
+    joined = subject_measures(_long_feed_rows(feeds)).join(smap, ["study_folder", "subject_id"], "left")
+    agg = site_totals(joined)
     # An inner join with the (small, distinct) study list rather than a semi
     # join: Catalyst would push a semi join below the aggregate and the union,
     # repeating the study scan once per feed. Both sides are small here (one
@@ -162,10 +165,10 @@ _PRESENCE = {
 }
 
 
-def feature_outer_merge(measures: DataFrame) -> DataFrame:
-    """One row per study site found in any feed; a feature is null where the site has no rows in its feed."""
+def feature_outer_merge(measures: DataFrame, *by: str) -> DataFrame:
+    """One row per study site (and the columns `by`) found in any feed; a feature is null where the site has no rows in its feed."""
     cols = [F.when(F.col(_PRESENCE[f]) > 0, F.col(f)).cast("double").alias(f) for f in FEATURES]
-    return measures.select(*STUDY_SITE_KEY, *cols)
+    return measures.select(*STUDY_SITE_KEY, *by, *cols)
 
 
 def zero_fill(features: DataFrame) -> DataFrame:

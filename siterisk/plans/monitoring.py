@@ -41,6 +41,11 @@ def protocol_deviations(spark: SparkSession, base_dir: str, as_of=None) -> DataF
     return qa.protocol_deviations(records(spark, base_dir), as_of)
 
 
+def protocol_check_report(spark: SparkSession, base_dir: str, checks=None, as_of=None) -> DataFrame:
+    """Failures of each protocol check per dataset; `checks` maps names to conditions that break the protocol."""
+    return qa.protocol_check_report(records(spark, base_dir), checks, as_of)
+
+
 def quality_score(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """One data-quality score per dataset from its four rates."""
     return qa.quality_score(records(spark, base_dir), as_of)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siterisk.operators import quality as qa
+from siterisk.plans import intake
 from siterisk.plans.monitoring import records
 from siterisk.session import materialize, output_root, share, source_tag
 from siterisk.sinks import zones
-from siterisk.sources import listing
+from siterisk.sources import archives, listing
 from siterisk.sources.tables import read_table, table_path
 from siterisk.streaming import monitoring_streams as ms
 
@@ -88,10 +89,8 @@ class MonitoringResults:
     summary: DataFrame
 
 
-def monitoring_results(spark: SparkSession, base_dir: str, as_of=None, n: int = 10) -> MonitoringResults:
-    """Intake checks on the workbook listing, then quality, operations, anomalies, risk, explanations and alerts."""
-    files = read_table(spark, base_dir, "study_files")
-    recs = records(spark, base_dir)
+def monitoring_results(files: DataFrame, missing_required: DataFrame, recs: DataFrame, as_of=None, n: int = 10) -> MonitoringResults:
+    """Quality, operations, anomalies, risk, explanations and alerts of the records, beside the intake checks given."""
     # The records are scanned a fixed number of times: one profile pass, one
     # duplicate pass, two outlier passes (statistics, then the check) and one
     # daily-count pass. Everything else derives from these per-dataset tables,
@@ -131,8 +130,8 @@ def monitoring_results(spark: SparkSession, base_dir: str, as_of=None, n: int =
         )
     )
     return MonitoringResults(
-        intake=listing.file_manifest(files),
-        missing_required=listing.required_fields(files),
+        intake=files,
+        missing_required=missing_required,
         quality=quality,
         freshness=fresh,
         site_kpis=qa.site_kpis(recs, as_of),
@@ -146,21 +145,70 @@ def monitoring_results(spark: SparkSession, base_dir: str, as_of=None, n: int =
     )
 
 
-def run_monitoring(spark: SparkSession, base_dir: str, as_of=None, run_id: str | None = None) -> MonitoringResults:
-    """The monitoring job end to end: results are computed, reports written and alerts logged for this run."""
-    root = output_root(spark)
-    results = monitoring_results(spark, base_dir, as_of)
-    run = run_id or default_run_id(as_of)
-    reports = f"{root}/reports/runs/run_id={run}"
+def write_reports(results: MonitoringResults, run: str, root: str) -> None:
+    """Write the run's reports below `root` and its alerts to the alert log, replacing those of the same run."""
+    reports = reports_folder(root, run)
     results.summary.write.mode("overwrite").parquet(f"{reports}/dataset_summary")
     results.intake.write.mode("overwrite").parquet(f"{reports}/file_manifest")
     results.missing_required.write.mode("overwrite").parquet(f"{reports}/missing_required_fields")
     results.explanations.write.mode("overwrite").parquet(f"{reports}/risk_explanations")
+    results.site_kpis.write.mode("overwrite").parquet(f"{reports}/site_kpis")
     zones.append_alert_log(results.alerts, run, root)
+
+
+def reports_folder(root: str, run: str) -> str:
+    return f"{root}/reports/runs/run_id={run}"
+
+
+def run_monitoring(spark: SparkSession, base_dir: str, as_of=None, run_id: str | None = None) -> MonitoringResults:
+    """The monitoring job end to end: results are computed, reports written and alerts logged for this run."""
+    files = read_table(spark, base_dir, "study_files")
+    results = monitoring_results(listing.file_manifest(files), listing.required_fields(files), records(spark, base_dir), as_of)
+    write_reports(results, run_id or default_run_id(as_of), output_root(spark))
     return results
 
 
 def monitoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the monitoring job and return its per-dataset summary as written."""
-    results = run_monitoring(spark, base_dir)
-    return spark.read.parquet(f"{output_root(spark)}/reports/runs/run_id={default_run_id()}/dataset_summary")
+    run_monitoring(spark, base_dir)
+    return spark.read.parquet(f"{reports_folder(output_root(spark), default_run_id())}/dataset_summary")
+
+
+def monitor_members(members: DataFrame, root: str, as_of=None, run_id: str | None = None) -> MonitoringResults:
+    """The monitoring job on workbooks of monitoring data: `extract_members` or `folder_members` gives its input.
+
+    Below `root` it leaves the damaged files with their reasons, the curated records with their quality, the
+    reports and the alert log. Damaged files never stop it.
+    """
+    decoded = materialize(intake.decoded_members(members))
+    rejects = materialize(intake.damaged_files(members, decoded))
+    rejects.write.mode("overwrite").parquet(f"{root}/rejects")
+    recs = materialize(intake.monitoring_records(decoded))
+    lacking = listing.required_fields(decoded.where("row_number = 0"), ("archive", "member"))
+    results = monitoring_results(members.select("archive", "member", "size_bytes", "sha256", "status"), lacking, recs, as_of)
+    zones.publish_curated(recs, results.quality, root)
+    write_reports(results, run_id or default_run_id(as_of), root)
+    return results
+
+
+def summary_with_alerts(results: MonitoringResults) -> DataFrame:
+    """One row per dataset: volume, quality, age, anomaly, risk, the reasons for it and the alerts raised."""
+    raised = results.alerts.groupBy("dataset").agg(F.array_sort(F.collect_set("alert_type")).alias("_alerts"))
+    measures = ["rows", "quality_score", "quality_breach", "age_days", "stale", "anomaly", "risk", "reasons"]
+    return results.summary.join(raised, "dataset", "left").select(
+        "dataset", *measures, F.coalesce("_alerts", F.array().cast("array<string>")).alias("alerts")
+    )
+
+
+def archive_monitoring_run(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The monitoring job from the uploaded archives on: raw copies first, then records, checks, risk and alerts."""
+    root = f"{output_root(spark)}/archive_monitoring/{source_tag(base_dir)}"
+    uploads = intake.uploaded_archives(spark, base_dir)
+    raw = archives.keep_raw_copies(archives.extract_members(uploads), f"{root}/raw")
+    members = raw.join(uploads.select("archive").distinct(), "archive", "left_semi")
+    return summary_with_alerts(monitor_members(members, root, as_of))
+
+
+def folder_monitoring_run(spark: SparkSession, folder: str, root: str, as_of=None) -> DataFrame:
+    """The same job from a folder of workbooks."""
+    return summary_with_alerts(monitor_members(intake.folder_members(spark, folder), root, as_of))

@@ -1,9 +1,4 @@
-"""Unpack uploaded ZIP archives of study workbooks on the executors.
-
-Members are read with `zipfile` inside `mapInPandas`; each archive is one task
-input. Raw copies are kept as a Parquet zone with the bytes in a binary column,
-partitioned by study, so ingestion can rerun from them without the archive.
-"""
+"""Unpack uploaded ZIP archives of workbooks on the executors and keep raw copies of what they hold."""
 
 from __future__ import annotations
 
@@ -14,58 +9,61 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MEMBER_SCHEMA = (
-    "archive string, member string, study_folder string, file_name string, size_bytes long, "
-    "sha256 string, status string, content binary"
-)
+from siterisk.sources.expand import expand_files
+
+MEMBER_COLUMNS = "member string, study_folder string, file_name string, size_bytes long, sha256 string, status string, content binary"
 #: What `zipfile` raises for damaged, cut-off, encrypted or unsupported data.
 DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError, ValueError, OSError)
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive", "member", "study_folder", "file_name", "size_bytes", "sha256", "status", "content"]
-    frame = lambda *row: pd.DataFrame([row], columns=cols)
-    for archives in batches:
-        for path, content in zip(archives["path"], archives["content"]):
-            try:
-                z = zipfile.ZipFile(io.BytesIO(bytes(content)))
-            except DAMAGED as exc:
-                yield frame(path, None, None, None, None, None, f"corrupt: {exc}", None)
-                continue
-            for info in z.infolist():
-                name = posixpath.basename(info.filename)
-                if info.is_dir() or not name.lower().endswith(".xlsx") or name.startswith("~$"):
-                    continue
-                parent = posixpath.basename(posixpath.dirname(info.filename))
-                try:
-                    data = z.read(info)
-                except DAMAGED as exc:
-                    yield frame(path, info.filename, parent, name, info.file_size, None, f"corrupt: {exc}", None)
-                    continue
-                yield frame(path, info.filename, parent, name, len(data), hashlib.sha256(data).hexdigest(), "ok", data)
+def _members(content: bytes) -> Iterator[list[tuple]]:
+    try:
+        z = zipfile.ZipFile(io.BytesIO(content))
+    except DAMAGED as exc:
+        yield [(None, None, None, None, None, f"corrupt: {exc}", None)]
+        return
+    for info in z.infolist():
+        name = posixpath.basename(info.filename)
+        if info.is_dir() or not name.lower().endswith(".xlsx") or name.startswith("~$"):
+            continue
+        parent = posixpath.basename(posixpath.dirname(info.filename))
+        try:
+            data = z.read(info)
+        except DAMAGED as exc:
+            yield [(info.filename, parent, name, info.file_size, None, f"corrupt: {exc}", None)]
+            continue
+        yield [(info.filename, parent, name, len(data), hashlib.sha256(data).hexdigest(), "ok", data)]
+
+
+def archive_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every ZIP file below `root`: archive (its path) and content."""
+    zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(root)
+    return zips.select(F.col("path").alias("archive"), "content")
 
 
-def extract_archives(spark: SparkSession, archives_root: str) -> DataFrame:
-    """One row per workbook member of every ZIP below `archives_root`, with its bytes."""
-    zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(archives_root)
-    return zips.select("path", "content").mapInPandas(_members, MEMBER_SCHEMA)
+def extract_members(archives: DataFrame) -> DataFrame:
+    """One row per workbook in each archive, with its bytes, beside the archive's own columns.
 
+    An archive or member that cannot be read gives one row that says so in `status`.
+    """
+    return expand_files(archives, _members, MEMBER_COLUMNS)
 
-def write_raw_zone(members: DataFrame, raw_root: str) -> None:
-    """Keep raw workbook copies and the list of damaged ones, replacing only the studies present in this upload."""
+
+def keep_raw_copies(members: DataFrame, raw_root: str) -> DataFrame:
+    """Write the members of these archives to the raw zone and read them back.
+
+    Each archive has its own folder there, named by a hash of `archive`. Sending an archive again
+    replaces its copies and leaves those of all other archives.
+    """
+    spark = members.sparkSession
+    copies = members.withColumn("upload", F.sha1("archive"))
     (
-        members.hint("rebalance", "study_folder")
-        .write.mode("overwrite")
+        copies.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("study_folder")
+        .partitionBy("upload")
         .parquet(raw_root)
     )
-
-
-def read_raw_zone(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Raw copies with their declared types, so that a study folder named by a number stays text."""
-    return spark.read.schema(MEMBER_SCHEMA).parquet(raw_root)
+    return spark.read.schema(copies.schema).parquet(raw_root)

@@ -99,7 +99,7 @@ def feed_candidates(files: DataFrame) -> DataFrame:
 
 def feed_file_match(files: DataFrame) -> DataFrame:
     """Per study and feed: the candidate with the lowest file name (then file id), and the candidate count."""
-    cands = feed_candidates(files)
+    cands = files.select("file_id", "study_folder", "file_name", F.explode(_candidate_feeds(F.col("file_name"))).alias("feed"))
     best = cands.groupBy("study_folder", "feed").agg(
         F.min(F.struct("file_name", "file_id")).alias("_best"), F.count(F.lit(1)).alias("candidates")
     )
@@ -187,14 +187,14 @@ def schema_harmonize(files: DataFrame) -> DataFrame:
     return mapped.where(F.col("harmonized").isNotNull())
 
 
-def required_fields(files: DataFrame) -> DataFrame:
-    """Per readable file: each required field that none of its headers harmonises to."""
+def required_fields(files: DataFrame, keys: tuple[str, ...] = ("file_id", "study_folder")) -> DataFrame:
+    """Per readable file, named by `keys`: each required field that none of its headers harmonises to."""
     lookup = _harmonize_map()
     readable = files.where(F.col("headers").isNotNull())
     harmonized = F.transform(usable_columns(F.col("headers")), lambda n: F.try_element_at(lookup, n))
     required = F.array(*[F.lit(r) for r in REQUIRED_FIELDS])
     missing = F.filter(required, lambda r: ~F.coalesce(F.array_contains(harmonized, r), F.lit(False)))
-    return readable.select("file_id", "study_folder", F.explode(missing).alias("missing_field"))
+    return readable.select(*keys, F.explode(missing).alias("missing_field"))
 
 
 # A feed whose newest workbook is older than this many days at the reporting date is overdue.

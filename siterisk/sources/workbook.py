@@ -1,11 +1,8 @@
 """Decode Excel workbooks (Office Open XML) on the executors.
 
-`binaryFile` lists the files; `mapInPandas` opens each one's bytes with
-`zipfile` and streams its first sheet with `iterparse`, so no file passes
-through the driver. A workbook cannot be split, so parallelism is one task
-per group of files. Output rows keep every cell as text in a map keyed by the
-normalised header, which gives every workbook the same schema whatever its
-headers; typed feeds are projections of that map.
+Each workbook's bytes are opened with `zipfile` inside the task that holds them, and its sheets are
+read row by row, so no file passes through Spark's driver. Rows keep every cell as text in a map keyed
+by the normalised header, which gives all workbooks one schema; typed feeds are projections of that map.
 """
 
 from __future__ import annotations
@@ -16,18 +13,25 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from dataclasses import dataclass
+from decimal import Decimal
 from xml.etree.ElementTree import fromstring, iterparse
+from xml.parsers import expat
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterisk.operators.feeds import FEEDS, FeedSpec, conform_feed
+from siterisk.functions.cleaning import blank_to_null
+from siterisk.operators.feeds import FEEDS, FeedSpec
 from siterisk.sources.archives import DAMAGED
+from siterisk.sources.expand import expand_files
 from siterisk.sources.listing import normalize_name
 
-DECODED_SCHEMA = "study_folder string, path string, file_name string, sheet string, row_number long, cells map<string,string>, error string"
+SHEET_COLUMNS = "sheet string, row_number long, headers array<string>, cells map<string,string>, dates array<string>, error string"
+PROFILE_COLUMNS = "sheet_index int, sheet_name string, headers array<string>, data_rows long"
 ROWS_PER_BATCH = 20000
+#: What reading a damaged or locked workbook raises.
+UNREADABLE = (*DAMAGED, KeyError, SyntaxError, expat.ExpatError)
 
 _NS = {
     "main": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -49,27 +53,21 @@ def _col_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{_M}t"))
-
-
-def _first_sheet(z: zipfile.ZipFile) -> tuple[str, str | None]:
-    """Name and part path of the first sheet, following the workbook relationships."""
-    wb = z.read("xl/workbook.xml")
-    root = fromstring(wb)
-    sheets = root.find(f"{_M}sheets")
-    if sheets is None or len(sheets) == 0:
-        return "", None
-    first = sheets[0]
-    name = first.get("name", "")
-    rid = first.get("{%s}id" % _NS["rel"])
-    target = "worksheets/sheet1.xml"
+    """Plain or formatted text, without the reading aids that some languages add."""
+    return "".join(t.text or "" for path in (f"{_M}t", f"{_M}r/{_M}t") for t in el.findall(path))
+
+
+def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """Name and part path of each sheet, in the order in which the workbook lists them."""
+    targets = {}
     if "xl/_rels/workbook.xml.rels" in z.namelist():
-        rels = fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels:
-            if rel.get("Id") == rid:
-                target = rel.get("Target")
-    path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-    return name, path
+        targets = {rel.get("Id"): rel.get("Target") for rel in fromstring(z.read("xl/_rels/workbook.xml.rels"))}
+    found = []
+    for n, sheet in enumerate(fromstring(z.read("xl/workbook.xml")).iterfind(f"{_M}sheets/{_M}sheet"), start=1):
+        target = targets.get(sheet.get("{%s}id" % _NS["rel"]), f"worksheets/sheet{n}.xml")
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        found.append((sheet.get("name", ""), path))
+    return found
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
@@ -107,66 +105,100 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 
 
 def _serial_to_text(v: str) -> str:
-    when = _EXCEL_EPOCH + dt.timedelta(days=float(v))
+    try:
+        when = _EXCEL_EPOCH + dt.timedelta(days=float(v))
+    except (ValueError, OverflowError):  # no date that a calendar knows
+        return v
     return when.date().isoformat() if when.time() == dt.time(0) else when.isoformat(sep=" ")
 
 
 def _number_text(v: str) -> str:
-    """Spreadsheet numbers as text: whole numbers without a fraction or exponent."""
+    """Spreadsheet numbers as plain text: no exponent, and no fraction for whole numbers."""
+    if v.isdigit():
+        return v
     try:
-        f = float(v)
+        return f"{Decimal(repr(float(v))):f}".removesuffix(".0")
     except ValueError:
         return v
-    if f.is_integer() and abs(f) < 1e15:
-        return str(int(f))
-    return v
-
-
-def iter_sheet_rows(content: bytes) -> tuple[str, Iterator[dict[int, str | None]]]:
-    """First sheet's name and its rows as {column index: cell text}; blank cells are absent."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    if damaged := z.testzip():  # before any row is given out
-        raise zipfile.BadZipFile(f"wrong checksum of {damaged}")
-    name, part = _first_sheet(z)
-    strings = _shared_strings(z)
-    dates = _date_styles(z)
-
-    def rows() -> Iterator[dict[int, str | None]]:
-        if part is None or part not in z.namelist():
+
+
+@dataclass
+class Workbook:
+    """An open workbook whose parts are all known to be whole."""
+
+    parts: zipfile.ZipFile
+    sheets: list[tuple[str, str]]
+    strings: list[str]
+    date_styles: set[int]
+
+    @classmethod
+    def open(cls, content: bytes) -> Workbook:
+        """Reads every part once before any row is given out: a damaged workbook raises here, not half-way."""
+        z = zipfile.ZipFile(io.BytesIO(content))
+        for info in z.infolist():
+            with z.open(info) as part:
+                if info.filename.endswith((".xml", ".rels")):
+                    expat.ParserCreate().ParseFile(part)
+                while part.read(1 << 20):  # the end of a part brings the check of its sum
+                    pass
+        return cls(z, _sheets(z), _shared_strings(z), _date_styles(z))
+
+    def find(self, sheet: int | str) -> tuple[str, str | None]:
+        """Name and part of a sheet by its name or its index from 0; no part if there is none."""
+        if isinstance(sheet, str):
+            return sheet, dict(self.sheets).get(sheet)
+        return self.sheets[sheet] if sheet < len(self.sheets) else ("", None)
+
+    def _cell(self, c) -> tuple[str | None, bool]:
+        """A cell's text, and whether it is a date."""
+        kind, v = c.get("t", "n"), c.find(f"{_M}v")
+        if kind == "inlineStr":
+            text = c.find(f"{_M}is")
+            return (None if text is None else _text(text)), False
+        if v is None or v.text is None or kind == "e":
+            return None, False
+        if kind == "s":
+            return (self.strings[int(v.text)] if int(v.text) < len(self.strings) else None), False
+        if kind == "b":
+            return ("true" if v.text.strip() == "1" else "false"), False
+        if kind in ("str", "d"):
+            return v.text, kind == "d"
+        if int(c.get("s", "0")) in self.date_styles:
+            return _serial_to_text(v.text), True
+        return _number_text(v.text), False
+
+    def rows(self, part: str | None) -> Iterator[tuple[int, dict[int, str], set[int]]]:
+        """Row number from 1, {column index: cell text} without empty cells, and the columns that hold dates."""
+        if part is None or part not in self.parts.namelist():
             return
-        with z.open(part) as fh:
+        number = 0
+        with self.parts.open(part) as fh:
             for _, el in iterparse(fh):
                 if el.tag != f"{_M}row":
                     continue
-                cells: dict[int, str | None] = {}
-                for i, c in enumerate(el.iter(f"{_M}c")):
-                    ref = c.get("r")
-                    idx = _col_index(ref) if ref else i
-                    kind = c.get("t", "n")
-                    v = c.find(f"{_M}v")
-                    if kind == "inlineStr":
-                        is_ = c.find(f"{_M}is")
-                        value = _text(is_) if is_ is not None else None
-                    elif v is None or v.text is None:
-                        value = None
-                    elif kind == "s":
-                        value = strings[int(v.text)]
-                    elif kind == "b":
-                        value = "true" if v.text.strip() == "1" else "false"
-                    elif kind == "e":
-                        value = None
-                    elif kind in ("str", "d"):
-                        value = v.text
-                    elif int(c.get("s", "0")) in dates:
-                        value = _serial_to_text(v.text)
-                    else:
-                        value = _number_text(v.text)
-                    if value is not None and value != "":
-                        cells[idx] = value
-                yield cells
+                number = int(el.get("r", number + 1))
+                cells, dates, at = {}, set(), -1
+                for c in el.iterfind(f"{_M}c"):
+                    at = _col_index(c.get("r")) if c.get("r") else at + 1
+                    value, is_date = self._cell(c)
+                    if value:
+                        cells[at] = value
+                        if is_date:
+                            dates.add(at)
+                yield number, cells, dates
                 el.clear()
 
-    return name, rows()
+
+def iter_sheet_rows(content: bytes, sheet: int | str = 0) -> tuple[str, Iterator[dict[int, str]]]:
+    """A sheet's name and its rows as {column index: cell text}; blank cells are absent."""
+    book = Workbook.open(content)
+    name, part = book.find(sheet)
+    return name, (cells for _, cells, _ in book.rows(part))
+
+
+def _row_of(cells: dict[int, str]) -> list[str]:
+    """Cells from the first column to the last filled one, blank ones as empty text."""
+    return [cells.get(i, "") for i in range(max(cells, default=-1) + 1)]
 
 
 def usable_header_names(raw: list[str | None]) -> list[str | None]:
@@ -183,106 +215,105 @@ def usable_header_names(raw: list[str | None]) -> list[str | None]:
     return out
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["study_folder", "path", "file_name", "sheet", "row_number", "cells", "error"]
-    for files in batches:
-        for study, path, name, content in zip(files["study_folder"], files["path"], files["file_name"], files["content"]):
-            out = []
-            try:
-                sheet, rows = iter_sheet_rows(bytes(content))
-                header: list[str | None] | None = None
-                for n, cells in enumerate(rows, start=1):
-                    if header is None:
-                        width = max(cells) + 1 if cells else 0
-                        header = usable_header_names([cells.get(i) for i in range(width)])
-                        continue
-                    mapped = {header[i]: v for i, v in cells.items() if i < len(header) and header[i]}
-                    for h in header:
-                        if h is not None:
-                            mapped.setdefault(h, None)
-                    out.append((study, path, name, sheet, n - 1, mapped, None))
-                    if len(out) >= ROWS_PER_BATCH:
-                        yield pd.DataFrame(out, columns=cols)
-                        out = []
-            except (*DAMAGED, KeyError, IndexError, SyntaxError, OverflowError) as exc:
-                out.append((study, path, name, None, 0, None, f"{type(exc).__name__}: {exc}"))
-            if out:
-                yield pd.DataFrame(out, columns=cols)
-
-
-def list_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """Workbook files below `root/<study folder>/`, without their bytes."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(root)
-    return with_study_and_name(files.select("path", "length", "modificationTime"))
+def decode_sheet(files: DataFrame, sheet: int | str = 0, columns: dict[str, str] | None = None) -> DataFrame:
+    """The rows of one sheet of each workbook in `content`, beside the file's other columns.
 
+    The row with `row_number` 0 holds the raw `headers`, an empty array for an empty or absent sheet. Each
+    later one holds the filled `cells` of a row, numbered from 1 below the header, by normalised header, and
+    the names of those that are `dates`; wholly blank rows are left out. `columns` renames headers and drops
+    the others: of several with one name, the first filled cell counts. A damaged workbook gives one row
+    with its `error` and nothing else.
+    """
 
-def with_study_and_name(files: DataFrame) -> DataFrame:
-    """Adds the study folder (parent folder name, spaces kept) and the base file name."""
-    path = F.regexp_replace(F.col("path"), "^[a-z]+:", "")
-    return files.withColumns(
-        {
-            "study_folder": F.regexp_extract(path, r"([^/]+)/[^/]+$", 1),
-            "file_name": F.regexp_extract(path, r"([^/]+)$", 1),
-        }
-    )
+    def read(content: bytes) -> Iterator[list[tuple]]:
+        try:
+            book = Workbook.open(content)
+        except UNREADABLE as exc:
+            yield [(None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            return
+        name, part = book.find(sheet)
+        raw: list[str] = []
+        out = []
+        rows = book.rows(part)
+        first = next(rows, None)
+        if first and first[0] == 1:
+            raw = _row_of(first[1])
+        elif first:
+            rows = iter([first, *rows])
+        yield [(name, 0, raw, None, None, None)]
+        names = usable_header_names(raw)
+        if columns is not None:
+            names = [columns.get(n) for n in names]
+        for number, cells, dates in rows:
+            filled = {i: v for i, v in sorted(cells.items()) if v.strip()}
+            if not filled:
+                continue
+            mapped, dated = {}, []
+            for i, v in filled.items():
+                key = names[i] if i < len(names) else None
+                if key and key not in mapped:
+                    mapped[key] = v
+                    if i in dates:
+                        dated.append(key)
+            out.append((name, number - 1, None, list(mapped.items()), dated, None))
+            if len(out) >= ROWS_PER_BATCH:
+                yield out
+                out = []
+        if out:
+            yield out
+
+    return expand_files(files, read, SHEET_COLUMNS)
+
+
+def sheet_profile(files: DataFrame) -> DataFrame:
+    """Every sheet of every workbook: index from 0, exact name, raw headers and filled rows below them.
+
+    A damaged workbook has no rows; `decode_sheet` tells what is wrong with it.
+    """
 
+    def read(content: bytes) -> Iterator[list[tuple]]:
+        try:
+            book = Workbook.open(content)
+        except UNREADABLE:
+            return
+        for index, (name, part) in enumerate(book.sheets):
+            headers, filled = [], 0
+            for number, cells, _ in book.rows(part):
+                if number == 1:
+                    headers = _row_of(cells)
+                else:
+                    filled += bool(cells)
+            yield [(index, name, headers, filled)]
 
-def decode_workbook_bytes(files: DataFrame) -> DataFrame:
-    """Rows of (study_folder, path, file_name, content) become decoded first-sheet rows."""
-    return files.select("study_folder", "path", "file_name", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    return expand_files(files, read, PROFILE_COLUMNS)
 
 
-def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """Decode every workbook below `root`, one task per group of files."""
+def workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every workbook below `root/<study folder>/`, lock files aside; file_id is a hash of the path."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(root)
-    files = with_study_and_name(files).where(~F.col("file_name").startswith("~$"))
-    return decode_workbook_bytes(files)
+    path = F.regexp_replace("path", "^[a-z]+:", "")
+    named = files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("study_folder"),
+        "path",
+        F.regexp_extract(path, r"([^/]+)$", 1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+    return named.where(~F.col("file_name").startswith("~$"))
 
 
-def chosen_feed_files(files: DataFrame) -> DataFrame:
-    """Per study and feed: the workbook with the lowest name whose name carries the feed keyword."""
-    lower = F.lower(F.col("file_name"))
-    ok = lower.endswith(".xlsx") & ~lower.startswith("~$")
-    hits = F.array_compact(F.array(*[F.when(ok & lower.contains(s.keyword), F.lit(s.table)) for s in FEEDS]))
-    cands = files.select("study_folder", "path", "file_name", F.explode(hits).alias("feed"))
-    best = cands.groupBy("study_folder", "feed").agg(F.min(F.struct("file_name", "path")).alias("_b"))
-    return best.select("study_folder", "feed", F.col("_b.path").alias("path"))
+def data_rows(decoded: DataFrame) -> DataFrame:
+    """The rows of `decode_sheet` below the header."""
+    return decoded.where(F.col("row_number") > 0)
 
 
 def raw_from_cells(decoded: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Decoded workbook rows as a raw feed table: one text column per accepted header name."""
-    rows = decoded.where(F.col("error").isNull())
-    aliases = sorted({a for f in spec.fields for a in f.aliases})
-    return rows.select("study_folder", *[F.col("cells").getItem(a).alias(a) for a in aliases])
-
-
-def feed_from_cells(decoded: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One feed's conformed rows from decoded workbook cells."""
-    return conform_feed(raw_from_cells(decoded, spec), spec)
-
-
-def raw_workbook_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The chosen workbook of each feed per study, decoded into raw feed tables (see `workbook_feeds`)."""
-    chosen = chosen_feed_files(list_workbooks(spark, root)).select("feed", "path").collect()
-    raw = {}
-    for spec in FEEDS:
-        paths = sorted(r["path"] for r in chosen if r["feed"] == spec.table)
-        if paths:
-            decoded = decode_workbook_bytes(with_study_and_name(spark.read.format("binaryFile").load(paths)))
-        else:
-            decoded = spark.createDataFrame([], DECODED_SCHEMA)
-        raw[spec.table] = raw_from_cells(decoded, spec)
-    return raw
-
-
-def workbook_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All eight conformed feeds from the workbooks below `root` (an absent feed is empty and typed).
-
-    Files are chosen from the listing, whose bytes are never read. The chosen
-    (feed, path) pairs are file metadata, at most eight per study, the kind of
-    list Spark's own file index holds on the driver; each feed then loads and
-    decodes only its own workbooks, so every file is decoded once per feed it
-    serves and no decoded row is joined or shuffled.
-    """
-    raw = raw_workbook_feeds(spark, root)
-    return {spec.table: conform_feed(raw[spec.table], spec) for spec in FEEDS}
+    """Decoded rows of a feed's workbooks as a raw feed table: each column is the first filled of its accepted headers."""
+    rows = data_rows(decoded).where(F.array_contains("feeds", spec.short))
+    cell = lambda field: F.coalesce(*[blank_to_null(F.col("cells").getItem(a)) for a in field.aliases])
+    return rows.select("study_folder", "file_id", *[cell(f).alias(f.aliases[0]) for f in spec.fields])
+
+
+def raw_workbook_feeds(decoded: DataFrame) -> dict[str, DataFrame]:
+    return {spec.table: raw_from_cells(decoded, spec) for spec in FEEDS}

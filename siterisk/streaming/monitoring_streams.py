@@ -42,7 +42,9 @@ def read_records_stream(spark: SparkSession, source: StreamSource) -> DataFrame:
     schema = batch.parquet(source.folder).schema
     if source.max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return stream.schema(schema).parquet(source.folder)
+    # As a pattern, the path may name a folder of part files or a single file.
+    parent, _, name = source.folder.rstrip("/").rpartition("/")
+    return stream.schema(schema).parquet(f"{parent}/{{{name}}}")
 
 
 def freshness_from_days(days: DataFrame, as_of=None, t: Thresholds = DEFAULTS) -> DataFrame:

@@ -7,7 +7,7 @@ import zipfile
 
 from siterisk.plans import intake
 from siterisk.sinks import zones
-from siterisk.sources import workbook
+from siterisk.sources import archives, workbook
 from siterisk.streaming import monitoring_streams as ms
 
 SHEET = (
@@ -49,8 +49,9 @@ def damaged_books() -> dict[str, bytes]:
 def test_damaged_workbooks_give_one_error_each(spark):
     rows = [("Study", k, k, v) for k, v in damaged_books().items()]
     files = spark.createDataFrame(rows, "study_folder string, path string, file_name string, content binary")
-    decoded = workbook.decode_workbook_bytes(files).collect()
-    assert sum(r.error is None for r in decoded) == 40
+    decoded = workbook.decode_sheet(files).collect()
+    assert sum(r.error is None and r.row_number > 0 for r in decoded) == 40
+    assert [r.path for r in decoded if r.row_number == 0] == ["good.xlsx"]
     assert sorted(r.path for r in decoded if r.error) == ["cut.xlsx", "locked.xlsx", "wrong.xlsx"]
 
 
@@ -63,7 +64,7 @@ def test_archives_list_all_members_once(spark, scratch_dir):
                 z.writestr(f"007/{member}", data)
     with open(os.path.join(uploads, "broken.zip"), "wb") as f:
         f.write(b"PK not an archive")
-    found = intake.zip_ingest(spark, uploads, os.path.join(scratch_dir, "raw")).collect()
+    found = intake.ingest_archives(archives.archive_files(spark, uploads), os.path.join(scratch_dir, "raw")).collect()
     assert len(found) == 9 and {r.study_folder for r in found} == {"007", None}
     assert [r.rows for r in found if r.file_name == "good.xlsx"] == [40, 40]
     assert sum(r.status.startswith("corrupt") for r in found) == 1
