@@ -5,8 +5,8 @@ words, then the leading words, then the rest, with every word that holds a digit
 variable field. The path of a line is its template.
 
 Copies of a document share all their lines, but those are no boilerplate; near-duplicate removal
-deals with them. So a line is dropped only if its template occurs in at least `least_docs` documents
-and in `factor` times as many as the document's typical line does.
+deals with them. So documents are traced to an origin, and copies, also edited ones, have one origin
+in common. A line is dropped if its template occurs in documents of at least `least_docs` origins.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterisk.llm.storage import stored
+from siterisk.operators.broadcast import broadcast_if_small
 
 #: Zero-width places after line breaks and sentence ends, so that the parts join up to the text again.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
@@ -31,20 +32,49 @@ def template(line: Column) -> tuple[Column, Column]:
     return F.size(words), F.xxhash64(F.size(words), *leading, plain)
 
 
-def boilerplate(docs: DataFrame, least_words: int = 5, least_docs: int = 4, factor: float = 2.0) -> DataFrame:
-    """For each `row` of docs (row, lines) with boilerplate: the positions `drop` of those lines."""
+def long_lines(lines: str, least_words: int) -> Column:
+    """Number of lines with at least `least_words` words, counted by the blanks between them."""
+    plain = lambda x: F.btrim(x, F.lit(" \t\r\n"))
+    blanks = lambda x: F.length(plain(x)) - F.length(F.translate(plain(x), " ", ""))
+    return F.size(F.filter(lines, lambda x: blanks(x) >= least_words - 1))
+
+
+def recurring(placed: DataFrame, least_docs: int) -> DataFrame:
+    """Each `template` of placed (content, middle, hits) that documents of `least_docs` origins hold.
+
+    A document whose middle line is rare is an origin of its own. Any other comes from where its middle
+    line comes from: edits move the middle of a copy to a line nearby, so that line stands for the
+    middle that most documents with it have.
+    """
+    own = F.when(F.col("middle").isNull(), F.col("content")).alias("own")
+    held = placed.select("middle", own, F.explode(F.array_distinct(F.transform("hits", lambda x: x["template"]))).alias("template"))
+    held = stored(held.groupBy("template", "middle", "own").agg(F.count("*").alias("docs")))
+    usual = held.filter("middle is not null").groupBy(F.col("template").alias("middle")).agg(F.max_by("middle", F.struct("docs", "middle")).alias("origin"))
+    traced = held.filter("middle is not null").join(usual, "middle").select("template", "origin").distinct()
+    single = held.filter("middle is null").groupBy("template").agg(F.count("*").alias("origins"))
+    origins = single.union(traced.groupBy("template").agg(F.count("*").alias("origins")))
+    return origins.groupBy("template").agg(F.sum("origins").alias("origins")).filter(F.col("origins") >= least_docs).select("template")
+
+
+def boilerplate(docs: DataFrame, least_words: int = 5, least_docs: int = 4) -> DataFrame:
+    """For each `row` of docs (row, content, lines) with boilerplate: the positions `drop` of those lines."""
     n, path = template(F.col("line"))
-    lines = docs.select("row", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("at", "line"))
-    lines = stored(lines.select("row", "n_lines", "at", n.alias("n"), path.alias("template")).filter(F.col("n") >= least_words).drop("n"))
-    # One row for each template and document, then one for each template: both shrink before their shuffle.
-    spread = lines.select("template", "row").distinct().groupBy("template").agg(F.count("*").alias("docs")).filter(F.col("docs") >= least_docs)
+    # Counted in a step of its own: beside posexplode, it would run again for every line.
+    counted = docs.withColumn("n_long", long_lines("lines", least_words))
+    lines = counted.select("row", "content", "n_long", F.posexplode("lines").alias("at", "line"))
+    lines = stored(lines.select("row", "content", "n_long", "at", n.alias("n"), path.alias("template")).filter(F.col("n") >= least_words).drop("n"))
+    # One row for each template and content, then one for each template: both shrink before their shuffle.
+    spread = lines.select("template", "content").distinct().groupBy("template").agg(F.count("*").alias("docs")).filter(F.col("docs") >= least_docs)
     shared = lines.join(spread, "template").groupBy("row").agg(
-        F.first("n_lines").alias("n_lines"), F.sort_array(F.collect_set(F.struct("docs", "at")), False).alias("hits")
+        F.first("content").alias("content"),
+        F.first("n_long").alias("n_long"),
+        F.sort_array(F.collect_set(F.struct("docs", "template", "at")), False).alias("hits"),
     )
-    # Lines without a hit are rare and count as 1, so the middle line of all is found from the top.
-    typical = F.coalesce(F.get("hits", F.floor(F.col("n_lines") / 2).cast("int"))["docs"], F.lit(1))
-    drop = F.transform(F.filter("hits", lambda x: x["docs"] >= factor * F.col("typical")), lambda x: x["at"])
-    return shared.withColumn("typical", typical).select("row", drop.alias("drop")).filter(F.size("drop") > 0)
+    # Lines without a hit are the rarest, so the middle line of all is found from the top.
+    middle = F.get("hits", F.floor(F.col("n_long") / 2).cast("int"))["template"]
+    placed = stored(shared.select("row", "content", middle.alias("middle"), "hits"))
+    hits = placed.select("row", F.inline("hits")).select("row", "template", "at")
+    return hits.join(broadcast_if_small(recurring(placed, least_docs)), "template").groupBy("row").agg(F.collect_set("at").alias("drop"))
 
 
 def drop_boilerplate(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
@@ -55,7 +85,7 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", **options) -> DataFra
     and text counts as one document.
     """
     marked = docs.withColumn("_row", F.xxhash64(key, "text")).withColumn("_lines", F.split(F.coalesce("text", F.lit("")), LINE_ENDS))
-    found = boilerplate(marked.select(F.col("_row").alias("row"), F.col("_lines").alias("lines")), **options)
+    found = boilerplate(marked.select(F.col("_row").alias("row"), F.xxhash64("text").alias("content"), F.col("_lines").alias("lines")), **options)
     found = found.select(F.col("row").alias("_row"), F.col("drop").alias("_drop"))
     kept = F.array_join(F.filter("_lines", lambda x, i: ~F.array_contains("_drop", i)), "")
     return (

@@ -82,3 +82,23 @@ def test_boilerplate(spark):
     assert [rows[n + i].text for i in range(10)] == [m + "End" for m in marked]
     assert rows[n].n_dropped == 2 and rows[n].n_lines == 8
     assert line_templates.drop_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_boilerplate_in_copies_and_shared_passages(spark):
+    rng = random.Random(9)
+    sentence = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(7)).capitalize() + ". "
+    notice = "This notice stands below every text of ours. "
+    base = [sentence() for _ in range(20)]
+    edited = []
+    for _ in range(300):
+        lines = list(base)
+        for _ in range(rng.randrange(4)):
+            lines[rng.randrange(20)] = sentence()
+        edited.append("".join(lines))
+    others = ["".join(sentence() for _ in range(6)) for _ in range(40)]
+    passages = [sentence() for _ in range(12)]
+    mixed = [("".join(rng.sample(passages, 4)), sentence()) for _ in range(60)]
+    texts = [x + notice for x in edited + others] + [a + b for a, b in mixed]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == edited + others + [b for _, b in mixed]
