@@ -49,13 +49,20 @@ def windows(words: str) -> Column:
 
 
 def questions(benchmark: DataFrame, key: str) -> DataFrame:
-    """One row for each template of the benchmark, with its first question: item, n windows, slots, hashes."""
+    """One row for each template of the benchmark: item (its first), variants, hashes.
+
+    Questions with one template differ in which of their values are equal. Each way is a variant, with
+    its first question and, for each placeholder, the first one that holds the same value.
+    """
     rows = benchmark.select(F.col(key).alias("item"), plain_words(F.col("text")).alias("words"), template_words(F.col("text")).alias("template"))
-    rows = rows.filter(F.size("template") >= WINDOW).groupBy("template").agg(F.min_by("words", "item").alias("words"), F.min("item").alias("item"))
     places = F.filter(F.transform("template", lambda w, i: F.struct(i.alias("at"), w.alias("kind"))), lambda x: x["kind"].startswith("<"))
-    slots = F.transform(places, lambda x: F.struct(x["at"].alias("at"), F.lower(F.get("words", x["at"])).alias("value")))
+    values = F.transform(places, lambda x: F.struct(x["at"].alias("at"), F.lower(F.get("words", x["at"])).alias("value")))
+    rows = rows.filter(F.size("template") >= WINDOW).select("item", "template", values.alias("values"))
+    slots = F.transform("values", lambda x: F.struct(x["at"].alias("at"), F.array_position(F.col("values.value"), x["value"]).alias("value")))
+    rows = rows.groupBy("template", slots.alias("slots")).agg(F.min("item").alias("item"))
+    rows = rows.groupBy("template").agg(F.min("item").alias("item"), F.collect_list(F.struct("item", "slots")).alias("variants"))
     # Stored, because Spark would move later filters on the hashes below this step and build the template anew for each window.
-    return stored(rows.select("item", slots.alias("slots"), windows("template").alias("hashes")))
+    return stored(rows.select("item", "variants", windows("template").alias("hashes")))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, key: str = "doc_id", item: str = "item_id") -> DataFrame:
@@ -63,7 +70,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, key: str =
 
     One row for each document and leaked question, at its best place. `share` is the least part of
     the question's windows. Questions of fewer than 8 words are too short to tell and are not searched;
-    questions with one template count as their first. Null and empty texts leak nothing, and rows that
+    questions with one template and the same values equal count as their first. Null and empty texts leak nothing, and rows that
     repeat a key count as one document. Both broadcasts are checked for size and become shuffles beyond.
     """
     asked = questions(benchmark, item)
@@ -76,9 +83,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, key: str =
         .agg(F.first("n").alias("n"), F.count_distinct("place").alias("n_windows"), F.min("place").alias("low"), F.max("place").alias("high"))
         .filter(F.col("n_windows") >= share * F.col("n"))
     )
-    placed = broadcast_if_small(found.join(asked.select("item", "slots"), "item"))
+    placed = broadcast_if_small(found.join(asked.select("item", "variants"), "item").drop("item"))
     texts = texts.withColumnRenamed("doc", "_doc")
     words = texts.join(placed, F.col("_doc").eqNullSafe(F.col("doc"))).withColumn("words", plain_words(F.col("text")))
+    words = words.select("doc", "at", "n", "n_windows", "low", "high", "words", F.inline("variants"))
     inside = F.filter("slots", lambda x: (x["at"] >= F.col("low")) & (x["at"] < F.col("high") + WINDOW))
     swaps = F.array_distinct(F.transform(inside, lambda x: F.struct(x["value"].alias("ours"), F.lower(F.get("words", x["at"] + F.col("at"))).alias("theirs"))))
     consistent = F.size(swaps) == F.size(F.array_distinct(F.transform(swaps, lambda x: x["ours"])))

@@ -115,3 +115,11 @@ def test_leaks(spark):
     kept = decontamination.without_leaks(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {2, 3, 4, 5, 6}
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_leaks_of_questions_with_one_template(spark):
+    asked = "a box holds {} red balls and {} blue balls, so how many balls are in the box now?"
+    benchmark = spark.createDataFrame([(1, asked.format(3, 3)), (2, asked.format(3, 5)), (3, asked.format(4, 9))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, asked.format(3, 5)), (2, asked.format(6, 6))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()}
+    assert found == {(1, 2), (2, 1), (2, 2)}
