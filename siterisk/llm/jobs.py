@@ -12,6 +12,7 @@ from siterisk.llm import (
     grade_model,
     line_templates,
     packing,
+    page_text,
     quality_rules,
     secret_scan,
     simhash,
@@ -109,3 +110,10 @@ def document_grades(spark: SparkSession, tables: str) -> DataFrame:
 def leaked_benchmark_questions(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a benchmark question, also with other numbers, names or units."""
     return decontamination.leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def page_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, notices, forms and readers' comments."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    found = page_text.extract(pages, page_text.learn(pages))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
