@@ -190,11 +190,11 @@ def train(pages: list[tuple[Tree, list[bool]]]) -> Model:
 
 
 def learn(pages: DataFrame, html: str = "html") -> Model:
-    """A model from made-up layouts and at most SAMPLE rows of `pages` whose markup names their article."""
+    """A model from made-up layouts and the first SAMPLE rows of `pages` whose markup names their article."""
     made = [labelled_page(seed) for seed in range(LAYOUTS)]
     examples = [(tree := parse(page), labels_from_text(tree, article)) for page, article in made]
     named = pages.filter(F.rlike(F.lower(html), F.lit("<(article|main)[ >]")) & (F.length(html) <= SAMPLE_CHARS))
-    for row in named.select(F.col(html).alias("html")).orderBy(F.xxhash64("html"), "html").limit(SAMPLE).collect():
+    for row in named.select(F.col(html).alias("html")).limit(SAMPLE).collect():
         tree = parse(row["html"])
         texts = labels_from_markup(tree)
         if texts:
