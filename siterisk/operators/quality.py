@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siterisk.operators.broadcast import broadcast_if_small
+from siterisk.session import share
 
 # The nine harmonised monitoring columns whose cells are checked for missing values.
 MONITORED_COLUMNS = (
@@ -142,6 +143,37 @@ def value_outliers(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return out.withColumn("outlier_rate", rate)
 
 
+def site_value_anomalies(records: DataFrame, z_limit: float = 2.5) -> DataFrame:
+    """Sites whose mean of a measure lies further from that of all sites than chance explains: |z| above `z_limit`.
+
+    z compares the site's mean with all values of the measure, in standard errors for the site's number of
+    values; it is null where a measure does not vary. The records are scanned once: means and variances of all
+    sites are merged from those of each site.
+    """
+    value = F.col("metric_value")
+    finite = ~F.isnan(value) & (F.abs(value) < float("inf"))
+    by_site = share(
+        records.where(F.col("site_id").isNotNull() & finite)
+        .groupBy("site_id", "metric_name")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.avg(value).alias("mean_value"),
+            F.var_pop(value).alias("_spread"),
+            F.min(value).alias("_low"),
+            F.max(value).alias("_high"),
+        )
+    )
+    n, mean = F.col("n_values"), F.col("mean_value")
+    means = by_site.groupBy("metric_name").agg(F.sum("n_values").alias("_n"), (F.sum(n * mean) / F.sum(n)).alias("_mean"), (F.min("_low") < F.max("_high")).alias("_varies"))
+    joined = by_site.join(broadcast_if_small(means), by_site["metric_name"].eqNullSafe(means["metric_name"])).drop(means["metric_name"])
+    squares = joined.groupBy("metric_name").agg(F.sum(n * (F.col("_spread") + (mean - F.col("_mean")) ** 2)).alias("_squares"))
+    joined = joined.join(broadcast_if_small(squares), joined["metric_name"].eqNullSafe(squares["metric_name"])).drop(squares["metric_name"])
+    deviation = F.when(F.col("_varies"), F.sqrt(F.col("_squares") / (F.col("_n") - 1)))
+    out = joined.withColumn("z", F.when(deviation > 0, (mean - F.col("_mean")) * F.sqrt(n) / deviation))
+    anomaly = F.coalesce(F.abs("z") > z_limit, F.lit(False))
+    return out.select("site_id", "metric_name", "n_values", "mean_value", "z", anomaly.alias("anomaly"))
+
+
 def protocol_deviations_from(prof: DataFrame) -> DataFrame:
     return prof.select("dataset", "rows", "deviating_rows", (F.col("deviating_rows") / F.col("rows")).alias("deviation_rate"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterisk.functions.cleaning import clean_identifier, parse_number, trimmed_or_null, yes_flag
+from siterisk.operators.broadcast import broadcast_if_small
 from siterisk.operators.feeds import CODING, MISSING_PAGES, OPEN_ISSUES, SAE, VISIT_PROJECTION
 from siterisk.operators.rules import add_rule_labels
 from siterisk.operators.sites import FEATURES, STUDY_SITE_KEY, feature_outer_merge, site_totals, subject_measures, zero_fill
@@ -62,3 +63,33 @@ def site_history(cuts: DataFrame, smap: DataFrame) -> DataFrame:
         F.when(after.isNotNull(), at(after, "risk_label")).alias("next_label"),
         (F.size("_cuts") - 1 - F.col("_at")).alias("cuts_left"),
     )
+
+
+def discrepancy_history(cuts: DataFrame) -> DataFrame:
+    """First and last delivery that lists each SAE discrepancy, how many between them do not, and when it was gone.
+
+    A delivery is a data cut for which the study has any row of the SAE feed, also one without a subject.
+    `resolved_cut` is the next delivery after the last that lists it, null while it is open. Only one row
+    for each discrepancy and one calendar for each study are joined.
+    """
+    rows = cuts.where(F.col("feed") == SAE.table).select(
+        "study_folder", CUT, clean_identifier("subject").alias("subject_id"), trimmed_or_null("value").alias("discrepancy_id")
+    )
+    calendar = rows.groupBy("study_folder").agg(F.array_sort(F.collect_set(CUT)).alias("_cuts"))
+    found = (
+        rows.where(F.col("subject_id").isNotNull() & F.col("discrepancy_id").isNotNull())
+        .groupBy("study_folder", "subject_id", "discrepancy_id")
+        .agg(F.min(CUT).alias("first_cut"), F.max(CUT).alias("last_cut"), F.size(F.collect_set(CUT)).alias("_listed"))
+    )
+    place = lambda cut: F.array_position("_cuts", F.col(cut))
+    resolved = F.get("_cuts", place("last_cut").cast("int"))
+    return found.join(broadcast_if_small(calendar), "study_folder").select(
+        "study_folder",
+        "subject_id",
+        "discrepancy_id",
+        "first_cut",
+        "last_cut",
+        (place("last_cut") - place("first_cut") + 1 - F.col("_listed")).alias("missed_cuts"),
+        resolved.alias("resolved_cut"),
+        F.date_diff(F.coalesce(resolved, "last_cut"), "first_cut").alias("days_open"),
+    )

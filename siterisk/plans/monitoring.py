@@ -36,6 +36,11 @@ def value_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.value_outliers(records(spark, base_dir)).select("dataset", "n_values", "outliers", "outlier_rate")
 
 
+def site_value_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites whose values of a measure differ from those of all sites."""
+    return qa.site_value_anomalies(records(spark, base_dir))
+
+
 def protocol_deviations(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Share of records missing a required value or dated after `as_of`."""
     return qa.protocol_deviations(records(spark, base_dir), as_of)

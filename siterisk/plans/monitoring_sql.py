@@ -139,3 +139,11 @@ DATASET_DAILY_COUNTS_STREAM_SQL = """SELECT dataset, visit_date, count(*) AS rec
 FROM monitoring_records WHERE visit_date IS NOT NULL GROUP BY ALL"""
 CURATED_ZONE_EXPORT_SQL = """SELECT dataset, subject_id, site_id, visit_date, visit_name, adverse_event,
   serious_adverse_event, record_status, metric_name, metric_value, received_at FROM monitoring_records"""
+SITE_VALUE_ANOMALIES_SQL = """WITH v AS (
+  SELECT site_id, metric_name, metric_value FROM monitoring_records
+  WHERE site_id IS NOT NULL AND metric_value IS NOT NULL AND isfinite(metric_value)),
+m AS (SELECT metric_name, avg(metric_value) AS mean, CASE WHEN count(*) > 1 AND min(metric_value) < max(metric_value)
+  THEN stddev_samp(metric_value) END AS sd FROM v GROUP BY metric_name),
+s AS (SELECT site_id, metric_name, count(*) AS n_values, avg(metric_value) AS mean_value FROM v GROUP BY ALL),
+z AS (SELECT s.*, (mean_value - m.mean) * sqrt(n_values) / m.sd AS z FROM s JOIN m ON s.metric_name IS NOT DISTINCT FROM m.metric_name)
+SELECT *, coalesce(abs(z) > 2.5, false) AS anomaly FROM z"""

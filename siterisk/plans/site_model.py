@@ -139,89 +139,112 @@ def risk_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.risk_drivers(run.scored, run.model)
 
 
-def _export_folder(spark: SparkSession) -> str:
-    return output_root(spark) + "/exports"
+def artifact_root(spark: SparkSession) -> str:
+    """Where all exports of the site-risk job go and where dashboards find them, unless a caller names another place."""
+    return output_root(spark) + "/site_risk"
 
 
-def export_features_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write labelled site features as CSV with a header (overwriting) and read them back typed."""
-    folder = _export_folder(spark)
-    labelled = rule_risk_labels(spark, base_dir).select(*art.LABELLED_SCHEMA.fieldNames())
-    art.write_csv(labelled, f"{folder}/{art.FEATURES_CSV}")
-    return art.read_csv(spark, f"{folder}/{art.FEATURES_CSV}", art.LABELLED_SCHEMA)
+def _exported(spark: SparkSession, root: str | None, tables: dict[str, DataFrame], artifact: str) -> DataFrame:
+    """Publish `tables` as one run and read `artifact` of it back."""
+    root = root or artifact_root(spark)
+    return art.read_artifact(spark, root, art.publish(spark, root, tables), artifact)
 
 
-def export_features_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write labelled site features as Parquet (overwriting) and read them back."""
-    path = f"{_export_folder(spark)}/{art.FEATURES_PARQUET}"
-    rule_risk_labels(spark, base_dir).select(*art.LABELLED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _scored_tables(spark: SparkSession, run: ScoredSites) -> dict[str, DataFrame]:
+    """What a fitted model exports, always published together: predictions, insights, metrics and the model itself."""
+    predictions = share(with_insights(run.scored).select(*RUN_COLUMNS))
+    fitted = spark.createDataFrame([(run.model.intercept, list(run.model.coefficients), list(run.model.features))], art.MODEL_SCHEMA)
+    return {
+        art.PREDICTIONS_CSV: predictions,
+        art.INSIGHTS_CSV: predictions,
+        art.METRICS_JSON: metrics_row(spark, run),
+        art.MODEL_JSON: fitted,
+    }
 
 
-def _predictions(spark: SparkSession, base_dir: str) -> tuple[ScoredSites, DataFrame]:
-    run = score_sites(labelled_split(spark, base_dir))
-    return run, with_insights(run.scored).select(*RUN_COLUMNS)
+def stored_model(spark: SparkSession, root: str) -> mdl.FittedModel:
+    """The newest model published at `root`; raises when there is none."""
+    row = art.read_artifact(spark, root, art.newest_run(spark, root, [art.MODEL_JSON]), art.MODEL_JSON).first()
+    if row is None:
+        raise ValueError(f"no risk model has been published at {root}")
+    return mdl.FittedModel(row["intercept"], tuple(row["coefficients"]), tuple(row["features"]))
+
+
+def export_features_csv(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write labelled site features as CSV with a header and read them back typed."""
+    return _exported(spark, root, {art.FEATURES_CSV: rule_risk_labels(spark, base_dir)}, art.FEATURES_CSV)
+
 
+def export_features_parquet(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write labelled site features as Parquet and read them back."""
+    return _exported(spark, root, {art.FEATURES_PARQUET: rule_risk_labels(spark, base_dir)}, art.FEATURES_PARQUET)
 
-def export_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def export_predictions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Write every scored site as CSV with alerts as JSON text, and read it back."""
-    folder = _export_folder(spark)
-    _, predictions = _predictions(spark, base_dir)
-    art.write_predictions(predictions, folder)
-    return art.read_csv(spark, f"{folder}/{art.PREDICTIONS_CSV}", art.PREDICTIONS_SCHEMA)
+    return _exported(spark, root, _scored_tables(spark, score_sites(labelled_split(spark, base_dir))), art.PREDICTIONS_CSV)
 
 
-def export_insights(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_insights(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Write the nine-column insight table as CSV, and read it back."""
-    folder = _export_folder(spark)
-    _, predictions = _predictions(spark, base_dir)
-    art.write_insights(predictions, folder)
-    return art.read_csv(spark, f"{folder}/{art.INSIGHTS_CSV}", art.INSIGHTS_SCHEMA)
+    return _exported(spark, root, _scored_tables(spark, score_sites(labelled_split(spark, base_dir))), art.INSIGHTS_CSV)
 
 
-def export_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_metrics(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Write the evaluation record as one JSON object, and read it back."""
-    folder = _export_folder(spark)
-    art.write_metrics(metrics_row(spark, score_sites(labelled_split(spark, base_dir))), folder)
-    return spark.read.schema(art.METRICS_SCHEMA).json(f"{folder}/{art.METRICS_JSON}")
+    return _exported(spark, root, _scored_tables(spark, score_sites(labelled_split(spark, base_dir))), art.METRICS_JSON)
 
 
-def run_site_risk(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """The whole site-risk job: clean feeds, features, dedup, rules, split, fit, score, explain, export.
+def publish_site_risk(spark: SparkSession, labelled: DataFrame, root: str) -> DataFrame:
+    """Fit on labelled sites with their split, score, explain and publish all exports as one run; returns the scored sites.
 
-    All five artifacts go to a fresh run folder, then the run is published in
-    one step, so a stopped run never leaves a mix. Raises when no study has
-    features or the training rows hold one label.
+    Raises when there are no sites or the training rows hold one label.
     """
-    root = root or output_root(spark)
-    labelled = materialize(labelled_split(spark, base_dir))
+    labelled = materialize(labelled)
     if labelled.isEmpty():
         raise ValueError("no study produced site features: check that the subject feed has rows with subject and site")
-    run = score_sites(labelled, computed=True)
-    predictions = materialize(with_insights(run.scored).select(*RUN_COLUMNS))
-    metrics = metrics_row(spark, run)
-    run_id = art.new_run_id()
-    folder = art.run_path(root, run_id)
-    art.write_features(run.labelled, folder)
-    art.write_predictions(predictions, folder)
-    art.write_insights(predictions, folder)
-    art.write_metrics(metrics, folder)
-    art.publish(spark, root, run_id)
+    tables = _scored_tables(spark, score_sites(labelled, computed=True))
+    predictions = materialize(tables[art.PREDICTIONS_CSV])
+    tables |= {art.FEATURES_CSV: labelled, art.FEATURES_PARQUET: labelled, art.PREDICTIONS_CSV: predictions, art.INSIGHTS_CSV: predictions}
+    art.publish(spark, root, tables)
     return predictions
 
 
+def run_site_risk(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The whole site-risk job over a folder of feed tables: clean, build features, label, and `publish_site_risk`."""
+    return publish_site_risk(spark, labelled_split(spark, base_dir), root or artifact_root(spark))
+
+
 def site_risk_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the site-risk job over every study in `base_dir` and return the scored, explained sites."""
     return run_site_risk(spark, base_dir)
 
 
+def published_exports(spark: SparkSession, root: str) -> DataFrame:
+    """What dashboards find at `root`: name, format, rows, columns and run of each export of the newest full run."""
+    run_id = art.newest_run(spark, root, art.EXPORTS)
+    found = spark.createDataFrame([], "artifact string, format string, rows bigint, columns array<string>, run_id string")
+    for artifact in art.EXPORTS if run_id else ():
+        name, kind, _ = art.ARTIFACTS[artifact]
+        df = art.read_artifact(spark, root, run_id, artifact)
+        columns = F.array(*map(F.lit, sorted(df.columns)))
+        found = found.union(df.agg(F.count("*").alias("rows")).select(F.lit(name), F.lit(kind), "rows", columns, F.lit(run_id)))
+    return found
+
+
+def dashboard_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the site-risk job and list its exports as dashboards find them."""
+    run_site_risk(spark, base_dir)
+    return published_exports(spark, artifact_root(spark))
+
+
 def artifact_read(spark: SparkSession, root: str) -> DataFrame:
-    """The published predictions, alerts parsed back to arrays; empty when nothing was published.
+    """The newest published predictions, alerts parsed back to arrays; empty when nothing was published.
 
     The metrics of the same run are read back too and must be one record.
     """
-    published = art.read_published(spark, root)
-    records = published.metrics.count()
-    if records > 1:
-        raise ValueError(f"model metrics of the published run hold {records} records, expected one")
-    return published.predictions
+    run_id = art.newest_run(spark, root, [art.PREDICTIONS_CSV, art.METRICS_JSON])
+    records = art.read_artifact(spark, root, run_id, art.METRICS_JSON).count()
+    if run_id and records != 1:
+        raise ValueError(f"model metrics of run {run_id} hold {records} records, expected one")
+    return art.with_alerts_parsed(art.read_artifact(spark, root, run_id, art.PREDICTIONS_CSV))

@@ -49,10 +49,15 @@ def forecast(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     return mdl.score(rows, fitted).withColumnRenamed("risk_probability", "probability"), metrics
 
 
+def sae_discrepancy_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each serious adverse event discrepancy stayed open over a study's deliveries."""
+    return trend.discrepancy_history(read_table(spark, base_dir, "feed_cuts"))
+
+
 def site_risk_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast every site's label at its study's next data cut; the metrics are written beside the other artifacts."""
     rows, metrics = forecast(_history(spark, base_dir))
-    art.write_metrics(metrics, f"{output_root(spark)}/forecast/{source_tag(base_dir)}")
+    art.publish(spark, f"{output_root(spark)}/forecast/{source_tag(base_dir)}", {art.METRICS_JSON: metrics})
     return rows.select(*STUDY_SITE_KEY, "data_cut", "role", "risk_label", "next_label", "probability")
 
 

@@ -1,29 +1,24 @@
 """CSV, Parquet and JSON artifacts of the site-risk job, written from executors.
 
-A run writes every artifact into its own folder `<root>/runs/<run_id>/` and
-only then publishes the run by replacing the small pointer `<root>/current`.
-Readers follow the pointer, so they see one complete set of outputs, never a
-mix of two runs, even when a run stops half way.
+All artifacts of a run go to a folder of its own, `<root>/runs/<run_id>/`. When they are complete, the
+run writes a marker that lists them to `<root>/published/`; nothing is ever replaced. Readers name
+the artifacts they need and get them from the newest marked run that has them all, so they never see
+a mix of runs, and a run that stops half way leaves what was there before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siterisk.operators.sites import FEATURES, STUDY_SITE_KEY
 
-FEATURES_CSV = "site_features_csv"
-FEATURES_PARQUET = "site_features_parquet"
-PREDICTIONS_CSV = "site_risk_predictions"
-INSIGHTS_CSV = "site_ai_insights"
-METRICS_JSON = "model_metrics"
-
 _D = T.DoubleType()
 _S = T.StringType()
 _I = T.IntegerType()
@@ -65,15 +60,31 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("features_used", T.ArrayType(_S)),
     ]
 )
-_POINTER_SCHEMA = "run_id string, path string, published_at string"
-
-
-def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-
-def run_path(root: str, run_id: str) -> str:
-    return f"{root}/runs/{run_id}"
+MODEL_SCHEMA = T.StructType(
+    [
+        T.StructField("intercept", _D),
+        T.StructField("coefficients", T.ArrayType(_D)),
+        T.StructField("features", T.ArrayType(_S)),
+    ]
+)
+#: Name, format and schema of each artifact, by the folder it has within a run.
+FEATURES_CSV = "site_features_csv"
+FEATURES_PARQUET = "site_features_parquet"
+PREDICTIONS_CSV = "site_risk_predictions"
+INSIGHTS_CSV = "site_ai_insights"
+METRICS_JSON = "model_metrics"
+MODEL_JSON = "risk_model"
+ARTIFACTS = {
+    FEATURES_CSV: ("site_features", "csv", LABELLED_SCHEMA),
+    FEATURES_PARQUET: ("site_features", "parquet", LABELLED_SCHEMA),
+    PREDICTIONS_CSV: ("site_risk_predictions", "csv", PREDICTIONS_SCHEMA),
+    INSIGHTS_CSV: ("site_ai_insights", "csv", INSIGHTS_SCHEMA),
+    METRICS_JSON: ("model_metrics", "json", METRICS_SCHEMA),
+    MODEL_JSON: ("risk_model", "json", MODEL_SCHEMA),
+}
+#: What dashboards show; the model itself is for later scoring.
+EXPORTS = (FEATURES_CSV, FEATURES_PARQUET, PREDICTIONS_CSV, INSIGHTS_CSV, METRICS_JSON)
+MARKER_SCHEMA = "run_id string, published_at string, artifacts array<string>"
 
 
 # Keep text exact: Spark's CSV writer and reader would otherwise trim outer spaces.
@@ -99,82 +110,48 @@ def with_alerts_parsed(df: DataFrame) -> DataFrame:
     return df.withColumn("alerts", F.from_json(F.col("alerts"), T.ArrayType(_S)))
 
 
-def write_features(labelled: DataFrame, folder: str) -> None:
-    rows = labelled.select(*LABELLED_SCHEMA.fieldNames())
-    write_csv(rows, f"{folder}/{FEATURES_CSV}")
-    rows.write.mode("overwrite").parquet(f"{folder}/{FEATURES_PARQUET}")
-
-
-def write_predictions(predictions: DataFrame, folder: str) -> None:
-    rows = with_alerts_as_json(predictions.select(*PREDICTIONS_SCHEMA.fieldNames()))
-    write_csv(rows, f"{folder}/{PREDICTIONS_CSV}")
-
-
-def write_insights(predictions: DataFrame, folder: str) -> None:
-    rows = with_alerts_as_json(predictions.select(*INSIGHTS_SCHEMA.fieldNames()))
-    write_csv(rows, f"{folder}/{INSIGHTS_CSV}")
-
-
-def write_metrics(metrics: DataFrame, folder: str) -> None:
-    """The one-row metrics table as a single JSON object."""
-    metrics.select(*METRICS_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").json(f"{folder}/{METRICS_JSON}")
-
-
-def publish(spark: SparkSession, root: str, run_id: str) -> None:
-    """Point readers at a fully written run (a one-row JSON replaced in one step)."""
-    now = dt.datetime.now(dt.timezone.utc).isoformat()
-    pointer = spark.createDataFrame([(run_id, run_path(root, run_id), now)], _POINTER_SCHEMA)
-    pointer.coalesce(1).write.mode("overwrite").json(f"{root}/current")
-
-
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """Folder of the last published run, or None when nothing was published."""
+def prepared(df: DataFrame, artifact: str) -> DataFrame:
+    """The artifact's columns of `df`, with alerts as JSON text."""
+    _, _, schema = ARTIFACTS[artifact]
+    rows = df.select(*schema.fieldNames())
+    return with_alerts_as_json(rows) if "alerts" in schema.fieldNames() else rows
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write the artifacts of one run, then the marker that makes them visible together. Returns the run's id."""
+    now = dt.datetime.now(dt.timezone.utc)
+    run_id = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    for artifact, df in tables.items():
+        path, rows = f"{root}/runs/{run_id}/{artifact}", prepared(df, artifact)
+        kind = ARTIFACTS[artifact][1]
+        if kind == "csv":
+            write_csv(rows, path)
+        elif kind == "json":
+            rows.coalesce(1).write.json(path)
+        else:
+            rows.write.parquet(path)
+    marker = spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).isoformat(), list(tables))], MARKER_SCHEMA)
+    marker.coalesce(1).write.json(f"{root}/published/{run_id}")
+    return run_id
+
+
+def newest_run(spark: SparkSession, root: str, artifacts: Iterable[str]) -> str | None:
+    """The id of the newest complete run that has all of `artifacts`; None if there is none."""
     try:
-        row = spark.read.schema(_POINTER_SCHEMA).json(f"{root}/current").first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        markers = spark.read.schema(MARKER_SCHEMA).json(f"{root}/published/*")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return None if row is None else row["path"]
+    has_all = F.size(F.array_intersect("artifacts", F.array(*map(F.lit, artifacts)))) == len(set(artifacts))
+    row = markers.filter(has_all).agg(F.max(F.struct("published_at", "run_id")).alias("newest")).first()
+    return row["newest"]["run_id"] if row["newest"] else None
 
 
-def _read_or_empty(spark: SparkSession, folder: str | None, name: str, schema: T.StructType, fmt: str) -> DataFrame:
-    if folder is None:
+def read_artifact(spark: SparkSession, root: str, run_id: str | None, artifact: str) -> DataFrame:
+    """One artifact of a run as it was written; without a run, an empty table with its columns."""
+    _, kind, schema = ARTIFACTS[artifact]
+    if run_id is None:
         return spark.createDataFrame([], schema)
-    path = f"{folder}/{name}"
-    try:
-        reader = spark.read.schema(schema)
-        df = reader.options(**CSV_READ_OPTIONS).csv(path) if fmt == "csv" else reader.json(path)
-        df.limit(0).collect()
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def read_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Published predictions with alerts parsed back to an array; empty, typed, when absent."""
-    df = _read_or_empty(spark, current_run(spark, root), PREDICTIONS_CSV, PREDICTIONS_SCHEMA, "csv")
-    return with_alerts_parsed(df)
-
-
-def read_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Published model metrics as one record; empty, typed, when absent."""
-    return _read_or_empty(spark, current_run(spark, root), METRICS_JSON, METRICS_SCHEMA, "json")
-
-
-@dataclass
-class PublishedArtifacts:
-    """What dashboards read: the published predictions and the model's evaluation record."""
-
-    predictions: DataFrame
-    metrics: DataFrame
-
-
-def read_published(spark: SparkSession, root: str) -> PublishedArtifacts:
-    """Both artifacts of the last published run, read through one pointer so they come from the same run."""
-    folder = current_run(spark, root)
-    predictions = with_alerts_parsed(_read_or_empty(spark, folder, PREDICTIONS_CSV, PREDICTIONS_SCHEMA, "csv"))
-    metrics = _read_or_empty(spark, folder, METRICS_JSON, METRICS_SCHEMA, "json")
-    return PublishedArtifacts(predictions, metrics)
+    path = f"{root}/runs/{run_id}/{artifact}"
+    return read_csv(spark, path, schema) if kind == "csv" else spark.read.schema(schema).format(kind).load(path)

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "studies",
+    "feed_cuts",
     "study_files",
     "subject_metrics",
     "open_issues",

@@ -14,7 +14,7 @@ def test_site_risk_command_publishes_a_run(spark, sf0001, scratch_dir, capsys):
     finally:
         spark.conf.unset(OUTPUT_DIR_CONF)
     assert "scored" in capsys.readouterr().out
-    assert art.current_run(spark, out) is not None
+    assert art.newest_run(spark, out, art.EXPORTS) is not None
 
 
 def test_scale_settings_size_partitions_from_input():

@@ -5,32 +5,82 @@ import os
 
 import pytest
 
+from siterisk.operators.sites import FEATURES
 from siterisk.plans import site_model as m
 from siterisk.plans import site_risk as sr
+from siterisk.plans.intake import workbook_feed_ingest
+from siterisk.plans.workbook_risk import score_new_sites, workbook_site_risk_run
 from siterisk.sinks import artifacts as art
 
 
 def test_site_risk_run_publishes_one_complete_set(spark, sf0001, scratch_dir):
     root = os.path.join(scratch_dir, "out")
-    assert art.current_run(spark, root) is None
-    assert m.artifact_read(spark, root).count() == 0
-    first = m.run_site_risk(spark, sf0001, root)
-    rows = first.count()
-    run1 = art.current_run(spark, root)
+    assert m.artifact_read(spark, root).count() == m.published_exports(spark, root).count() == 0
+    rows = m.run_site_risk(spark, sf0001, root).count()
+    first = m.published_exports(spark, root).collect()
     m.run_site_risk(spark, sf0001, root)
-    run2 = art.current_run(spark, root)
-    assert run1 != run2
+    second = m.published_exports(spark, root).collect()
+    expected = {("site_features", "csv"), ("site_features", "parquet"), ("site_risk_predictions", "csv"), ("site_ai_insights", "csv"), ("model_metrics", "json")}
+    for found in (first, second):
+        assert {(r.artifact, r.format) for r in found} == expected and len(found) == 5
+        assert {r.rows for r in found if r.format != "json"} == {rows} and len({r.run_id for r in found}) == 1
+    assert first[0].run_id < second[0].run_id
+    assert [r.columns for r in first if r.artifact == "site_ai_insights"] == [sorted(art.INSIGHTS_SCHEMA.fieldNames())]
     back = m.artifact_read(spark, root)
-    assert back.count() == rows
-    published = art.read_published(spark, root)
-    metrics = published.metrics.collect()
-    assert len(metrics) == 1 and metrics[0]["train_rows"] + metrics[0]["test_rows"] == rows
-    assert back.schema["alerts"].dataType.simpleString() == "array<string>"
-    files = [f for f in os.listdir(f"{run2.removeprefix('file:')}/{art.METRICS_JSON}") if f.endswith(".json")]
-    lines = [ln for f in files for ln in open(f"{run2.removeprefix('file:')}/{art.METRICS_JSON}/{f}") if ln.strip()]
+    assert back.count() == rows and back.schema["alerts"].dataType.simpleString() == "array<string>"
+    folder = f"{root}/runs/{second[0].run_id}/{art.METRICS_JSON}"
+    lines = [line for f in os.listdir(folder) if f.endswith(".json") for line in open(f"{folder}/{f}") if line.strip()]
     assert len(lines) == 1 and set(json.loads(lines[0])) >= {"train_rows", "test_rows", "features_used"}
 
 
+def test_a_run_that_stops_leaves_the_one_before(spark, sf0001, scratch_dir, monkeypatch):
+    root = os.path.join(scratch_dir, "out")
+    exported = sorted(map(str, m.export_predictions(spark, sf0001, root).drop("alerts").collect()))
+    run_id = art.newest_run(spark, root, [art.METRICS_JSON])
+    writes, write = [], art.write_csv
+
+    def stop_at_second(df, path):
+        writes.append(path)
+        if len(writes) == 2:
+            raise RuntimeError("stopped")
+        write(df, path)
+
+    monkeypatch.setattr(art, "write_csv", stop_at_second)
+    with pytest.raises(RuntimeError):
+        m.run_site_risk(spark, sf0001, root)
+    assert os.path.exists(writes[0]) and art.newest_run(spark, root, [art.METRICS_JSON]) == run_id
+    assert sorted(map(str, m.artifact_read(spark, root).drop("alerts").collect())) == exported
+
+
+def test_features_alone_do_not_hide_the_predictions(spark, sf0001, scratch_dir):
+    root = os.path.join(scratch_dir, "out")
+    rows = m.export_metrics(spark, sf0001, root).first()
+    m.export_features_parquet(spark, sf0001, root)
+    assert m.artifact_read(spark, root).count() == rows.train_rows + rows.test_rows
+    assert art.newest_run(spark, root, art.EXPORTS) is None
+
+
+def test_stored_model_scores_without_training(spark, sf0001, scratch_dir, monkeypatch):
+    """The sites a model was learned from get the same probability from the stored model."""
+    root = os.path.join(scratch_dir, "out")
+    with pytest.raises(ValueError, match="no risk model"):
+        m.stored_model(spark, root)
+    known = {tuple(r)[:5]: r.risk_probability for r in m.export_predictions(spark, sf0001, root).collect()}
+    monkeypatch.setattr(m.mdl, "fit_logistic", None)
+    scored = score_new_sites(spark, sr.rule_risk_labels(spark, sf0001), root).collect()
+    assert {tuple(r)[:5]: r.risk_probability for r in scored} == pytest.approx(known)
+
+
+def test_workbooks_and_tables_give_the_same_sites(spark, sf0001):
+    """The job on workbooks has the features that the feeds in them have, and publishes a full run."""
+    found = workbook_site_risk_run(spark, sf0001)
+    features = {(r.study_folder, r.site_id): r for r in workbook_feed_ingest(spark, sf0001).collect()}
+    rows = found.collect()
+    assert rows and len({(r.site_id, r.country, r.project_name) for r in rows}) == len(rows)
+    for r in rows:
+        assert [r[f] for f in FEATURES] == pytest.approx([features[r.study_folder, r.site_id][f] for f in FEATURES])
+
+
 def _text_key(row):
     return tuple(str(v) for v in row)
 

@@ -11,6 +11,7 @@ CASES = [
     (q.missingness, sql.MISSINGNESS_SQL),
     (q.duplicate_rate, sql.DUPLICATE_RATE_SQL),
     (q.value_outliers, sql.VALUE_OUTLIERS_SQL),
+    (q.site_value_anomalies, sql.SITE_VALUE_ANOMALIES_SQL),
     (q.protocol_deviations, sql.PROTOCOL_DEVIATIONS_SQL),
     (q.quality_score, sql.QUALITY_SCORE_SQL),
     (q.freshness, sql.FRESHNESS_SQL),

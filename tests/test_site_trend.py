@@ -6,10 +6,12 @@ import os
 import pytest
 
 from siterisk.operators.model import OneClassTrainingError
-from siterisk.operators.trend import site_history
-from siterisk.plans.site_trend import forecast, site_risk_forecast, site_risk_stream, site_risk_trend
+from siterisk.operators.trend import discrepancy_history, site_history
+from siterisk.plans.site_trend import forecast, sae_discrepancy_history, site_risk_forecast, site_risk_stream, site_risk_trend
+from siterisk.plans.site_trend_sql import SAE_DISCREPANCY_HISTORY_SQL
 from siterisk.streaming.monitoring_streams import StreamSource
 from siterisk.streaming.site_risk import site_risk_stream as run_stream
+from tests.compare import assert_same_rows
 
 KEY = "study_folder string, subject_id string, site_id string, country string, region string, project_name string"
 CUTS = "study_folder string, data_cut date, feed string, subject string, value string"
@@ -82,3 +84,17 @@ def test_forecast_beats_the_best_constant(spark, sf0001):
     share = sum(r.next_label for r in train) / len(train)
     loss = lambda p, y: -log(max(1e-300, p if y else 1 - p))
     assert sum(loss(r.probability, r.next_label) for r in train) <= sum(loss(share, r.next_label) for r in train) + 1e-6
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_discrepancy_history_matches_reference_sql(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    assert_same_rows(sae_discrepancy_history(spark, base), base, SAE_DISCREPANCY_HISTORY_SQL)
+
+
+def test_discrepancy_that_pauses_and_ends(spark):
+    apr = dt.date(2024, 4, 30)
+    listed = [("1", JAN, "DM-1"), ("1", MAR, " DM-1 "), ("1", MAR, "DM-1"), (None, FEB, "DM-1"), ("1", apr, None), ("2", apr, "DM-1")]
+    rows = [("A", cut, "sae_discrepancies", subject, value) for subject, cut, value in listed] + [("A", dt.date(2024, 5, 31), "open_issues", "1", "3")]
+    found = {tuple(r)[1:] for r in discrepancy_history(spark.createDataFrame(rows, CUTS)).collect()}
+    assert found == {("1", "DM-1", JAN, MAR, 1, apr, 90), ("2", "DM-1", apr, apr, 0, None, 0)}
