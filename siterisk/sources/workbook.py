@@ -15,6 +15,7 @@ import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import chain, islice
 from xml.etree.ElementTree import fromstring, iterparse
 from xml.parsers import expat
 
@@ -33,68 +34,66 @@ ROWS_PER_BATCH = 20000
 #: What reading a damaged or locked workbook raises.
 UNREADABLE = (*DAMAGED, KeyError, SyntaxError, expat.ExpatError)
 
-_NS = {
-    "main": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "rel": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "pkg": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-_M = "{%s}" % _NS["main"]
 # Built-in number formats that display dates or times (ECMA-376 Part 1, 18.8.30).
 _DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
-_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+#: Day 0 of a workbook that counts from 1900, and of one that counts from 1904.
+_EPOCHS = {False: dt.datetime(1899, 12, 30), True: dt.datetime(1904, 1, 1)}
 
 
 def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+    letters = re.match(r"[A-Z]+", ref)
+    if not letters:
+        raise ValueError(f"cell reference {ref!r}")
     n = 0
-    for ch in letters:
+    for ch in letters.group(0):
         n = n * 26 + (ord(ch) - 64)
     return n - 1
 
 
-def _text(el) -> str:
+def _text(el, ns: str) -> str:
     """Plain or formatted text, without the reading aids that some languages add."""
-    return "".join(t.text or "" for path in (f"{_M}t", f"{_M}r/{_M}t") for t in el.findall(path))
+    return "".join(t.text or "" for path in (f"{ns}t", f"{ns}r/{ns}t") for t in el.findall(path))
 
 
-def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+def _sheets(z: zipfile.ZipFile, book, ns: str) -> list[tuple[str, str]]:
     """Name and part path of each sheet, in the order in which the workbook lists them."""
     targets = {}
     if "xl/_rels/workbook.xml.rels" in z.namelist():
         targets = {rel.get("Id"): rel.get("Target") for rel in fromstring(z.read("xl/_rels/workbook.xml.rels"))}
     found = []
-    for n, sheet in enumerate(fromstring(z.read("xl/workbook.xml")).iterfind(f"{_M}sheets/{_M}sheet"), start=1):
-        target = targets.get(sheet.get("{%s}id" % _NS["rel"]), f"worksheets/sheet{n}.xml")
+    for n, sheet in enumerate(book.iterfind(f"{ns}sheets/{ns}sheet"), start=1):
+        link = next((v for k, v in sheet.items() if k.endswith("}id")), None)
+        target = targets.get(link, f"worksheets/sheet{n}.xml")
         path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         found.append((sheet.get("name", ""), path))
     return found
 
 
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+def _shared_strings(z: zipfile.ZipFile, ns: str) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     out = []
     with z.open("xl/sharedStrings.xml") as fh:
         for _, el in iterparse(fh):
-            if el.tag == f"{_M}si":
-                out.append(_text(el))
+            if el.tag == f"{ns}si":
+                out.append(_text(el, ns))
                 el.clear()
     return out
 
 
-def _date_styles(z: zipfile.ZipFile) -> set[int]:
+def _date_styles(z: zipfile.ZipFile, ns: str) -> set[int]:
     """Indexes of cell styles whose number format shows a date or time."""
     if "xl/styles.xml" not in z.namelist():
         return set()
     root = fromstring(z.read("xl/styles.xml"))
     custom = set()
-    fmts = root.find(f"{_M}numFmts")
+    fmts = root.find(f"{ns}numFmts")
     if fmts is not None:
         for f in fmts:
             code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", "")).lower()
             if re.search(r"[ymdhs]", code):
                 custom.add(int(f.get("numFmtId")))
-    xfs = root.find(f"{_M}cellXfs")
+    xfs = root.find(f"{ns}cellXfs")
     styles = set()
     if xfs is not None:
         for i, xf in enumerate(xfs):
@@ -104,12 +103,22 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return styles
 
 
-def _serial_to_text(v: str) -> str:
+def _date_text(when: dt.datetime) -> str:
+    return when.date().isoformat() if when.time() == dt.time(0) else when.isoformat(sep=" ")
+
+
+def _serial_to_text(v: str, epoch: dt.datetime) -> str:
     try:
-        when = _EXCEL_EPOCH + dt.timedelta(days=float(v))
+        return _date_text(epoch + dt.timedelta(days=float(v)))
     except (ValueError, OverflowError):  # no date that a calendar knows
         return v
-    return when.date().isoformat() if when.time() == dt.time(0) else when.isoformat(sep=" ")
+
+
+def _iso_to_text(v: str) -> str:
+    try:
+        return _date_text(dt.datetime.fromisoformat(v.strip()).replace(tzinfo=None))
+    except ValueError:
+        return v
 
 
 def _number_text(v: str) -> str:
@@ -124,9 +133,14 @@ def _number_text(v: str) -> str:
 
 @dataclass
 class Workbook:
-    """An open workbook whose parts are all known to be whole."""
+    """An open workbook whose parts are all known to be whole.
+
+    `ns` is the namespace of its elements, which tells the strict variant of the format from the usual one.
+    """
 
     parts: zipfile.ZipFile
+    ns: str
+    epoch: dt.datetime
     sheets: list[tuple[str, str]]
     strings: list[str]
     date_styles: set[int]
@@ -141,7 +155,11 @@ class Workbook:
                     expat.ParserCreate().ParseFile(part)
                 while part.read(1 << 20):  # the end of a part brings the check of its sum
                     pass
-        return cls(z, _sheets(z), _shared_strings(z), _date_styles(z))
+        book = fromstring(z.read("xl/workbook.xml"))
+        ns = book.tag.removesuffix("workbook")
+        settings = book.find(f"{ns}workbookPr")
+        from_1904 = settings is not None and settings.get("date1904", "0") in ("1", "true")
+        return cls(z, ns, _EPOCHS[from_1904], _sheets(z, book, ns), _shared_strings(z, ns), _date_styles(z, ns))
 
     def find(self, sheet: int | str) -> tuple[str, str | None]:
         """Name and part of a sheet by its name or its index from 0; no part if there is none."""
@@ -151,20 +169,22 @@ class Workbook:
 
     def _cell(self, c) -> tuple[str | None, bool]:
         """A cell's text, and whether it is a date."""
-        kind, v = c.get("t", "n"), c.find(f"{_M}v")
+        kind, v = c.get("t", "n"), c.find(f"{self.ns}v")
         if kind == "inlineStr":
-            text = c.find(f"{_M}is")
-            return (None if text is None else _text(text)), False
+            text = c.find(f"{self.ns}is")
+            return (None if text is None else _text(text, self.ns)), False
         if v is None or v.text is None or kind == "e":
             return None, False
         if kind == "s":
             return (self.strings[int(v.text)] if int(v.text) < len(self.strings) else None), False
         if kind == "b":
             return ("true" if v.text.strip() == "1" else "false"), False
-        if kind in ("str", "d"):
-            return v.text, kind == "d"
+        if kind == "str":
+            return v.text, False
+        if kind == "d":
+            return _iso_to_text(v.text), True
         if int(c.get("s", "0")) in self.date_styles:
-            return _serial_to_text(v.text), True
+            return _serial_to_text(v.text, self.epoch), True
         return _number_text(v.text), False
 
     def rows(self, part: str | None) -> Iterator[tuple[int, dict[int, str], set[int]]]:
@@ -174,11 +194,11 @@ class Workbook:
         number = 0
         with self.parts.open(part) as fh:
             for _, el in iterparse(fh):
-                if el.tag != f"{_M}row":
+                if el.tag != f"{self.ns}row":
                     continue
                 number = int(el.get("r", number + 1))
                 cells, dates, at = {}, set(), -1
-                for c in el.iterfind(f"{_M}c"):
+                for c in el.iterfind(f"{self.ns}c"):
                     at = _col_index(c.get("r")) if c.get("r") else at + 1
                     value, is_date = self._cell(c)
                     if value:
@@ -188,6 +208,16 @@ class Workbook:
                 yield number, cells, dates
                 el.clear()
 
+    def sound_rows(self, part: str | None) -> Iterator[tuple[int, dict[int, str], set[int]]]:
+        """The same rows, once all are known to be well-formed. A sheet of many rows is read twice for that, not held."""
+        rows = self.rows(part)
+        held = list(islice(rows, ROWS_PER_BATCH))
+        if len(held) < ROWS_PER_BATCH:
+            return iter(held)
+        for _ in rows:
+            pass
+        return self.rows(part)
+
 
 def iter_sheet_rows(content: bytes, sheet: int | str = 0) -> tuple[str, Iterator[dict[int, str]]]:
     """A sheet's name and its rows as {column index: cell text}; blank cells are absent."""
@@ -228,18 +258,18 @@ def decode_sheet(files: DataFrame, sheet: int | str = 0, columns: dict[str, str]
     def read(content: bytes) -> Iterator[list[tuple]]:
         try:
             book = Workbook.open(content)
+            name, part = book.find(sheet)
+            rows = book.sound_rows(part)
         except UNREADABLE as exc:
             yield [(None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
             return
-        name, part = book.find(sheet)
         raw: list[str] = []
         out = []
-        rows = book.rows(part)
         first = next(rows, None)
         if first and first[0] == 1:
             raw = _row_of(first[1])
         elif first:
-            rows = iter([first, *rows])
+            rows = chain([first], rows)
         yield [(name, 0, raw, None, None, None)]
         names = usable_header_names(raw)
         if columns is not None:
@@ -272,18 +302,21 @@ def sheet_profile(files: DataFrame) -> DataFrame:
     """
 
     def read(content: bytes) -> Iterator[list[tuple]]:
+        found = []
         try:
             book = Workbook.open(content)
+            for index, (name, part) in enumerate(book.sheets):
+                headers, filled = [], 0
+                for number, cells, _ in book.rows(part):
+                    if number == 1:
+                        headers = _row_of(cells)
+                    else:
+                        filled += bool(cells)
+                found.append((index, name, headers, filled))
         except UNREADABLE:
             return
-        for index, (name, part) in enumerate(book.sheets):
-            headers, filled = [], 0
-            for number, cells, _ in book.rows(part):
-                if number == 1:
-                    headers = _row_of(cells)
-                else:
-                    filled += bool(cells)
-            yield [(index, name, headers, filled)]
+        if found:
+            yield found
 
     return expand_files(files, read, PROFILE_COLUMNS)
 

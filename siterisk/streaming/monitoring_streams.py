@@ -17,6 +17,7 @@ from siterisk.operators.quality import DEFAULTS, Thresholds, _as_of
 from siterisk.streaming.upsert_log import batch_writer, read_latest
 
 FRESHNESS_COLUMNS = ("dataset", "records", "last_received_at", "last_visit_date", "age_days", "stale")
+DAY = ["dataset", "visit_date"]
 DAILY_COLUMNS = ("dataset", "visit_date", "records")
 
 
@@ -82,11 +83,11 @@ def daily_count_aggregate(records: DataFrame) -> DataFrame:
     )
 
 
-def run_upsert_stream(aggregate: DataFrame, out_dir: str, checkpoint: str) -> None:
+def run_upsert_stream(aggregate: DataFrame, keys: list[str], out_dir: str, checkpoint: str) -> None:
     """Process everything available, micro-batch by micro-batch, then stop; resumable from `checkpoint`."""
     query = (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(out_dir))
+        .foreachBatch(batch_writer(out_dir, keys))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -101,13 +102,13 @@ def stream_folder(root: str, name: str, source: StreamSource) -> str:
 def records_freshness_stream(spark: SparkSession, source: StreamSource, root: str, as_of=None) -> DataFrame:
     """Run (or resume) the freshness stream and return its result as of any date, which the stored state doesn't depend on."""
     folder = stream_folder(root, "arrivals", source)
-    run_upsert_stream(arrivals_by_day(read_records_stream(spark, source)), f"{folder}/table", f"{folder}/checkpoint")
-    days = read_latest(spark, f"{folder}/table", ["dataset", "visit_date"], ("dataset", "visit_date", "records", "received_at"))
+    run_upsert_stream(arrivals_by_day(read_records_stream(spark, source)), DAY, f"{folder}/table", f"{folder}/checkpoint")
+    days = read_latest(spark, f"{folder}/table", DAY, ("dataset", "visit_date", "records", "received_at"))
     return freshness_from_days(days, as_of)
 
 
 def dataset_daily_counts_stream(spark: SparkSession, source: StreamSource, root: str) -> DataFrame:
     """Run (or resume) the daily-count stream and return its current result table."""
     folder = stream_folder(root, "daily_counts", source)
-    run_upsert_stream(daily_count_aggregate(read_records_stream(spark, source)), f"{folder}/table", f"{folder}/checkpoint")
-    return read_latest(spark, f"{folder}/table", ["dataset", "visit_date"], DAILY_COLUMNS)
+    run_upsert_stream(daily_count_aggregate(read_records_stream(spark, source)), DAY, f"{folder}/table", f"{folder}/checkpoint")
+    return read_latest(spark, f"{folder}/table", DAY, DAILY_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from siterisk.plans import monitoring as batch
 from siterisk.streaming import monitoring_streams as ms
+from siterisk.streaming import upsert_log
 
 
 def _rows(df, cols):
@@ -53,3 +54,22 @@ def test_freshness_stream_resumes_with_new_files(spark, sf0001, scratch_dir):
     expected = ms.freshness_from_days(ms.arrivals_by_day(records))
     cols = list(ms.FRESHNESS_COLUMNS)
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_log_stays_small_and_survives_repeated_batches(spark, scratch_dir, monkeypatch):
+    """After every batch, repeated or stopped half way through a base, the table is that of a plain dictionary."""
+    monkeypatch.setattr(upsert_log, "COMPACT_EVERY", 2)
+    write = upsert_log.batch_writer(scratch_dir, ["k"])
+    table = {}
+    for n in range(11):
+        rows = {n % 3: n, 100 + n: n, None: n}
+        batch = spark.createDataFrame(list(rows.items()), "k int, v int").coalesce(1)
+        write(batch, n)
+        if n in (3, 6, 9):
+            write(batch, n)
+        table |= rows
+        assert dict(map(tuple, upsert_log.read_latest(spark, scratch_dir, ["k"], ["k", "v"]).collect())) == table
+    assert len(os.listdir(scratch_dir)) <= 6
+    # A base that a stop left empty.
+    spark.createDataFrame([], "k int, v int, _batch long").write.mode("overwrite").parquet(f"{scratch_dir}/base-{5 % 2}")
+    assert dict(map(tuple, upsert_log.read_latest(spark, scratch_dir, ["k"], ["k", "v"]).collect())) == table

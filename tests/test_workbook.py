@@ -3,17 +3,21 @@
 import io
 import zipfile
 
-from siterisk.sources.workbook import iter_sheet_rows, usable_header_names
+from siterisk.sources import workbook
+from siterisk.sources.workbook import decode_sheet, iter_sheet_rows, sheet_profile, usable_header_names
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def make(sheet_xml: str, shared: str = "", styles: str = "", second_first: bool = False) -> bytes:
+STRICT = {MAIN: "http://purl.oclc.org/ooxml/spreadsheetml/main", REL: "http://purl.oclc.org/ooxml/officeDocument/relationships"}
+
+
+def make(sheet_xml: str, shared: str = "", styles: str = "", second_first: bool = False, settings: str = "") -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         order = '<sheet name="Notes" r:id="rId2"/><sheet name="Data" r:id="rId1"/>' if second_first else '<sheet name="Data" r:id="rId1"/>'
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{order}</sheets></workbook>')
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}">{settings}<sheets>{order}</sheets></workbook>')
         z.writestr(
             "xl/_rels/workbook.xml.rels",
             '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
@@ -67,3 +71,49 @@ def test_corrupt_bytes_raise_bad_zip():
     except zipfile.BadZipFile:
         return
     raise AssertionError("corrupt bytes must be reported")
+
+
+def strict(book: bytes) -> bytes:
+    """The same workbook with the namespaces of the format's strict variant."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            for usual, other in STRICT.items():
+                text = text.replace(usual, other)
+            new.writestr(name, text)
+    return out.getvalue()
+
+
+def test_variants_and_malformed_cells(spark):
+    """Workbooks that count days from 1904 or use the strict variant are read alike; a malformed cell rejects its workbook."""
+    styles = '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs>'
+    head = '<row r="1"><c r="A1" t="inlineStr"><is><t>Visit</t></is></c></row>'
+    day = head + '<row r="2"><c r="A2" s="1"><v>{}</v></c></row>'
+    iso = head + '<row r="2"><c r="A2" t="d"><v>2024-01-01T00:00:00</v></c></row>'
+    books = {
+        "usual": make(day.format(45292), styles=styles),
+        "mac": make(day.format(45292 - 1462), styles=styles, settings='<workbookPr date1904="1"/>'),
+        "strict": strict(make(day.format(45292), styles=styles)),
+        "iso": strict(make(iso)),
+        "index": make(head + '<row r="2"><c r="A2" t="s"><v>x</v></c></row>'),
+        "reference": make(head + '<row r="2"><c r="?"><v>1</v></c></row>'),
+    }
+    files = spark.createDataFrame([(k, bytearray(v)) for k, v in books.items()], "path string, content binary")
+    rows = decode_sheet(files).collect()
+    good = {"usual", "mac", "strict", "iso"}
+    assert {r.path: r.cells for r in rows if r.row_number == 1} == dict.fromkeys(good, {"visit": "2024-01-01"})
+    assert sorted(r.path for r in rows if r.error) == ["index", "reference"] and len(rows) == 2 * len(good) + 2
+    assert {r.path for r in sheet_profile(files).collect()} == good
+
+
+def test_long_sheets_are_checked_before_any_row(spark, monkeypatch):
+    monkeypatch.setattr(workbook, "ROWS_PER_BATCH", 3)
+    rows = "".join(f'<row r="{n}"><c r="A{n}"><v>{n}</v></c></row>' for n in range(1, 9))
+    bad = rows + '<row r="9"><c r="A9" t="s"><v>x</v></c></row>'
+    assert [n for n, _, _ in workbook.Workbook.open(make(rows)).sound_rows("xl/worksheets/data.xml")] == list(range(1, 9))
+    try:
+        workbook.Workbook.open(make(bad)).sound_rows("xl/worksheets/data.xml")
+    except ValueError:
+        return
+    raise AssertionError("a malformed cell must be reported before the first row")
