@@ -10,10 +10,11 @@ keeps an ordinary (skew-aware) shuffle join.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siterisk.session import persisted
+
 # At most this many rows are broadcast; statistics rows are a few dozen bytes each.
 BROADCAST_ROW_LIMIT = 500_000
 
@@ -23,6 +24,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
     The side is persisted so the count and the join read it once.
     """
-    small = df.persist(StorageLevel.MEMORY_AND_DISK)
+    small = persisted(df)
     rows = small.limit(max_rows + 1).count()
     return F.broadcast(small) if rows <= max_rows else small

@@ -114,7 +114,7 @@ def ingest_archives(uploads: DataFrame, raw_root: str) -> DataFrame:
     The listing has the first-sheet row count of each workbook, and a row with its status for each damaged
     workbook or archive. Archives are told apart by `archive`.
     """
-    raw = archives.keep_raw_copies(archives.extract_members(uploads), raw_root).join(uploads.select("archive").distinct(), "archive", "left_semi")
+    raw = archives.keep_raw_copies(uploads, raw_root)
     decoded = workbook.decode_sheet(raw.where("status = 'ok'").select("archive", "member", "content"))
     rows = decoded.groupBy("archive", "member").agg(
         F.count_if(F.col("row_number") > 0).alias("rows"), F.max("error").alias("decode_error")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from siterisk.operators import quality as qa
 from siterisk.plans import intake
 from siterisk.plans.monitoring import records
-from siterisk.session import materialize, output_root, share, source_tag
+from siterisk.session import materialize, output_root, released, share, source_tag
 from siterisk.sinks import zones
 from siterisk.sources import archives, listing
 from siterisk.sources.tables import read_table, table_path
@@ -170,7 +170,8 @@ def run_monitoring(spark: SparkSession, base_dir: str, as_of=None, run_id: str |
 
 def monitoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the monitoring job and return its per-dataset summary as written."""
-    run_monitoring(spark, base_dir)
+    with released():
+        run_monitoring(spark, base_dir)
     return spark.read.parquet(f"{reports_folder(output_root(spark), default_run_id())}/dataset_summary")
 
 
@@ -200,15 +201,21 @@ def summary_with_alerts(results: MonitoringResults) -> DataFrame:
     )
 
 
+def monitoring_report(members: DataFrame, root: str, as_of=None) -> DataFrame:
+    """Run the monitoring job on workbooks of monitoring data and return its report per dataset as written."""
+    report = f"{reports_folder(root, default_run_id(as_of))}/dataset_report"
+    with released():
+        summary_with_alerts(monitor_members(members, root, as_of)).write.mode("overwrite").parquet(report)
+    return members.sparkSession.read.parquet(report)
+
+
 def archive_monitoring_run(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """The monitoring job from the uploaded archives on: raw copies first, then records, checks, risk and alerts."""
     root = f"{output_root(spark)}/archive_monitoring/{source_tag(base_dir)}"
-    uploads = intake.uploaded_archives(spark, base_dir)
-    raw = archives.keep_raw_copies(archives.extract_members(uploads), f"{root}/raw")
-    members = raw.join(uploads.select("archive").distinct(), "archive", "left_semi")
-    return summary_with_alerts(monitor_members(members, root, as_of))
+    with released():
+        return monitoring_report(archives.keep_raw_copies(intake.uploaded_archives(spark, base_dir), f"{root}/raw"), root, as_of)
 
 
 def folder_monitoring_run(spark: SparkSession, folder: str, root: str, as_of=None) -> DataFrame:
     """The same job from a folder of workbooks."""
-    return summary_with_alerts(monitor_members(intake.folder_members(spark, folder), root, as_of))
+    return monitoring_report(intake.folder_members(spark, folder), root, as_of)

@@ -3,11 +3,38 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.siterisk.outputDir"
+_owned: ContextVar[list[DataFrame] | None] = ContextVar("owned", default=None)
+
+
+@contextmanager
+def released() -> Iterator[None]:
+    """Release, at the end of the block, every table that the library persisted within it.
+
+    For jobs that write their results: what they return must be read from there, not from a persisted table.
+    """
+    outer = _owned.set([])
+    try:
+        yield
+    finally:
+        for df in _owned.get():
+            df.unpersist()
+        _owned.reset(outer)
+
+
+def persisted(df: DataFrame) -> DataFrame:
+    """`df` kept in memory and on disk until the end of the job that `released` encloses, if any."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _owned.get() is not None:
+        _owned.get().append(df)
+    return df
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -32,7 +59,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return persisted(df)
 
 
 def share(df: DataFrame) -> DataFrame:
@@ -42,7 +69,7 @@ def share(df: DataFrame) -> DataFrame:
     once for every consumer; a lost block is recomputed from its lineage. Use
     `materialize` instead where a job must cut the lineage.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return persisted(df)
 
 
 def source_tag(path: str) -> str:

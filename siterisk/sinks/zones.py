@@ -1,7 +1,8 @@
 """Curated-zone publishing and the alert log.
 
 The curated zone uses dynamic partition overwrite: a write replaces exactly the
-datasets it holds rows for. A run's alerts have a folder of their own, which a
+datasets it holds rows for. A list of the datasets of each write, made last, tells readers
+which of the zone's folders are current. A run's alerts have a folder of their own, which a
 rerun replaces whole, also when it raises no alert.
 """
 
@@ -9,7 +10,9 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siterisk.sinks.artifacts import CSV_OPTIONS
@@ -17,6 +20,7 @@ from siterisk.sinks.artifacts import CSV_OPTIONS
 CURATED = "curated/monitoring_records"
 CURATED_CSV = "curated_csv/monitoring_records"
 QUALITY_REPORT = "reports/quality_score"
+SNAPSHOTS = "curated/current_datasets"
 ALERT_LOG = "logs/alerts"
 
 ALERT_LOG_SCHEMA = T.StructType(
@@ -43,15 +47,38 @@ def _dynamic(df: DataFrame, partition: str):
 
 
 def publish_curated(records: DataFrame, quality: DataFrame, root: str) -> None:
-    """Curated Parquet by dataset (each written dataset replaced whole), a CSV copy, and the quality report."""
+    """Curated Parquet by dataset (each written dataset replaced whole), a CSV copy, and the quality report.
+
+    Datasets that `records` no longer has keep their folders but are gone for readers.
+    """
     _dynamic(records, "dataset").parquet(f"{root}/{CURATED}")
     _dynamic(records, "dataset").options(**CSV_OPTIONS).csv(f"{root}/{CURATED_CSV}")
     _dynamic(quality, "dataset").parquet(f"{root}/{QUALITY_REPORT}")
+    newest = _snapshots(records.sparkSession, root)
+    number = (newest.agg(F.max("number")).first()[0] or 0) + 1 if newest else 1
+    # Two slots take turns, so the list before stays readable while this one is written.
+    current = records.agg(F.lit(number).cast("long").alias("number"), F.collect_set("dataset").alias("datasets"))
+    current.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/{number % 2}")
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame | None:
+    """The number and the datasets of the last writes, a row for each; None before the first."""
+    try:
+        return spark.read.schema("number long, datasets array<string>").parquet(f"{root}/{SNAPSHOTS}/*")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_curated(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The curated records. The declared schema keeps dataset names such as `007` as text."""
-    return spark.read.schema(schema).parquet(f"{root}/{CURATED}").select(*schema.names)
+    """The curated records of the current datasets. The declared schema keeps dataset names such as `007` as text."""
+    zone = spark.read.schema(schema).parquet(f"{root}/{CURATED}")
+    snapshots = _snapshots(spark, root)
+    if snapshots:
+        newest = snapshots.agg(F.max_by("datasets", "number").alias("datasets"))
+        zone = zone.join(F.broadcast(newest.select(F.explode("datasets").alias("dataset"))), "dataset", "left_semi")
+    return zone.select(*schema.names)
 
 
 def append_alert_log(alerts: DataFrame, run_id: str, root: str) -> None:

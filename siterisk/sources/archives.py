@@ -12,9 +12,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siterisk.operators.broadcast import broadcast_if_small
 from siterisk.sources.expand import expand_files
 
 MEMBER_COLUMNS = "member string, study_folder string, file_name string, size_bytes long, sha256 string, status string, content binary"
+#: Status of an archive without workbooks, which only the raw zone keeps a row for.
+EMPTY = "empty"
 #: What `zipfile` raises for damaged, cut-off, encrypted or unsupported data.
 DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError, ValueError, OSError)
 
@@ -25,10 +28,12 @@ def _members(content: bytes) -> Iterator[list[tuple]]:
     except DAMAGED as exc:
         yield [(None, None, None, None, None, f"corrupt: {exc}", None)]
         return
+    found = False
     for info in z.infolist():
         name = posixpath.basename(info.filename)
         if info.is_dir() or not name.lower().endswith(".xlsx") or name.startswith("~$"):
             continue
+        found = True
         parent = posixpath.basename(posixpath.dirname(info.filename))
         try:
             data = z.read(info)
@@ -36,6 +41,8 @@ def _members(content: bytes) -> Iterator[list[tuple]]:
             yield [(info.filename, parent, name, info.file_size, None, f"corrupt: {exc}", None)]
             continue
         yield [(info.filename, parent, name, len(data), hashlib.sha256(data).hexdigest(), "ok", data)]
+    if not found:
+        yield [(None, None, None, None, None, EMPTY, None)]
 
 
 def archive_files(spark: SparkSession, root: str) -> DataFrame:
@@ -49,21 +56,25 @@ def extract_members(archives: DataFrame) -> DataFrame:
 
     An archive or member that cannot be read gives one row that says so in `status`.
     """
-    return expand_files(archives, _members, MEMBER_COLUMNS)
+    return expand_files(archives, _members, MEMBER_COLUMNS).where(F.col("status") != EMPTY)
 
 
-def keep_raw_copies(members: DataFrame, raw_root: str) -> DataFrame:
-    """Write the members of these archives to the raw zone and read them back.
+def keep_raw_copies(archives: DataFrame, raw_root: str) -> DataFrame:
+    """Write the members of these archives to the raw zone and read them back, in the shape of `extract_members`.
 
     Each archive has its own folder there, named by a hash of `archive`. Sending an archive again
-    replaces its copies and leaves those of all other archives.
+    replaces its copies, also if it holds no workbook any more, and leaves those of all others. Only
+    the folders of these archives are read.
     """
-    spark = members.sparkSession
-    copies = members.withColumn("upload", F.sha1("archive"))
+    spark = archives.sparkSession
+    copies = expand_files(archives, _members, MEMBER_COLUMNS).withColumn("upload", F.sha1("archive"))
     (
         copies.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("upload")
         .parquet(raw_root)
     )
-    return spark.read.schema(copies.schema).parquet(raw_root)
+    zone = spark.read.schema(copies.schema).parquet(raw_root).where(F.col("status") != EMPTY)
+    # Spark prunes the zone's folders at run time by the names of a side that is filtered and broadcast.
+    sent = archives.select(F.sha1("archive").alias("upload")).distinct()
+    return zone.join(broadcast_if_small(sent).where(F.col("upload") > ""), "upload", "left_semi").drop("upload")

@@ -6,6 +6,7 @@ import os
 import zipfile
 
 from siterisk.plans import intake
+from siterisk.plans.monitoring_jobs import archive_monitoring_run, monitoring_run
 from siterisk.sinks import zones
 from siterisk.sources import archives, workbook
 from siterisk.streaming import monitoring_streams as ms
@@ -101,3 +102,42 @@ def test_stream_counts_old_files_and_any_date(spark, scratch_dir):
     early = ms.records_freshness_stream(spark, ms.StreamSource(landing), root, dt.date(2024, 6, 10)).first()
     assert (late.records, late.age_days) == (2, 10)
     assert (early.records, early.age_days) == (2, 9)
+
+
+def test_datasets_that_are_gone_are_not_read(spark, scratch_dir):
+    schema = "dataset string, n int"
+    for rows in ([("a", 1), ("b", 2)], [("b", 3), ("c", 4)], [("c", 5)]):
+        records = spark.createDataFrame(rows, schema)
+        zones.publish_curated(records, records, scratch_dir)
+        assert sorted(map(tuple, zones.read_curated(spark, scratch_dir, records.schema).collect())) == rows
+    records = spark.createDataFrame([], schema)
+    zones.publish_curated(records, records, scratch_dir)
+    assert zones.read_curated(spark, scratch_dir, records.schema).count() == 0
+
+
+def archive(*names: str) -> bytearray:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name in names:
+            z.writestr(name, "made up")
+    return bytearray(out.getvalue())
+
+
+def test_archive_sent_again_without_workbooks(spark, scratch_dir):
+    send = lambda *rows: archives.keep_raw_copies(spark.createDataFrame(rows, "archive string, content binary"), scratch_dir)
+    names = lambda df: sorted((r.archive, r.member) for r in df.collect())
+    assert names(send(("1", archive("a.xlsx", "x/b.xlsx")), ("2", archive("c.xlsx")))) == [("1", "a.xlsx"), ("1", "x/b.xlsx"), ("2", "c.xlsx")]
+    again = send(("1", archive("readme.txt")))
+    assert names(again) == []
+    assert "dynamicpruning" in again._jdf.queryExecution().executedPlan().toString()
+    kept = spark.read.parquet(scratch_dir).where("status = 'ok'")
+    assert names(kept) == [("2", "c.xlsx")]
+
+
+def test_monitoring_run_leaves_no_persisted_table(spark, sf0001):
+    held = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    monitoring_run(spark, sf0001).count()
+    before = held()
+    monitoring_run(spark, sf0001).count()
+    archive_monitoring_run(spark, sf0001).count()
+    assert held() <= before
