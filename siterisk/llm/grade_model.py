@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 #: Most labelled documents that the model learns from. They are chosen by a hash of their key.
 SAMPLE = 12_000
+#: Most features of these documents in all; the rest of the sample is left out beyond them.
+MOST_FEATURES = 10_000_000
 WORD = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+")
 
 
@@ -70,20 +72,28 @@ def fit(rows: list[np.ndarray], values: list[np.ndarray], grades: np.ndarray, n_
 def learn(docs: DataFrame, ratings: DataFrame, n_grades: int, sample: int = SAMPLE, key: str = "doc_id") -> GradeModel:
     """Fit on at most `sample` rated documents of `ratings` (key, grade from 0), the same ones for the same keys.
 
-    Only their hashed features reach the driver. Without any rating, every document gets the same grade.
+    Only their hashed features reach the driver, until there are MOST_FEATURES. Of rows that share a key, the
+    one with the largest text counts. Without any rating, every document gets the same grade.
     """
     chosen = ratings.dropna().groupBy(key).agg(F.min("grade").cast("int").alias("grade")).orderBy(F.xxhash64(key), key).limit(sample)
     texts = docs.select(key, F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), key)
+    texts = texts.groupBy(key).agg(F.max("text").alias("text"), F.first("grade").alias("grade"))
 
     def hashed(batches):
         for batch in batches:
             found = [features(t) for t in batch["text"]]
-            yield pd.DataFrame({"at": [a for a, _ in found], "value": [v for _, v in found], "grade": batch["grade"].to_numpy()})
-
-    rows = texts.select("text", "grade").mapInPandas(hashed, "at array<int>, value array<float>, grade int").toPandas()
-    if rows.empty:
-        return GradeModel(np.zeros(BUCKETS), np.arange(n_grades - 1.0))
-    return fit(rows["at"].tolist(), rows["value"].tolist(), rows["grade"].to_numpy(), n_grades)
+            at, value = ([np.asarray(f[i], kind).tobytes() for f in found] for i, kind in ((0, np.int32), (1, np.float32)))
+            yield pd.DataFrame({"at": at, "value": value, "grade": batch["grade"].to_numpy()})
+
+    at, value, grades, size = [], [], [], 0
+    for row in texts.select("text", "grade").mapInPandas(hashed, "at binary, value binary, grade int").toLocalIterator():
+        size += len(row["at"]) // 4
+        if size > MOST_FEATURES:
+            break
+        at.append(np.frombuffer(row["at"], np.int32))
+        value.append(np.frombuffer(row["value"], np.float32))
+        grades.append(row["grade"])
+    return fit(at, value, np.array(grades), n_grades) if at else GradeModel(np.zeros(BUCKETS), np.arange(n_grades - 1.0))
 
 
 def tail_probabilities(text: Column, model: GradeModel) -> Column:

@@ -113,14 +113,14 @@ def safe_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
 
 
 def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: float = 0.05, key: str = "doc_id", stratum: str = "lang") -> DataFrame:
-    """Every document's measures with `base_failed`, `severity`, the `cutoff` of its stratum and `kept`.
+    """Every row's measures with its mark `row`, `base_failed`, `severity`, the `cutoff` of its stratum and `kept`.
 
     `labels` (key, quality) names good documents by quality 1. With confidence 1 - `error`, for all
     strata at once, cutoffs reject at most the share `risk` of good documents. Repeated rows are each
     judged; a repeated label counts once, as good if any of its rows says so. A null stratum is one of
     its own. Without labels, only the fixed rules apply.
     """
-    own = docs.select(F.col(key), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), F.col("text"))
+    own = docs.select(F.col(key), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), F.col("text"), row_mark(stratum).alias("row"))
     measured = stored(with_measures(own).withColumn("severity", severity()))
     known = labels.groupBy(key).agg(F.max("quality").alias("quality")).filter("quality = 1").select(key)
     cutoffs = safe_cutoffs(measured.join(known, key), risk, error)
@@ -132,7 +132,13 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: float =
     )
 
 
+def row_mark(stratum: str) -> Column:
+    """A hash of what decides about a row."""
+    return F.xxhash64(F.col(stratum).cast("string"), "text")
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` that `judge` keeps, unchanged. Rows that share a key stay if any of them is kept."""
-    key = options.get("key", "doc_id")
-    return docs.join(judge(docs, labels, **options).filter("kept").select(key), key, "left_semi").select(docs.columns)
+    """The rows of `docs` that `judge` keeps, unchanged. Each row is judged for itself, also if others share its key or it has none."""
+    key, stratum = options.get("key", "doc_id"), options.get("stratum", "lang")
+    good = judge(docs, labels, **options).filter("kept").select(F.col(key).alias("_key"), F.col("row").alias("_row"))
+    return docs.join(good, (row_mark(stratum) == good["_row"]) & docs[key].eqNullSafe(good["_key"]), "left_semi")

@@ -44,6 +44,8 @@ MORE_RULES = (
 )
 #: Most alternative strings that a stretch of a pattern may stand for before it is cut.
 MOST_STRINGS = 32
+#: Matches that are placed in one go.
+PART = 256
 
 
 def _mandatory(items) -> tuple[set[str] | None, list[set[str]]]:
@@ -119,7 +121,19 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
         one = F.struct(start, F.lit(order), end, F.lit(rule.kind), F.length(m["value"]) >= rule.least).cast(row)
         return F.struct(end, F.concat(a["out"], F.array(one))).cast(state)
 
-    found = F.aggregate(matches, F.struct(F.lit(0), F.array()).cast(state), step, lambda a: a["out"])
+    # Each step copies its array, so matches are placed in parts of PART, and the parts are joined at the end.
+    parts = f"struct<at:int,out:array<array<{row}>>>"
+
+    def place(all_matches: Column) -> Column:
+        def part(a: Column, i: Column) -> Column:
+            begin = F.struct(a["at"], F.array()).cast(state)
+            return F.aggregate(F.slice(all_matches, i, PART), begin, step, lambda p: F.struct(p["at"], F.concat(a["out"], F.array(p["out"]))).cast(parts))
+
+        begins = F.when(F.size(all_matches) > 0, F.sequence(F.lit(1), F.size(all_matches), F.lit(PART)))
+        return F.flatten(F.aggregate(begins, F.struct(F.lit(0), F.array()).cast(parts), part, lambda a: a["out"]))
+
+    # As the argument of a lambda, the matches are found once.
+    found = F.coalesce(F.element_at(F.transform(F.array(matches), place), 1), F.array().cast(f"array<{row}>"))
     return F.filter(found, lambda x: x["long_enough"])
 
 

@@ -153,7 +153,9 @@ def judge(pages: DataFrame, rules: list[UrlRule], texts: DataFrame, text: str, u
     is allowed unless a rule says otherwise. Each row is judged alone; columns with these names are
     replaced.
     """
-    costs = word_costs(texts, text) | {w: 1.0 for w in unwanted}
+    costs = word_costs(texts, text)
+    rarest = max(costs.values(), default=1.0)
+    costs = {w: rarest for w in unwanted} | costs
     parts = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     parts = parts.withColumn("words", url_words(F.col("host"), F.col("path"), costs))
     odds, prior = fit_bayes(parts.select("words", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))).alias("unwanted")))

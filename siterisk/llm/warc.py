@@ -31,8 +31,8 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def chunks(payload: Column, size: int) -> Column:
-    """A text in parts of at most `size` characters, at least one. None holds the mark that begins a record."""
-    parts = F.split(payload, r"(?<=WARC/1)(?=\.0\r\n)", -1)
+    """A text in parts of at most `size` characters, at least one. None holds the version that begins a record."""
+    parts = F.split(payload, r"(?<=WARC/1)(?=\.0)", -1)
     cut = lambda x: F.transform(
         F.sequence(F.lit(0), F.floor(F.greatest(F.length(x) - 1, F.lit(0)) / size).cast("int")),
         lambda i: F.substr(x, i * size + 1, F.lit(size)),
@@ -70,7 +70,7 @@ def write_archives(pages: DataFrame, path: str, key: str, url: str, payload: str
         "WARC-Type": kind,
         "WARC-Record-ID": F.when(first, name(F.col("id"))).otherwise(F.concat(F.lit("<urn:page:"), "id", F.lit(":"), F.col("chunk") + 1, F.lit(">"))),
         "WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        "WARC-Target-URI": F.regexp_replace("url", r"\s", "%20"),
+        "WARC-Target-URI": F.replace(F.regexp_replace("url", r"\s", "%20"), F.lit("WARC/1.0"), F.lit("WARC/1%2E0")),
         "WARC-Payload-Digest": F.when(first, F.concat(F.lit("sha1:"), "payload_digest")),
         "WARC-Refers-To": F.when(first, name(F.col("refers_to"))),
         "WARC-Segment-Number": F.when(F.col("n") > 1, F.col("chunk") + 1),

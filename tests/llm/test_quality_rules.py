@@ -57,10 +57,19 @@ def test_cutoff_spares_good_documents(spark):
     labels = spark.createDataFrame(labels, "doc_id long, quality int")
     kept = {r.doc_id for r in rules.keep_good(docs, labels).collect()}
     assert kept == {i for i in range(3000) if i % 3} | {-1, -2}
-    assert rules.keep_good(docs, labels.limit(0)).count() == 3003  # rows of one key stay together
+    assert rules.keep_good(docs, labels.limit(0)).count() == 3002  # all but the row without text
     assert rules.keep_good(docs.limit(0), labels).columns == docs.columns
 
 
+def test_rows_are_judged_alone(spark):
+    """Rows without a key stay if they are good, and a bad row goes even if its key has a good one."""
+    clean = " ".join(f"word{i}" for i in range(30))
+    rows = [(None, "en", clean), (None, None, clean), (None, "en", "short"), (1, "en", clean), (1, "en", "short"), (1, "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    kept = rules.keep_good(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(str(r) for r in rows if r[2] == clean)
+
+
 def test_noisy_labels_block_the_cutoff(spark):
     junk = " ".join(f"word{i}***" for i in range(30))
     docs = spark.createDataFrame([(i, "en", junk) for i in range(1000)], "doc_id long, lang string, text string")

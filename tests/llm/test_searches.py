@@ -4,8 +4,9 @@ import base64
 import hashlib
 import random
 import re
+import time
 
-from siterisk.llm import decontamination, grade_model, secret_scan, url_filter, warc
+from siterisk.llm import decontamination, grade_model, line_templates, secret_scan, url_filter, warc
 from siterisk.llm.storage import new_folder
 
 
@@ -123,3 +124,60 @@ def test_leaks_of_questions_with_one_template(spark):
     docs = spark.createDataFrame([(1, asked.format(3, 5)), (2, asked.format(6, 6))], "doc_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()}
     assert found == {(1, 2), (2, 1), (2, 2)}
+
+
+FRENCH = "What is the capital of France today?"
+
+
+def test_short_and_altered_questions(spark):
+    """A question of seven words, one with a word more in its middle, other names at sentence starts, and a number with a separator."""
+    boxes = "Anna has 12 apples in a box. Anna gives 5 apples to her friend. How many apples are left in the box of Anna now?"
+    other = "Maria has 1,200 apples in a box. Maria gives 8 apples to her friend. How many apples are left in the box of Maria now?"
+    mixed = other.replace("Maria gives", "Peter gives")
+    longer = boxes.replace("to her friend", "to her very best friend")
+    plain = "The garden was quiet that morning and nobody had seen the old cat for at least a week."
+    texts = [FRENCH, f"{plain} {FRENCH.lower()} {plain}", other, longer, mixed, plain, "What is the capital of Spain today?", "What is the capital?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, FRENCH), (2, boxes), (3, "How old?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()} == {(0, 1), (1, 1), (2, 2), (3, 2)}
+
+
+def test_only_leaking_rows_go(spark):
+    """Rows without a key, or with the key of a leaking row, stay."""
+    rows = [(None, FRENCH), (None, "clean text"), (None, None), (1, FRENCH), (1, "clean text"), (1, "clean text"), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.without_leaks(docs, spark.createDataFrame([(1, FRENCH)], "item_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(str(r) for r in rows if r[1] != FRENCH)
+
+
+def test_long_texts_take_seconds(spark):
+    began = time.monotonic()
+    hashes = " ".join(["0123456789abcdef" * 2] * 100_000)
+    docs = spark.createDataFrame([(1, hashes), (2, "\n" * 1_000_000 + "End."), (3, "x" * 1_000_000 + "1")], "doc_id long, text string")
+    found = {r.doc_id: len(r.found) for r in secret_scan.scan(docs).collect()}
+    assert found == {1: 100_000, 2: 0, 3: 0}
+    assert decontamination.leaks(docs, spark.createDataFrame([(1, FRENCH)], "item_id long, text string")).count() == 0
+    assert line_templates.drop_boilerplate(docs).count() == 3
+    assert time.monotonic() - began < 60
+
+
+def test_record_borders_within_archives(spark):
+    """Payloads, segments and addresses that end like the first line of a record."""
+    texts = ["WARC/1.0", "a page on WARC/1.0", "x" * 12 + "WARC/1.0" + "y" * 30, "WARC/1.0\r\n" * 5, "WARC/1"]
+    pages = spark.createDataFrame([(i, "http://x/WARC/1.0", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    folder = new_folder(spark)
+    warc.write_archives(pages, folder, "page_id", "url", "html", segment=20)
+    rows = {r.id: (r.payload_bytes, r.payload_digest) for r in warc.read_records(spark, folder).collect()}
+    assert rows == {i: (len(t), base64.b32encode(hashlib.sha1(t.encode()).digest()).decode()) for i, t in enumerate(texts)}
+
+
+def test_repeated_keys_in_the_sample(spark, monkeypatch):
+    """Rows that share a rated key count once, and the number of features is bounded."""
+    seen = []
+    monkeypatch.setattr(grade_model, "fit", lambda at, value, grades, n, **_: seen.append((len(at), sum(map(len, at)))))
+    docs = spark.createDataFrame([(i % 10, f"some words {i % 10}") for i in range(5000)], "doc_id long, text string")
+    ratings = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, grade int")
+    grade_model.learn(docs, ratings, 2)
+    monkeypatch.setattr(grade_model, "MOST_FEATURES", 9)
+    grade_model.learn(docs, ratings, 2)
+    assert seen == [(10, 30), (3, 9)]
