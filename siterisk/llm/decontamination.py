@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siterisk.llm.columns import once
 from siterisk.llm.storage import stored
 from siterisk.operators.broadcast import broadcast_if_small
 
@@ -51,10 +52,10 @@ def template_words(text: Column) -> Column:
     return F.array_remove(F.split(words, " "), "")
 
 
-def windows(words: str, size: int = WINDOW) -> Column:
+def windows(words: Column, size: int = WINDOW) -> Column:
     """Hashes of all windows of `size` words, none for a shorter text."""
-    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.xxhash64(F.slice(words, i, size)))
-    return F.when(F.size(words) >= size, hashes)
+    hashes = lambda w: F.transform(F.sequence(F.lit(1), F.size(w) - size + 1), lambda i: F.xxhash64(F.slice(w, i, size)))
+    return once(words, lambda w: F.when(F.size(w) >= size, hashes(w)))
 
 
 def questions(benchmark: DataFrame, key: str) -> DataFrame:
@@ -71,7 +72,7 @@ def questions(benchmark: DataFrame, key: str) -> DataFrame:
     rows = rows.groupBy("template", slots.alias("slots")).agg(F.min("item").alias("item"))
     rows = rows.groupBy("template").agg(F.min("item").alias("item"), F.collect_list(F.struct("item", "slots")).alias("variants"))
     # Stored, because Spark would move later filters on the hashes below this step and build the template anew for each window.
-    return stored(rows.select("item", "variants", windows("template").alias("hashes")))
+    return stored(rows.select("item", "variants", windows(F.col("template")).alias("hashes")))
 
 
 def covered(places: Column) -> Column:
@@ -89,10 +90,9 @@ def short_leaks(texts: DataFrame, benchmark: DataFrame, item: str) -> DataFrame
     sizes = [r["n"] for r in asked.select("n").distinct().collect()]
     if not sizes:
         return None
-    placed = F.array_union(F.array().cast("array<struct<at:int,hash:bigint>>"), F.flatten(F.array(*[
-        F.transform(F.coalesce(windows("words", n), F.array().cast("array<bigint>")), lambda h, i: F.struct(i.alias("at"), h.alias("hash"))) for n in sizes
-    ])))
-    seen = texts.withColumn("words", plain_words(F.col("text"))).select("mark", F.inline(placed))
+    none = F.array().cast("array<bigint>")
+    placed = lambda w, n: F.transform(F.coalesce(windows(w, n), none), lambda h, i: F.struct(i.alias("at"), h.alias("hash")))
+    seen = texts.select("mark", F.inline(once(plain_words(F.col("text")), lambda w: F.flatten(F.array(*[placed(w, n) for n in sizes])))))
     found = seen.join(broadcast_if_small(asked), "hash").groupBy("mark", "item").agg(F.min("at").alias("at"))
     return found.withColumn("share", F.lit(1.0))
 
@@ -101,7 +101,7 @@ def leaking_texts(texts: DataFrame, benchmark: DataFrame, share: float, item: st
     """(mark, item, at, share) for each text (mark, text) and question in it, at its best place."""
     asked = questions(benchmark, item)
     keys = broadcast_if_small(asked.select("item", F.size("hashes").alias("n"), F.posexplode("hashes").alias("place", "hash")))
-    seen = texts.withColumn("template", template_words(F.col("text"))).select("mark", F.posexplode(windows("template")).alias("at", "hash"))
+    seen = texts.select("mark", F.posexplode(windows(template_words(F.col("text")))).alias("at", "hash"))
     shift = F.col("at") - F.col("place")
     runs = seen.join(keys, "hash").groupBy("mark", "item", shift.alias("shift")).agg(F.first("n").alias("n"), F.sort_array(F.collect_set("place")).alias("places"))
     # Runs at nearly one place belong together. Two ways to group them, so that no border parts those within SHIFT.

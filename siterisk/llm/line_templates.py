@@ -1,99 +1,109 @@
 """Drop boilerplate: lines whose template recurs across documents.
 
 Lines and sentences are parsed like log messages, by a tree of fixed depth: first the number of
-words, then the leading words, then the rest, with every word that holds a digit generalised to a
-variable field. The path of a line is its template.
+words, then the leading words, then the rest. Words that hold a digit are variable fields, and so are
+words with a capital beyond the first: dates, amounts, names and titles. The path of a line is its template.
 
 Copies of a document share all their lines, but those are no boilerplate; near-duplicate removal
-deals with them. So documents are traced to an origin, and copies, also edited ones, have one origin
-in common. A line is dropped if its template occurs in documents of at least `least_docs` origins.
+deals with them. So documents of which at least four fifths recur elsewhere are traced to an origin, which copies, also
+edited ones, have in common; any other document is an origin of its own. A line is dropped if documents of
+`least_docs` origins hold its template. A passage of `passage_words` words in adjacent lines is dropped from two origins on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siterisk.llm.columns import once
 from siterisk.llm.storage import stored
 from siterisk.operators.broadcast import broadcast_if_small
 
 #: Zero-width places after line breaks and sentence ends, so that the parts join up to the text again.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
-VARIABLE = r"[^\s]*[0-9][^\s]*"
+BLANKS = " \t\r\n"
 DEPTH = 3
+#: Part of a document's lines from which it may be a copy.
+COPIED = 0.8
+#: Lines of a passage may be so far apart, with only short ones in between.
+GAP = 3
 
 
-def template(line: Column) -> tuple[Column, Column]:
-    """Number of words of a line, and the hash of its path through the tree."""
-    plain = F.btrim(F.lower(line), F.lit(" \t\r\n"))
-    plain = F.when(F.rlike(plain, F.lit("[0-9]")), F.regexp_replace(plain, VARIABLE, "<*>")).otherwise(plain)
-    words = F.split(plain, " ")
-    leading = [F.get(words, F.lit(i)) for i in range(DEPTH)]
-    return F.size(words), F.xxhash64(F.size(words), *leading, plain)
+def template(words: Column) -> Column:
+    """The hash of a line's path through the tree, from its words with all digits as 0."""
+    variable = lambda x, i: F.contains(x, F.lit("0")) | ((i > 0) & (x != F.lower(x)))
+    fields = F.transform(words, lambda x, i: F.when(variable(x, i), "<*>").otherwise(F.lower(x)))
+    return once(fields, lambda f: F.xxhash64(F.size(f), F.slice(f, 1, DEPTH), f))
 
 
-def long_lines(lines: str, least_words: int) -> Column:
-    """Number of lines with at least `least_words` words, counted by the blanks between them."""
-    plain = lambda x: F.btrim(x, F.lit(" \t\r\n"))
-    blanks = lambda x: F.length(plain(x)) - F.length(F.translate(plain(x), " ", ""))
-    return F.size(F.filter(lines, lambda x: blanks(x) >= least_words - 1))
+def blanks(line: Column) -> Column:
+    """Blanks within a line: its words but one."""
+    plain = F.btrim(line, F.lit(BLANKS))
+    return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit("")))
 
 
-def recurring(placed: DataFrame, least_docs: int) -> DataFrame:
-    """Each `template` of placed (content, middle, hits) that documents of `least_docs` origins hold.
+def recurring(placed: DataFrame) -> DataFrame:
+    """`origins` of each `template` of placed (content, copied, hits) that several have.
 
-    A document whose middle line is rare is an origin of its own. Any other comes from where its middle
-    line comes from: edits move the middle of a copy to a line nearby, so that line stands for the
-    middle that most documents with it have.
+    `copied` is a line that copies of one document have in common, null for a document that is no copy. Edits
+    take that line from some copies, so it stands for the one that most documents with it have.
     """
-    own = F.when(F.col("middle").isNull(), F.col("content")).alias("own")
-    held = placed.select("middle", own, F.explode(F.array_distinct(F.transform("hits", lambda x: x["template"]))).alias("template"))
-    held = stored(held.groupBy("template", "middle", "own").agg(F.count("*").alias("docs")))
-    usual = held.filter("middle is not null").groupBy(F.col("template").alias("middle")).agg(F.max_by("middle", F.struct("docs", "middle")).alias("origin"))
-    traced = held.filter("middle is not null").join(usual, "middle").select("template", "origin").distinct()
-    single = held.filter("middle is null").groupBy("template").agg(F.count("*").alias("origins"))
+    own = F.when(F.col("copied").isNull(), F.col("content")).alias("own")
+    held = placed.select("copied", own, F.explode(F.array_distinct(F.transform("hits", lambda x: x["template"]))).alias("template"))
+    held = stored(held.groupBy("template", "copied", "own").agg(F.count("*").alias("docs")))
+    usual = held.filter("copied is not null").groupBy(F.col("template").alias("copied")).agg(F.max_by("copied", F.struct("docs", "copied")).alias("origin"))
+    traced = held.filter("copied is not null").join(usual, "copied").select("template", "origin").distinct()
+    single = held.filter("copied is null").groupBy("template").agg(F.count("*").alias("origins"))
     origins = single.union(traced.groupBy("template").agg(F.count("*").alias("origins")))
-    return origins.groupBy("template").agg(F.sum("origins").alias("origins")).filter(F.col("origins") >= least_docs).select("template")
+    return origins.groupBy("template").agg(F.sum("origins").alias("origins")).filter("origins > 1")
 
 
-def boilerplate(docs: DataFrame, least_words: int = 5, least_docs: int = 4) -> DataFrame:
-    """For each `row` of docs (row, content, lines) with boilerplate: the positions `drop` of those lines."""
-    n, path = template(F.col("line"))
+def boilerplate(docs: DataFrame, least_words: int, least_docs: int, passage_words: int) -> DataFrame:
+    """For each `row` of docs (row, content, lines) with boilerplate: the positions `drop` of those lines, and `within` long passages."""
     # Counted in a step of its own: beside posexplode, it would run again for every line.
-    counted = docs.withColumn("n_long", long_lines("lines", least_words))
+    counted = docs.withColumn("n_long", F.size(F.filter("lines", lambda x: blanks(x) >= least_words - 1)))
     lines = counted.select("row", "content", "n_long", F.posexplode("lines").alias("at", "line"))
-    lines = stored(lines.select("row", "content", "n_long", "at", n.alias("n"), path.alias("template")).filter(F.col("n") >= least_words).drop("n"))
+    words = F.split(F.btrim(F.translate("line", "123456789", "000000000"), F.lit(BLANKS)), " ")
+    lines = lines.withColumn("words", words).filter(F.size("words") >= least_words)
+    lines = stored(lines.select("row", "content", "n_long", "at", F.size("words").alias("n"), template(F.col("words")).alias("template")))
     # One row for each template and content, then one for each template: both shrink before their shuffle.
-    spread = lines.select("template", "content").distinct().groupBy("template").agg(F.count("*").alias("docs")).filter(F.col("docs") >= least_docs)
+    spread = lines.select("template", "content").distinct().groupBy("template").agg(F.count("*").alias("docs")).filter("docs > 1").select("template")
     shared = lines.join(spread, "template").groupBy("row").agg(
-        F.first("content").alias("content"),
-        F.first("n_long").alias("n_long"),
-        F.sort_array(F.collect_set(F.struct("docs", "template", "at")), False).alias("hits"),
+        F.first("content").alias("content"), F.first("n_long").alias("n_long"), F.collect_list(F.struct("template", "at", "n")).alias("hits")
     )
-    # Lines without a hit are the rarest, so the middle line of all is found from the top.
-    middle = F.get("hits", F.floor(F.col("n_long") / 2).cast("int"))["template"]
-    placed = stored(shared.select("row", "content", middle.alias("middle"), "hits"))
-    hits = placed.select("row", F.inline("hits")).select("row", "template", "at")
-    return hits.join(broadcast_if_small(recurring(placed, least_docs)), "template").groupBy("row").agg(F.collect_set("at").alias("drop"))
+    copied = F.when(F.size("hits") > COPIED * F.col("n_long"), F.array_min(F.transform("hits", lambda x: x["template"])))
+    placed = stored(shared.select("row", "content", copied.alias("copied"), "hits"))
+    hits = placed.select("row", F.inline("hits")).join(broadcast_if_small(recurring(placed)), "template")
+    order = Window.partitionBy("row").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(order) > GAP, F.lit(True))
+    hits = hits.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order))
+    passages = hits.groupBy("row", "passage").agg(
+        (F.sum("n") >= passage_words).alias("long"), F.collect_list(F.struct("at", "origins")).alias("hits"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
+    single = F.transform(F.filter("hits", lambda x: F.col("long") | (x["origins"] >= least_docs)), lambda x: x["at"])
+    within = F.when(F.col("long"), F.sequence("first", "last")).otherwise(F.array().cast("array<int>"))
+    found = passages.groupBy("row").agg(F.flatten(F.collect_list(single)).alias("drop"), F.flatten(F.collect_list(within)).alias("within"))
+    return found.filter(F.size("drop") > 0)
 
 
-def drop_boilerplate(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """`docs` without lines and sentences of at least `least_words` words that recur across documents.
+def drop_boilerplate(docs: DataFrame, key: str = "doc_id", least_words: int = 5, least_docs: int = 4, passage_words: int = 50) -> DataFrame:
+    """`docs` without lines and sentences of at least `least_words` words that recur across documents, and without shared passages.
 
-    Adds `n_lines` and `n_dropped`, replacing columns of these names; all else of a text stays as it
-    is. Texts without boilerplate, null and empty ones are unchanged. A row repeated with the same key
+    Short lines go only within a passage. Adds `n_lines` and `n_dropped`, replacing columns of these names; all else of a
+    text stays as it is. Texts without boilerplate, null and empty ones are unchanged. A row repeated with the same key
     and text counts as one document.
     """
     marked = docs.withColumn("_row", F.xxhash64(key, "text")).withColumn("_lines", F.split(F.coalesce("text", F.lit("")), LINE_ENDS))
-    found = boilerplate(marked.select(F.col("_row").alias("row"), F.xxhash64("text").alias("content"), F.col("_lines").alias("lines")), **options)
-    found = found.select(F.col("row").alias("_row"), F.col("drop").alias("_drop"))
-    kept = F.array_join(F.filter("_lines", lambda x, i: ~F.array_contains("_drop", i)), "")
+    rows = marked.select(F.col("_row").alias("row"), F.xxhash64("text").alias("content"), F.col("_lines").alias("lines"))
+    found = boilerplate(rows, least_words, least_docs, passage_words).select(F.col("row").alias("_row"), F.col("drop").alias("_drop"), F.col("within").alias("_within"))
+    goes = lambda x, i: F.array_contains("_drop", i) | ((blanks(x) < least_words - 1) & F.array_contains("_within", i))
+    lines = F.split(F.coalesce("text", F.lit("")), LINE_ENDS)
     return (
         marked.drop("_lines")
         .join(found, "_row", "left")
-        .withColumn("_lines", F.split(F.coalesce("text", F.lit("")), LINE_ENDS))
-        .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(kept))
-        .withColumn("n_lines", F.size("_lines"))
-        .withColumn("n_dropped", F.coalesce(F.size("_drop"), F.lit(0)))
+        .withColumn("n_lines", F.size(lines))
+        .withColumn("_kept", F.when(F.col("_drop").isNotNull(), F.filter(lines, lambda x, i: ~goes(x, i))))
+        .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "")))
+        .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)))
         .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
     )

@@ -16,6 +16,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siterisk.llm.columns import once
 from siterisk.operators.broadcast import broadcast_if_small
 
 
@@ -132,8 +133,7 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
         begins = F.when(F.size(all_matches) > 0, F.sequence(F.lit(1), F.size(all_matches), F.lit(PART)))
         return F.flatten(F.aggregate(begins, F.struct(F.lit(0), F.array()).cast(parts), part, lambda a: a["out"]))
 
-    # As the argument of a lambda, the matches are found once.
-    found = F.coalesce(F.element_at(F.transform(F.array(matches), place), 1), F.array().cast(f"array<{row}>"))
+    found = F.coalesce(once(matches, place), F.array().cast(f"array<{row}>"))
     return F.filter(found, lambda x: x["long_enough"])
 
 

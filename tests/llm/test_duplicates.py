@@ -1,9 +1,12 @@
 """Near-duplicates, components and boilerplate against brute force. All texts are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 
 from siterisk.llm import components, line_templates, simhash
@@ -102,3 +105,39 @@ def test_boilerplate_in_copies_and_shared_passages(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()}
     assert [rows[i] for i in range(len(texts))] == edited + others + [b for _, b in mixed]
+
+
+def plain_boilerplate(texts, least_docs=4):
+    """Texts without the lines that `least_docs` of them hold, for texts of different lines beside those."""
+    lines = [re.split(r"(?<=\n)|(?<=[.!?] )", x) for x in texts]
+    fields = lambda line: tuple("*" if re.search("[0-9]", w) or (i and w != w.lower()) else w.lower() for i, w in enumerate(line.split()))
+    held = Counter(t for found in lines for t in {fields(x) for x in found})
+    return ["".join(x for x in found if len(x.split()) < 5 or held[fields(x)] < least_docs) for found in lines]
+
+
+@pytest.mark.parametrize("own", [2, 5])
+def test_short_pages_lose_their_footer(spark, own):
+    """Most of each page is boilerplate; names, titles and dates in it differ."""
+    rng = random.Random(own)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    sentence = lambda: " ".join(word() for _ in range(7)).capitalize() + ". "
+    footer = "Posted by {} {} in {}\nAll rights are reserved by its owners.\nThis page was changed on {} March 2024.\nWrite to us if you find any mistake.\n"
+    texts = ["".join(sentence() for _ in range(own)) + "\n" + footer.format(*[word().title() for _ in range(3)], rng.randint(1, 31)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()}
+    assert [found[i] for i in range(200)] == plain_boilerplate(texts)
+    assert all("rights" not in x and "Posted" not in x for x in found.values())
+
+
+def test_passage_that_two_documents_share(spark):
+    """A long passage goes with the short lines within it; a shared line alone stays."""
+    rng = random.Random(4)
+    sentence = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(9)).capitalize() + ". "
+    own = [["".join(sentence() for _ in range(6)) for _ in range(2)] for _ in range(2)]
+    passage = "".join(sentence() + "So it is. " for _ in range(6))
+    line = sentence()
+    texts = [a + passage + line * n + b for (a, b), n in zip(own, (0, 0))] + ["".join(sentence() for _ in range(6)) + line for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_boilerplate(docs).collect()}
+    assert [found[0], found[1]] in ([a + b for a, b in own], [a + "So it is. " + b for a, b in own])
+    assert [found[2], found[3]] == texts[2:]
