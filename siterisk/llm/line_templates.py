@@ -29,17 +29,18 @@ COPIED = 0.8
 GAP = 3
 
 
-def template(words: Column) -> Column:
-    """The hash of a line's path through the tree, from its words with all digits as 0."""
-    variable = lambda x, i: F.contains(x, F.lit("0")) | ((i > 0) & (x != F.lower(x)))
-    fields = F.transform(words, lambda x, i: F.when(variable(x, i), "<*>").otherwise(F.lower(x)))
-    return once(fields, lambda f: F.xxhash64(F.size(f), F.slice(f, 1, DEPTH), f))
+def words_but_one(plain: Column) -> Column:
+    """Blanks within a line without outer ones."""
+    return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit("")))
 
 
-def blanks(line: Column) -> Column:
-    """Blanks within a line: its words but one."""
-    plain = F.btrim(line, F.lit(BLANKS))
-    return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit("")))
+def template(plain: Column) -> Column:
+    """The hash of a line's path through the tree, from a line without outer blanks."""
+    variable = lambda x, i: F.rlike(x, F.lit("[0-9]")) | ((i > 0) & F.rlike(x, F.lit(r"^\p{Lu}")))
+    fields = F.transform(F.split(plain, " "), lambda x, i: F.when(variable(x, i), "<*>").otherwise(F.lower(x)))
+    # Most lines have no variable field, which is told without splitting them.
+    path = F.when(F.rlike(plain, F.lit(r"[0-9]| \p{Lu}")), F.array_join(fields, " ")).otherwise(F.lower(plain))
+    return F.xxhash64(words_but_one(plain), F.substring_index(path, " ", DEPTH), path)
 
 
 def recurring(placed: DataFrame) -> DataFrame:
@@ -60,17 +61,17 @@ def recurring(placed: DataFrame) -> DataFrame:
 
 def boilerplate(docs: DataFrame, least_words: int, least_docs: int, passage_words: int) -> DataFrame:
     """For each `row` of docs (row, content, lines) with boilerplate: the positions `drop` of those lines, and `within` long passages."""
-    # Counted in a step of its own: beside posexplode, it would run again for every line.
-    counted = docs.withColumn("n_long", F.size(F.filter("lines", lambda x: blanks(x) >= least_words - 1)))
-    lines = counted.select("row", "content", "n_long", F.posexplode("lines").alias("at", "line"))
-    words = F.split(F.btrim(F.translate("line", "123456789", "000000000"), F.lit(BLANKS)), " ")
-    lines = lines.withColumn("words", words).filter(F.size("words") >= least_words)
-    lines = stored(lines.select("row", "content", "n_long", "at", F.size("words").alias("n"), template(F.col("words")).alias("template")))
+    lines = docs.select("row", "content", F.posexplode("lines").alias("at", "line"))
+    lines = lines.withColumn("plain", F.btrim("line", F.lit(BLANKS)))
+    lines = lines.withColumn("n", words_but_one(F.col("plain")) + 1).filter(F.col("n") >= least_words)
+    lines = stored(lines.select("row", "content", "at", "n", template(F.col("plain")).alias("template")))
+    lengths = lines.groupBy("row").agg(F.count("*").alias("n_long"))
     # One row for each template and content, then one for each template: both shrink before their shuffle.
     spread = lines.select("template", "content").distinct().groupBy("template").agg(F.count("*").alias("docs")).filter("docs > 1").select("template")
     shared = lines.join(spread, "template").groupBy("row").agg(
-        F.first("content").alias("content"), F.first("n_long").alias("n_long"), F.collect_list(F.struct("template", "at", "n")).alias("hits")
+        F.first("content").alias("content"), F.collect_list(F.struct("template", "at", "n")).alias("hits")
     )
+    shared = shared.join(lengths, "row")
     copied = F.when(F.size("hits") > COPIED * F.col("n_long"), F.array_min(F.transform("hits", lambda x: x["template"])))
     placed = stored(shared.select("row", "content", copied.alias("copied"), "hits"))
     hits = placed.select("row", F.inline("hits")).join(broadcast_if_small(recurring(placed)), "template")
@@ -96,14 +97,15 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", least_words: int = 5,
     marked = docs.withColumn("_row", F.xxhash64(key, "text")).withColumn("_lines", F.split(F.coalesce("text", F.lit("")), LINE_ENDS))
     rows = marked.select(F.col("_row").alias("row"), F.xxhash64("text").alias("content"), F.col("_lines").alias("lines"))
     found = boilerplate(rows, least_words, least_docs, passage_words).select(F.col("row").alias("_row"), F.col("drop").alias("_drop"), F.col("within").alias("_within"))
-    goes = lambda x, i: F.array_contains("_drop", i) | ((blanks(x) < least_words - 1) & F.array_contains("_within", i))
-    lines = F.split(F.coalesce("text", F.lit("")), LINE_ENDS)
-    return (
-        marked.drop("_lines")
-        .join(found, "_row", "left")
-        .withColumn("n_lines", F.size(lines))
-        .withColumn("_kept", F.when(F.col("_drop").isNotNull(), F.filter(lines, lambda x, i: ~goes(x, i))))
-        .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "")))
-        .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)))
-        .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
-    )
+    short = lambda x: words_but_one(F.btrim(x, F.lit(BLANKS))) < least_words - 1
+    goes = lambda x, i: F.array_contains("_drop", i) | (F.array_contains("_within", i) & short(x))
+    def result(lines: Column) -> Column:
+        kept = F.when(F.col("_drop").isNotNull(), F.filter(lines, lambda x, i: ~goes(x, i)))
+        text = lambda k: F.when(k.isNull(), F.col("text")).otherwise(F.array_join(k, ""))
+        dropped = lambda k: F.coalesce(F.size(lines) - F.size(k), F.lit(0))
+        return once(kept, lambda k: F.struct(text(k).alias("text"), F.size(lines).alias("n_lines"), dropped(k).alias("n_dropped")))
+
+    whole = F.split(F.coalesce("text", F.lit("")), LINE_ENDS)
+    joined = marked.drop("_lines").join(found, "_row", "left").withColumn("_result", once(whole, result))
+    kept = [F.col("_result.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(*kept, "_result.n_lines", "_result.n_dropped")
