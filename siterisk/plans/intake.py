@@ -97,7 +97,7 @@ def workbook_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("study_folder", "path", "file_name", "sheet", "row_number", "cells", "error")
 
 
-def workbook_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def workbook_site_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site features of the studies that delivered workbooks."""
     return features_from_workbooks(read_table(spark, base_dir, "study_workbooks"))
 
@@ -115,12 +115,12 @@ def ingest_archives(uploads: DataFrame, raw_root: str) -> DataFrame:
     workbook or archive. Archives are told apart by `archive`.
     """
     raw = archives.keep_raw_copies(uploads, raw_root)
-    decoded = workbook.decode_sheet(raw.where("status = 'ok'").select("archive", "member", "content"))
-    rows = decoded.groupBy("archive", "member").agg(
+    decoded = workbook.decode_sheet(raw.where("status = 'ok'").select("archive", "member", "sha256", "content"))
+    rows = decoded.groupBy("archive", "member", "sha256").agg(
         F.count_if(F.col("row_number") > 0).alias("rows"), F.max("error").alias("decode_error")
     )
     found = raw.select("archive", "member", "study_folder", "file_name", "size_bytes", "sha256", "status")
-    return found.join(rows, ["archive", "member"], "left")
+    return found.join(rows, ["archive", "member", "sha256"], "left")
 
 
 def uploaded_archives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,8 +130,17 @@ def uploaded_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zip_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Extract the workbooks of all uploads into the raw zone and list them."""
-    return ingest_archives(uploaded_archives(spark, base_dir), f"{output_root(spark)}/raw_zone/{source_tag(base_dir)}")
+    """Extract the workbooks of all uploads into the raw zone and list them, with whether each can be read.
+
+    An archive that is damaged anywhere gives no rows here but one in `rejects`, with the reason.
+    """
+    root = f"{output_root(spark)}/raw_zone/{source_tag(base_dir)}"
+    found = materialize(ingest_archives(uploaded_archives(spark, base_dir), f"{root}/workbooks"))
+    archive_id = F.col("archive").cast("bigint").alias("archive_id")
+    damaged = found.where("status <> 'ok'").groupBy("archive").agg(F.min("status").alias("reason"))
+    damaged.select(archive_id, "reason").write.mode("overwrite").parquet(f"{root}/rejects")
+    sound = found.join(damaged, "archive", "left_anti")
+    return sound.select(archive_id, "member", "size_bytes", "sha256", F.col("decode_error").isNull().alias("readable"))
 
 
 def folder_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from siterisk.operators.sites import FEATURES
 from siterisk.plans import site_model as m
 from siterisk.plans import site_risk as sr
-from siterisk.plans.intake import workbook_feed_ingest
+from siterisk.plans.intake import workbook_site_features
 from siterisk.plans.workbook_risk import score_new_sites, workbook_site_risk_run
 from siterisk.sinks import artifacts as art
 
@@ -74,7 +74,7 @@ def test_stored_model_scores_without_training(spark, sf0001, scratch_dir, monkey
 def test_workbooks_and_tables_give_the_same_sites(spark, sf0001):
     """The job on workbooks has the features that the feeds in them have, and publishes a full run."""
     found = workbook_site_risk_run(spark, sf0001)
-    features = {(r.study_folder, r.site_id): r for r in workbook_feed_ingest(spark, sf0001).collect()}
+    features = {(r.study_folder, r.site_id): r for r in workbook_site_features(spark, sf0001).collect()}
     rows = found.collect()
     assert rows and len({(r.site_id, r.country, r.project_name) for r in rows}) == len(rows)
     for r in rows:

@@ -1,12 +1,14 @@
 """Damaged uploads, old files, reruns and dataset names. All files and rows are made up for the tests."""
 
 import datetime as dt
+import hashlib
 import io
 import os
 import zipfile
 
 from siterisk.plans import intake
 from siterisk.plans.monitoring_jobs import archive_monitoring_run, monitoring_run
+from siterisk.session import output_root, source_tag
 from siterisk.sinks import zones
 from siterisk.sources import archives, workbook
 from siterisk.streaming import monitoring_streams as ms
@@ -141,3 +143,22 @@ def test_monitoring_run_leaves_no_persisted_table(spark, sf0001):
     monitoring_run(spark, sf0001).count()
     archive_monitoring_run(spark, sf0001).count()
     assert held() <= before
+
+
+def test_uploads_are_listed_as_their_raw_copies(spark, scratch_dir):
+    """Readable and damaged workbooks are listed, also two with one path; a damaged archive gives only a reason."""
+    held = [*damaged_books().items(), ("good.xlsx", xlsx(3))]
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name, data in held:
+            z.writestr(name, data)
+    broken = bytearray(archive("a.xlsx", "b.xlsx").replace(b"made up", b"changed", 1))
+    now = dt.datetime(2024, 6, 1)
+    rows = [(1, "a.zip", now, bytearray(out.getvalue())), (2, "b.zip", now, broken), (3, "c.zip", now, bytearray(b"PK no"))]
+    uploads = spark.createDataFrame(rows, "archive_id long, archive_name string, uploaded_at timestamp_ntz, content binary")
+    uploads.write.parquet(f"{scratch_dir}/upload_archives.parquet")
+    for _ in range(2):
+        found = sorted(map(tuple, intake.zip_ingest(spark, scratch_dir).collect()))
+        assert found == sorted((1, n, len(d), hashlib.sha256(d).hexdigest(), n == "good.xlsx") for n, d in held)
+    rejects = spark.read.parquet(f"{output_root(spark)}/raw_zone/{source_tag(scratch_dir)}/rejects")
+    assert {r.archive_id for r in rejects.collect()} == {2, 3}
