@@ -108,14 +108,23 @@ def missingness(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return missingness_from(dataset_profile(records), t)
 
 
+def row_digest(records: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of a whole row, which together tell any two different rows apart.
+
+    A hash passes over nulls, so each column is followed by whether it is null.
+    """
+    cells = [x for c in records.columns for x in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*cells).alias("_digest"), F.xxhash64(F.lit(1), *cells).alias("_second_digest")]
+
+
 def duplicate_rate(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Per dataset: rows, distinct rows (all columns, nulls equal) and the duplicate share.
 
-    Identical rows are combined map-side before the shuffle, so a large group of
-    copies never reaches one task whole.
+    Rows are compared by their digests, so neither memory nor the shuffle holds whole records. Identical
+    rows are combined map-side before the shuffle, so a large group of copies never reaches one task whole.
     """
-    copies = records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_n"))
-    out = copies.groupBy("dataset").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    copies = records.select("dataset", *row_digest(records)).groupBy("dataset", "_digest", "_second_digest")
+    out = copies.agg(F.count(F.lit(1)).alias("_n")).groupBy("dataset").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     out = out.withColumn("duplicate_rate", F.lit(1.0) - F.col("distinct_rows") / F.col("rows"))
     return out.withColumn("breach", F.col("duplicate_rate") > F.lit(t.duplicate_rate))
 

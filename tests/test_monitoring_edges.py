@@ -62,6 +62,22 @@ def test_exact_copies_count_as_duplicates(spark):
     assert dup["duplicate_rate"] == pytest.approx(0.5) and dup["breach"]
 
 
+def test_rows_that_differ_in_one_cell_are_no_duplicates(spark):
+    # The same text in another column, nulls, empty text and both zeros.
+    cells = [("x", None), (None, "x"), ("", None), (None, None), ("x", "x")]
+    rows = [row("a", subject=s, site=i) for s, i in cells] + [row("a", value=v) for v in (0.0, -0.0, None, float("nan"), float("nan"))]
+    dup = qa.duplicate_rate(records(spark, rows)).first()
+    assert (dup["rows"], dup["distinct_rows"]) == (10, 8)
+
+
+@pytest.mark.parametrize("measure", [qa.duplicate_rate, qa.composite_risk])
+def test_whole_records_are_not_shuffled(spark, measure):
+    recs = records(spark, [row("a"), row("a"), row("b")])
+    plan = measure(recs)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("received_at" in line for line in shuffles)
+
+
 def test_blank_text_counts_as_missing(spark):
     recs = records(spark, [row("a", subject="  ", name="")])
     col = {r["column_name"]: r["missing"] for r in qa.column_missingness(recs).collect()}
