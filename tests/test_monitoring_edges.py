@@ -70,7 +70,7 @@ def test_rows_that_differ_in_one_cell_are_no_duplicates(spark):
     assert (dup["rows"], dup["distinct_rows"]) == (10, 8)
 
 
-@pytest.mark.parametrize("measure", [qa.duplicate_rate, qa.composite_risk, lambda r: qa.risk_priority_from(qa.composite_risk(r))])
+@pytest.mark.parametrize("measure", [qa.duplicate_rate, qa.quality_score, qa.composite_risk, lambda r: qa.risk_priority_from(qa.composite_risk(r))])
 def test_whole_records_are_not_shuffled(spark, measure):
     recs = records(spark, [row("a"), row("a"), row("b")])
     plan = measure(recs)._jdf.queryExecution().executedPlan().toString()
