@@ -10,6 +10,7 @@ nothing next to the scans.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -503,11 +504,17 @@ def late_record_report(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFram
 
 
 def site_distinct_subjects_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct subjects per site: fixed memory per site, mergeable partials."""
+    """HyperLogLog estimate of distinct subjects per site, with mergeable partials.
+
+    A sketch grows with the subjects of its site up to a fixed size, so many small sites take little memory.
+    """
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    # Hashed, because sketches pass over empty text.
+    subject = F.when(F.col("subject_id").isNotNull(), F.xxhash64("subject_id"))
     return (
         records.where(F.col("site_id").isNotNull())
         .groupBy("site_id")
-        .agg(F.approx_count_distinct("subject_id", rsd).cast("double").alias("distinct_subjects"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(subject, size)).cast("double").alias("distinct_subjects"))
     )
 
 

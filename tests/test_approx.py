@@ -5,6 +5,7 @@ import os
 
 import duckdb
 
+from siterisk.operators import quality as qa
 from siterisk.plans import monitoring as q
 
 
@@ -21,6 +22,14 @@ def test_distinct_subjects_within_five_percent(spark):
         assert abs(approx[site] - n) <= 0.05 * n + 1e-9
 
 
+def test_small_sites_are_counted_within_five_percent(spark):
+    rows = spark.range(36_000).selectExpr("concat('S-', id % 3000) AS site_id", "concat('R', id) AS subject_id")
+    odd = spark.createDataFrame([("none", None), ("blank", ""), ("blank", None), (None, "R1")], "site_id string, subject_id string")
+    found = {r["site_id"]: r["distinct_subjects"] for r in qa.site_distinct_subjects_approx(rows.union(odd)).collect()}
+    assert (found.pop("none"), found.pop("blank")) == (0, 1)
+    assert len(found) == 3000 and set(found.values()) == {12}
+
+
 def test_quantiles_within_rank_slack(spark, odd):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = q.metric_quantiles_approx(spark, base).collect()
