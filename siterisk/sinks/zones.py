@@ -22,6 +22,9 @@ CURATED_CSV = "curated_csv/monitoring_records"
 QUALITY_REPORT = "reports/quality_score"
 SNAPSHOTS = "curated/current_datasets"
 ALERT_LOG = "logs/alerts"
+OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+#: Files that a task writes at once; with more datasets than that, it sorts the rest.
+OPEN_FILES = 100
 
 ALERT_LOG_SCHEMA = T.StructType(
     [
@@ -52,7 +55,7 @@ def publish_curated(records: DataFrame, quality: DataFrame, root: str) -> None:
     Datasets that `records` no longer has keep their folders but are gone for readers.
     """
     _dynamic(records, "dataset").parquet(f"{root}/{CURATED}")
-    _dynamic(records, "dataset").options(**CSV_OPTIONS).csv(f"{root}/{CURATED_CSV}")
+    _copy_as_csv(records, root)
     _dynamic(quality, "dataset").parquet(f"{root}/{QUALITY_REPORT}")
     newest = _snapshots(records.sparkSession, root)
     number = (newest.agg(F.max("number")).first()[0] or 0) + 1 if newest else 1
@@ -61,6 +64,26 @@ def publish_curated(records: DataFrame, quality: DataFrame, root: str) -> None:
     current.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/{number % 2}")
 
 
+def _copy_as_csv(records: DataFrame, root: str) -> None:
+    """The CSV copy of the datasets in `records`, made from their curated files.
+
+    Those hold one dataset each, so the records need neither another shuffle nor a sort: a task keeps a file open
+    for each dataset it meets.
+    """
+    spark = records.sparkSession
+    # Folders name an empty dataset as they name a null one.
+    written = records.select(F.nullif("dataset", F.lit("")).alias("_written")).distinct()
+    zone = spark.read.schema(records.schema).parquet(f"{root}/{CURATED}")
+    copied = zone.join(F.broadcast(written), F.col("dataset").eqNullSafe(F.col("_written")), "left_semi")
+    before = spark.conf.get(OPEN_FILES_CONF)
+    spark.conf.set(OPEN_FILES_CONF, OPEN_FILES)
+    try:
+        writer = copied.select(*records.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("dataset").options(**CSV_OPTIONS).csv(f"{root}/{CURATED_CSV}")
+    finally:
+        spark.conf.set(OPEN_FILES_CONF, before)
+
+
 def _snapshots(spark: SparkSession, root: str) -> DataFrame | None:
     """The number and the datasets of the last writes, a row for each; None before the first."""
     try:

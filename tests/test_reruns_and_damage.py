@@ -4,12 +4,16 @@ import datetime as dt
 import hashlib
 import io
 import os
+import uuid
 import zipfile
 
+from pyspark.sql import functions as F
+
 from siterisk.plans import intake
 from siterisk.plans.monitoring_jobs import archive_monitoring_run, monitoring_run
 from siterisk.session import output_root, source_tag
 from siterisk.sinks import zones
+from siterisk.sinks.artifacts import CSV_OPTIONS
 from siterisk.sources import archives, workbook
 from siterisk.streaming import monitoring_streams as ms
 
@@ -89,6 +93,18 @@ def test_dataset_names_stay_text(spark, scratch_dir):
     assert sorted(map(tuple, zones.read_curated(spark, scratch_dir, records.schema).collect())) == [("007", 1), ("08", 2)]
 
 
+def test_csv_copy_is_made_from_the_curated_files(spark, scratch_dir):
+    mark = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    quality = spark.createDataFrame([("a", 1.0)], "dataset string, quality_score double")
+    for names in (["a", "b", None], ["a", ""]):
+        records = spark.createDataFrame([(n,) for n in names for _ in range(3)], "dataset string").withColumn("mark", mark())
+        zones.publish_curated(records, quality, scratch_dir)
+        curated = spark.read.schema(records.schema).parquet(f"{scratch_dir}/{zones.CURATED}")
+        copy = spark.read.schema(records.schema).options(**CSV_OPTIONS).csv(f"{scratch_dir}/{zones.CURATED_CSV}")
+        assert {r.dataset for r in curated.collect()} == {"a", "b", None}
+        assert sorted(map(str, curated.collect())) == sorted(map(str, copy.collect()))
+
+
 def test_stream_counts_old_files_and_any_date(spark, scratch_dir):
     landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
     row = lambda day: [("d", dt.date(2024, 6, day), dt.datetime(2024, 6, day))]
