@@ -21,6 +21,8 @@ from siterisk.operators.broadcast import broadcast_if_small
 
 #: Zero-width places after line breaks and sentence ends, so that the parts join up to the text again.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
+#: Cuts texts into lines; a text that holds it already is split by the pattern.
+MARK = "\x00"
 BLANKS = " \t\r\n"
 DEPTH = 3
 #: Part of a document's lines from which it may be a copy.
@@ -29,6 +31,14 @@ COPIED = 0.8
 GAP = 3
 
 
+def split_lines(text: Column) -> Column:
+    """The parts of a text between its `LINE_ENDS`, found by plain replacement, which takes half the time of the pattern."""
+    marked = text
+    for end in ("\n", ". ", "! ", "? "):
+        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, LINE_ENDS)).otherwise(F.split(marked, MARK))
+
+
 def words_but_one(plain: Column) -> Column:
     """Blanks within a line without outer ones."""
     return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit("")))
@@ -94,7 +104,7 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", least_words: int = 5,
     text stays as it is. Texts without boilerplate, null and empty ones are unchanged. A row repeated with the same key
     and text counts as one document.
     """
-    marked = docs.withColumn("_row", F.xxhash64(key, "text")).withColumn("_lines", F.split(F.coalesce("text", F.lit("")), LINE_ENDS))
+    marked = docs.withColumn("_row", F.xxhash64(key, "text")).withColumn("_lines", split_lines(F.coalesce("text", F.lit(""))))
     rows = marked.select(F.col("_row").alias("row"), F.xxhash64("text").alias("content"), F.col("_lines").alias("lines"))
     found = boilerplate(rows, least_words, least_docs, passage_words).select(F.col("row").alias("_row"), F.col("drop").alias("_drop"), F.col("within").alias("_within"))
     short = lambda x: words_but_one(F.btrim(x, F.lit(BLANKS))) < least_words - 1
@@ -105,7 +115,7 @@ def drop_boilerplate(docs: DataFrame, key: str = "doc_id", least_words: int = 5,
         dropped = lambda k: F.coalesce(F.size(lines) - F.size(k), F.lit(0))
         return once(kept, lambda k: F.struct(text(k).alias("text"), F.size(lines).alias("n_lines"), dropped(k).alias("n_dropped")))
 
-    whole = F.split(F.coalesce("text", F.lit("")), LINE_ENDS)
+    whole = split_lines(F.coalesce("text", F.lit("")))
     joined = marked.drop("_lines").join(found, "_row", "left").withColumn("_result", once(whole, result))
     kept = [F.col("_result.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*kept, "_result.n_lines", "_result.n_dropped")

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from siterisk.llm import components, line_templates, simhash
 
@@ -71,6 +72,13 @@ def test_near_duplicates(spark):
     assert simhash.keep_one_of_each(docs.limit(0)).columns == docs.columns
 
 
+def test_lines_are_split_at_every_end(spark):
+    texts = ["", "\n", "One. Two! Three? Four", "One.\nTwo. \n\n Three.  Four... ", "e.g. this\r\n", "With a \x00 mark. And more\n", "Ünï. Çödé\n"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", line_templates.split_lines(F.col("text")).alias("lines"))
+    for text, lines in found.collect():
+        assert lines == ([""] if not text else re.split(r"(?<=\n)|(?<=[.!?] )", text))
+
+
 def test_boilerplate(spark):
     rng = random.Random(6)
     sentence = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(7)).capitalize() + ". "
